@@ -199,3 +199,12 @@ def actor_list_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("__last").getField("code").alias("last_code"),
         "deliveries", "first_received", "last_received",
     )
+
+
+def export_single_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the four-column geo extract as one headed CSV file under the shared
+    working folder, replacing earlier output, and return the rows read back."""
+    from ..session import work_path
+    from .jobs import export_geo_extract
+
+    return export_geo_extract(spark, tables_dir, work_path(spark, "geo-extract"))

@@ -432,3 +432,10 @@ def join_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def load_registry_snapshot(spark: SparkSession, tables_dir: str, registry: str = "establishments") -> DataFrame:
+    """The snapshot as delivered, checked for and reduced to the columns the jobs use."""
+    from ..sources.registries import check_snapshot
+
+    return check_snapshot(_registry(spark, tables_dir, registry), registry)
