@@ -500,6 +500,85 @@ SELECT * FROM (
   FROM x WHERE NOT coalesce(is_header, false))
 WHERE reason IS NOT NULL"""
 
+
+CLEAN_ACTOR_LIST_SQL = CLEANED.replace("FROM actors_raw", """FROM (
+  SELECT *,
+    CASE WHEN length(regexp_replace(Code, '[^0-9]', '', 'g')) = 14 THEN regexp_replace(Code, '[^0-9]', '', 'g')
+         ELSE '' END AS SIRET_tmp,
+    CASE WHEN Code IS NULL THEN NULL
+         WHEN length(regexp_replace(Code, '[^0-9]', '', 'g')) <> 14 AND length(regexp_extract(Code, '^[0-9]*', 0)) >= 13
+         THEN substring(Code, 1, 13) ELSE '' END AS SIRET13,
+    {siret_rest},
+    {siren},
+    CASE WHEN Code IS NULL THEN NULL WHEN length(regexp_extract(Code, '^[Ww]([0-9]*)', 1)) >= 9
+         THEN substring(Code, 1, 10) ELSE '' END AS RNA,
+    {rna_rest},
+    CASE WHEN Code IS NULL THEN NULL WHEN length(regexp_extract(Code, '^[Aa]([0-9]*)', 1)) >= 11
+         THEN substring(Code, 1, 12) ELSE '' END AS NUMAGRIT,
+    CASE WHEN length(regexp_extract(Code, '^[Aa]([0-9]*)', 1)) IN (9, 10) THEN substring(Code, 1, 10) ELSE '' END
+      AS NUMAGRIN,
+    CASE WHEN Code IS NOT NULL AND (
+           regexp_matches(regexp_extract(Code, '^[A-Za-z]*', 0), '^(MAI|ELV|AYD|TATOU|POL|PRO|DDPP|DDCSPP|HOTEL|DDSV)')
+           OR coalesce(regexp_matches(regexp_extract(Type_acces, '^[A-Za-z]*', 0),
+                                      '^(MAI|ELV|AYD|TATOU|POL|PRO|DDPP|DDCSPP|HOTEL|DDSV)'), false))
+         THEN regexp_extract(Code, '^[A-Za-z]*[0-9]*', 0) END AS AUTRE_CODE
+  FROM actors_raw)""".format(
+    siret_rest=",\n    ".join(
+        f"CASE WHEN length(regexp_replace(Code, '[^0-9]', '', 'g')) <> 14 AND "
+        f"length(regexp_extract(Code, '^[0-9]*', 0)) = {n} THEN substring(Code, 1, {n}) ELSE '' END AS SIRET{n}"
+        for n in (12, 11, 10)),
+    siren=",\n    ".join(
+        f"CASE WHEN length(regexp_replace(Code, '[^0-9]', '', 'g')) <> 14 AND "
+        f"length(regexp_extract(Code, '^[0-9]*', 0)) = {n} THEN substring(Code, 1, {n}) ELSE '' END AS {name}"
+        for n, name in ((9, "SIREN_tmp"), (8, "SIREN8"), (7, "SIREN7"), (6, "SIREN6"), (5, "SIREN5"))),
+    rna_rest=",\n    ".join(
+        f"CASE WHEN length(regexp_extract(Code, '^[Ww]([0-9]*)', 1)) = {n} THEN substring(Code, 1, {n + 1}) "
+        f"ELSE '' END AS RNA{n}" for n in (8, 7, 6, 5)),
+)) + """
+SELECT source_path, page_no, row_no, list_date, received_at, Code, Type_acces, Type_acteur, Ville_1, Rien3,
+  Code_postal, BP, Adresse, Num_voie, Rien2, Immeuble, SIRET_tmp, SIRET13, SIRET12, SIRET11, SIRET10,
+  SIREN_tmp, SIREN8, SIREN7, SIREN6, SIREN5, RNA, RNA8, RNA7, RNA6, RNA5, NUMAGRIT, NUMAGRIN, AUTRE_CODE,
+  Code_present, Code_final, CP, Ville
+FROM cleaned"""
+
+EXPORT_SINGLE_CSV_SQL = CLEANED + """
+SELECT NULLIF(trim(Code_final, ' '), '') AS Code_final, NULLIF(trim(Code_present, ' '), '') AS Code_present,
+       NULLIF(trim(CP, ' '), '') AS CP, NULLIF(trim(Ville, ' '), '') AS Ville
+FROM cleaned"""
+
+LOAD_REGISTRY_SNAPSHOT_SQL = """
+SELECT siren, siret, numeroVoieEtablissement, typeVoieEtablissement, libelleVoieEtablissement,
+       codePostalEtablissement, libelleCommuneEtablissement
+FROM establishments"""
+
+MERGE_ACTOR_SOURCES_SQL = CLEANED.replace("FROM actors_raw", """FROM (
+  SELECT 'csv' AS origin, source_path, page_no, row_no, received_at AS arrived_at, Code, Type_acces, Type_acteur,
+         Ville_1, Rien3, Code_postal, BP, Adresse, Num_voie, Rien2, Immeuble FROM actors_raw
+  UNION ALL
+  SELECT 'pdf', source_path, page_no, row_no, extracted_at, Code, Type_acces, Type_acteur,
+         Ville_1, Rien3, Code_postal, BP, Adresse, Num_voie, Rien2, Immeuble
+  FROM (""" + PDF_TABLE_INGEST_SQL.replace("WITH x AS", "WITH xx AS").replace("FROM x ", "FROM xx ") + """))""") + """
+SELECT origin, source_path, page_no, row_no, arrived_at, Code_present, Code_final, CP, Ville FROM cleaned"""
+
+INCREMENTAL_CLEAN_UPSERT_SQL = CLEANED + """
+SELECT source_path, page_no, row_no, received_at, Code, Code_present, Code_final, CP, Ville, deliveries
+FROM (
+  SELECT *,
+    row_number() OVER (PARTITION BY source_path, page_no, row_no ORDER BY received_at DESC,
+      list_date NULLS LAST, Code NULLS LAST, Type_acces NULLS LAST, Type_acteur NULLS LAST, Ville_1 NULLS LAST,
+      Rien3 NULLS LAST, Code_postal NULLS LAST, BP NULLS LAST, Adresse NULLS LAST, Num_voie NULLS LAST,
+      Rien2 NULLS LAST, Immeuble NULLS LAST) AS __rn,
+    CAST(count(*) OVER (PARTITION BY source_path, page_no, row_no) AS BIGINT) AS deliveries
+  FROM cleaned)
+WHERE __rn = 1"""
+
+STREAM_LIST_DAY_COUNTS_SQL = CLEANED + """
+SELECT list_date, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE Code_present <> 'N/A') AS BIGINT) AS identified_rows
+FROM cleaned
+WHERE epoch_us(received_at) - CAST(list_date - DATE '1970-01-01' AS BIGINT) * 86400000000 <= 30 * 86400000000
+GROUP BY list_date"""
+
 REFERENCE_SQL = {
     "identify_codes": IDENTIFY_CODES_SQL,
     "recover_postcode_town": RECOVER_POSTCODE_TOWN_SQL,
@@ -555,4 +634,17 @@ REFERENCE_SQL = {
     "join_row_audit": JOIN_ROW_AUDIT_SQL,
     "pdf_table_ingest": PDF_TABLE_INGEST_SQL,
     "quarantine_extraction_rows": QUARANTINE_EXTRACTION_ROWS_SQL,
+    "clean_actor_list": CLEAN_ACTOR_LIST_SQL,
+    "export_single_csv": EXPORT_SINGLE_CSV_SQL,
+    "load_registry_snapshot": LOAD_REGISTRY_SNAPSHOT_SQL,
+    "merge_actor_sources": MERGE_ACTOR_SOURCES_SQL,
+    "incremental_clean_upsert": INCREMENTAL_CLEAN_UPSERT_SQL,
+    "stream_clean_actors": CLEANED + f"SELECT {ROW_ID}, Code_present, Code_final, CP, Ville FROM cleaned",
+    "stream_registry_check": REGISTRY_CHECK_ALL_SQL,
+    "stream_department_counts": GEOCODED + """
+SELECT nom_departement, CAST(count(Code_final) AS BIGINT) AS count_code FROM geo GROUP BY nom_departement""",
+    "stream_list_day_counts": STREAM_LIST_DAY_COUNTS_SQL,
+    "stream_dedupe_rows": "SELECT DISTINCT * FROM actors_raw",
+    "stream_upsert_clean_actors": INCREMENTAL_CLEAN_UPSERT_SQL,
+    "stream_pdf_ingest": PDF_TABLE_INGEST_SQL,
 }

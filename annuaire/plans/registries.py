@@ -33,8 +33,9 @@ def _registry(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
-def _identified(spark: SparkSession, tables_dir: str, with_address: bool = False) -> DataFrame:
-    raw = actors(spark, tables_dir)
+def _identified(spark: SparkSession, tables_dir: str, with_address: bool = False,
+                raw: DataFrame | None = None) -> DataFrame:
+    raw = actors(spark, tables_dir) if raw is None else raw
     df = cleaning.clean_summary(raw) if with_address else cleaning.identify_codes(raw)
     return df.withColumn(K, F.upper("Code_final"))
 
@@ -62,14 +63,15 @@ REGISTRY_CHECK_COLUMNS = (*ROW_ID, "Code_present", "Code_final", "id", "date_dis
                           "siren", "siren_bdd", "siret", "siret_bdd")
 
 
-def registry_check_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+def registry_check_all(spark: SparkSession, tables_dir: str, raw: DataFrame | None = None) -> DataFrame:
     """Every actor row checked against associations, legal units and establishments.
 
     Each registry row matching the upper-cased Code_final yields its own row, so
     a row appears (association matches) x (unit matches) x (site matches) times,
-    each counted at least once; misses leave NULLs, never 'NON'.
+    each counted at least once; misses leave NULLs, never 'NON'. ``raw`` replaces
+    the stored actor rows (for instance with one micro-batch of a stream).
     """
-    rows = _identified(spark, tables_dir)
+    rows = _identified(spark, tables_dir, raw=raw)
     out = attach_per_key(rows, K, _three_registry_matches(spark, tables_dir))
     return out.select(*REGISTRY_CHECK_COLUMNS)
 

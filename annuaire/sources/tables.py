@@ -9,6 +9,7 @@ registry history (``registry_history``) and the gazetteer (``communes``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 # Text columns of a delivered actor list, in file order.
 ACTOR_TEXT_COLUMNS = ("Code", "Type_acces", "Type_acteur", "Ville_1", "Rien3", "Code_postal", "BP",
@@ -17,6 +18,19 @@ ACTOR_TEXT_COLUMNS = ("Code", "Type_acces", "Type_acteur", "Ville_1", "Rien3", "
 ACTOR_ROW_COLUMNS = ("source_path", "page_no", "row_no", "list_date", "received_at")
 ACTOR_COLUMNS = ACTOR_ROW_COLUMNS + ACTOR_TEXT_COLUMNS
 
+# Declared schema of arriving actor rows.
+ACTOR_SCHEMA = T.StructType(
+    [T.StructField("source_path", T.StringType()), T.StructField("page_no", T.IntegerType()),
+     T.StructField("row_no", T.IntegerType()), T.StructField("list_date", T.DateType()),
+     T.StructField("received_at", T.TimestampType())]
+    + [T.StructField(c, T.StringType()) for c in ACTOR_TEXT_COLUMNS])
+
+# Declared schema of rows extracted from PDF tables.
+EXTRACTED_SCHEMA = T.StructType(
+    [T.StructField("source_path", T.StringType()), T.StructField("page_no", T.IntegerType()),
+     T.StructField("row_no", T.IntegerType()), T.StructField("extracted_at", T.TimestampType()),
+     T.StructField("cells", T.ArrayType(T.StringType()))])
+
 # Columns each registry must provide for the lookups.
 REQUIRED_COLUMNS = {
     "associations": ("id", "siret", "date_disso", "titre", "adrs_codepostal", "adrs_libcommune",
@@ -53,3 +67,15 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.dir, name)
+
+
+def stream_table(spark: SparkSession, folder: str, schema, glob: str = "*.parquet",
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files of ``folder`` matching ``glob`` as they arrive.
+
+    The schema is declared, never inferred, so a new file cannot change it.
+    """
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
