@@ -1,0 +1,71 @@
+"""Bounded-memory summaries for very large actor collections.
+
+Heavy hitters use mergeable Misra-Gries summaries: each task keeps at most
+``capacity`` counters over its partition (fed Arrow batch by batch), the
+per-task summaries are added up per value, and every estimate undercounts the
+true frequency by at most N / (capacity + 1) in total. One pass over the data;
+memory per task is bounded by ``capacity`` whatever the input size.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ..session import checkpoint_root
+
+SUMMARY_SCHEMA = "value string, weight long"
+
+
+def _reduce(counters: pd.Series, capacity: int) -> pd.Series:
+    """Misra-Gries reduction: subtract the (capacity+1)-th largest count from all."""
+    if len(counters) <= capacity:
+        return counters
+    cut = counters.nlargest(capacity + 1).iloc[-1]
+    kept = counters[counters > cut]
+    return kept - cut
+
+
+def misra_gries_summaries(df: DataFrame, column: str, capacity: int = 1000,
+                          exclude: tuple[str, ...] = ()) -> DataFrame:
+    """Per-task summaries of ``column``: rows ``(value, weight)``, plus one row
+    per task with a NULL value whose weight counts all the task's rows (values
+    in ``exclude`` and NULLs included)."""
+    skip = set(exclude)
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        total = 0
+        for b in batches:
+            values = b[column]
+            total += len(values)
+            values = values.dropna()
+            if skip:
+                values = values[~values.isin(skip)]
+            counters = _reduce(counters.add(values.value_counts(), fill_value=0).astype("int64"), capacity)
+        yield pd.DataFrame({"value": [*counters.index.tolist(), None],
+                            "weight": [*counters.astype("int64").tolist(), total]})
+
+    return df.select(column).mapInPandas(summarise, SUMMARY_SCHEMA)
+
+
+def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01, capacity: int = 1000,
+                  exclude: tuple[str, ...] = ()) -> DataFrame:
+    """Values of ``column`` holding at least ``min_share`` of all rows.
+
+    Every value at or above ``min_share`` is reported; none below
+    ``min_share - 1/(capacity+1)`` is; ``approx_rows`` is within
+    N/(capacity+1) of the true count, ``share`` is ``approx_rows / N``.
+    """
+    checkpoint_root(df.sparkSession)
+    merged = misra_gries_summaries(df, column, capacity, exclude).groupBy("value") \
+        .agg(F.sum("weight").alias("approx_rows")).checkpoint()
+    total = merged.where(F.col("value").isNull()).agg(F.sum("approx_rows")).first()[0] or 0
+    threshold = total * (min_share - 1.0 / (capacity + 1))
+    found = merged.where(F.col("value").isNotNull() & (F.col("approx_rows") >= F.lit(threshold)))
+    share = (F.col("approx_rows") / F.lit(float(total))) if total else F.lit(None).cast("double")
+    return found.select(F.col("value").alias(column), F.col("approx_rows").cast("double").alias("approx_rows"),
+                        share.cast("double").alias("share"))
