@@ -31,6 +31,7 @@ ORDER = ("received_at",) + tuple(c for c in ACTOR_COLUMNS if c not in KEY and c
 CLEANED = ("Code_present", "Code_final", "CP", "Ville")
 STORED_COLUMNS = (*ACTOR_COLUMNS, *CLEANED, "deliveries")
 OUTPUT_COLUMNS = (*KEY, "received_at", "Code", *CLEANED, "deliveries")
+LOG_SCHEMA = "version long, data string, batch string"
 
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ class UpsertStore:
 
     def _log(self) -> list[tuple[int, str, str]]:
         try:
-            rows = self.spark.read.json(f"{self.log_path}/*").select("version", "data", "batch").collect()
+            rows = self.spark.read.schema(LOG_SCHEMA).json(f"{self.log_path}/*").collect()
         except AnalysisException:
             return []
         return sorted((int(r.version), r.data, r.batch) for r in rows)
@@ -82,9 +83,9 @@ class UpsertStore:
         """Ids of the batches already merged."""
         return {b for _, _, b in self._log()}
 
-    def current(self) -> DataFrame | None:
+    def current(self, log: list | None = None) -> DataFrame | None:
         """The stored table (all stored columns), or None before the first merge."""
-        log = self._log()
+        log = self._log() if log is None else log
         if not log:
             return None
         return self.spark.read.parquet(f"{self.path}/{log[-1][1]}")
@@ -103,11 +104,11 @@ class UpsertStore:
             return False
         version = (log[-1][0] + 1) if log else 1
         incoming = latest_per_key(prepare_batch(raw_batch))
-        cur = self.current()
+        cur = self.current(log)
         merged = incoming if cur is None else latest_per_key(cur.select(*STORED_COLUMNS).unionByName(incoming))
         data = f"v{version:010d}-{uuid.uuid4().hex}"
         merged.write.parquet(f"{self.path}/{data}")
-        commit = self.spark.createDataFrame([(version, data, batch_id)], "version long, data string, batch string")
+        commit = self.spark.createDataFrame([(version, data, batch_id)], LOG_SCHEMA)
         commit.coalesce(1).write.json(f"{self.log_path}/{version:010d}-{uuid.uuid4().hex}")
         return True
 
