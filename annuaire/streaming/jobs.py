@@ -106,18 +106,18 @@ def list_day_count_streams(spark: SparkSession, folder: str, sink: str, late_sin
     """Daily on-time counts per list date, and a side table of late rows.
 
     A row is on time when it arrives at most ``late_days`` days after midnight
-    UTC of its list date; the test is per row, so arrival order cannot change
-    it. On-time rows feed a one-day event-time window on the list date with a
-    watermark of ``late_days``: the state of a day is released once the
-    watermark passes it. Updated counts are written per epoch; the newest
-    value of each day is its count.
+    UTC of its list date. The test is per row, so no arrival order can let a
+    late row count or drop an on-time one. On-time rows are counted per list
+    date in a one-day window; the aggregation state holds one row per calendar
+    day, which stays small whatever the number of rows. Updated counts are
+    written after each batch; the newest value of each day is its count, and a
+    day stops changing once ``late_days`` have passed since it.
     """
     rows = cleaning.identify_codes(actor_stream(spark, folder, glob, max_files_per_trigger))
     on_time = micros_after_midnight_utc("received_at", "list_date") <= late_days * MICROS_PER_DAY
     late = rows.where(~on_time).select(*ACTOR_COLUMNS)
     late_q = _start(late.writeStream.format("parquet").option("path", late_sink), f"{checkpoint}/late", trigger)
     timely = rows.where(on_time).withColumn("__event", F.timestamp_seconds(F.unix_date("list_date") * 86400))
-    timely = timely.withWatermark("__event", f"{late_days} days")
     days = timely.groupBy(F.window("__event", "1 day")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("Code_present") != NOT_FOUND).alias("identified_rows"))
