@@ -19,18 +19,23 @@ ROW_ID = ("source_path", "page_no", "row_no", "received_at")
 DELIVERY_KEY = ("source_path", "page_no", "row_no")
 
 
-def actors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "actors_raw")
+def actors(spark: SparkSession, tables_dir: str, spread: bool = False) -> DataFrame:
+    """The delivered actor rows.
+
+    ``spread`` is for jobs running the address rules, the costly part of
+    cleaning: a table held in few files is spread over the cores first.
+    """
+    return read_table(spark, tables_dir, "actors_raw", spread=spread)
 
 
 def cleaned_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actor rows with Code_present, Code_final, CP and Ville added."""
-    return cleaning.clean_summary(actors(spark, tables_dir))
+    return cleaning.clean_summary(actors(spark, tables_dir, spread=True))
 
 
 def clean_actor_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full cleaned table: every actor column plus the 22 cleaned columns."""
-    return cleaning.clean_actors(actors(spark, tables_dir))
+    return cleaning.clean_actors(actors(spark, tables_dir, spread=True))
 
 
 def identify_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,7 +46,7 @@ def identify_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recover_postcode_town(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postcode and town recovered from the eight address columns."""
-    df = cleaning.recover_postcode_town(actors(spark, tables_dir))
+    df = cleaning.recover_postcode_town(actors(spark, tables_dir, spread=True))
     return df.select(*ROW_ID, "CP", "Ville")
 
 

@@ -35,7 +35,7 @@ def _registry(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def _identified(spark: SparkSession, tables_dir: str, with_address: bool = False,
                 raw: DataFrame | None = None) -> DataFrame:
-    raw = actors(spark, tables_dir) if raw is None else raw
+    raw = actors(spark, tables_dir, spread=with_address) if raw is None else raw
     df = cleaning.clean_summary(raw) if with_address else cleaning.identify_codes(raw)
     return df.withColumn(K, F.upper("Code_final"))
 

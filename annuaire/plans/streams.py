@@ -80,5 +80,5 @@ def stream_pdf_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_clean_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed cleaned table after merging all delivered actor rows into an empty store."""
     store = UpsertStore(spark, work_path(spark, "upsert"))
-    store.merge(read_table(spark, tables_dir, "actors_raw"), "actors_raw")
+    store.merge(read_table(spark, tables_dir, "actors_raw", spread=True), "actors_raw")
     return store.table()

@@ -51,9 +51,26 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one named Parquet table from ``tables_dir``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one named Parquet table from ``tables_dir``.
+
+    With ``spread``, see :func:`spread_small_input`.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread_small_input(df) if spread else df
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a table held in fewer files than the session has cores.
+
+    A small delivered file is often one Parquet row group, which Spark cannot
+    split, so its scan runs as a single task and row-wise work such as regex
+    cleaning would use one core. Such input is repartitioned round-robin
+    (skew-free, and deterministic on retry) to the session's parallelism.
+    Inputs made of many files, the usual case at scale, are returned as read.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if len(df.inputFiles()) < target else df
 
 
 class Tables:
