@@ -51,25 +51,37 @@ def _observed_write(df: DataFrame, path: str, name: str, **metrics) -> WriteRepo
 
 
 def write_registry_check(spark: SparkSession, tables_dir: str, out_path: str) -> WriteReport:
-    """Write every actor row checked against the three registries."""
-    df = registries.registry_check_all(spark, tables_dir)
+    """Write the full cleaned table with the seven registry columns, replacing earlier output."""
+    df = registries.cleaned_registry_check(spark, tables_dir)
     return _observed_write(df, out_path, "registry_check", rows=F.count(F.lit(1)))
 
 
+def write_actor_type_predictions(spark: SparkSession, tables_dir: str, model_path: str, out_path: str) -> None:
+    """Train and store the actor-type model at ``model_path``; write a prediction for every row."""
+    from . import analysis
+
+    analysis.actor_type_classifier(spark, tables_dir, model_path).write.mode("overwrite").parquet(out_path)
+
+
 def write_siret_addresses(spark: SparkSession, tables_dir: str, out_path: str) -> WriteReport:
     """Write SIRET actors with their establishment address; report rows before and after."""
-    before = registries._identified(spark, tables_dir).where(F.col("Code_present") == "SIRET").count()
+    before = _kind_rows(spark, tables_dir, F.col("Code_present") == "SIRET")
     report = _observed_write(registries.siret_address_lookup(spark, tables_dir), out_path, "siret_address",
                              rows_after=F.count(F.lit(1)))
     report.counts["rows_before"] = before
     return report
 
 
+def _kind_rows(spark: SparkSession, tables_dir: str, kind) -> int:
+    return registries._identified(spark, tables_dir).where(kind).count()
+
+
 def write_siren_check(spark: SparkSession, tables_dir: str, out_path: str) -> WriteReport:
-    """Write the SIREN check; report the number of SIREN rows."""
-    return _observed_write(registries.siren_check(spark, tables_dir), out_path, "siren_check",
-                           siren_rows=F.count_distinct("source_path", "page_no", "row_no", "received_at"),
-                           rows=F.count(F.lit(1)))
+    """Write the SIREN check; report the number of SIREN rows and of written rows."""
+    report = _observed_write(registries.siren_check(spark, tables_dir), out_path, "siren_check",
+                             rows=F.count(F.lit(1)))
+    report.counts["siren_rows"] = _kind_rows(spark, tables_dir, F.col("Code_present") == "SIREN")
+    return report
 
 
 def write_siren_sites(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
@@ -86,12 +98,11 @@ def write_dissolution_lookup(spark: SparkSession, tables_dir: str, out_path: str
                              associations: bool = False) -> WriteReport:
     """Write the dissolution lookup; report filtered, joined and dated rows."""
     job = registries.association_dissolution_lookup if associations else registries.dissolution_lookup
-    df = job(spark, tables_dir)
-    return _observed_write(
-        df, out_path, "dissolution",
-        joined_rows=F.count(F.lit(1)),
-        filtered_rows=F.count_distinct("source_path", "page_no", "row_no", "received_at", "Code_final"),
-        dated_rows=F.count("date_disso"))
+    report = _observed_write(job(spark, tables_dir), out_path, "dissolution",
+                             joined_rows=F.count(F.lit(1)), dated_rows=F.count("date_disso"))
+    prefix = "RNA" if associations else "SIR"
+    report.counts["filtered_rows"] = _kind_rows(spark, tables_dir, F.col("Code_present").startswith(prefix))
+    return report
 
 
 def write_geocoded(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:

@@ -76,6 +76,13 @@ def registry_check_all(spark: SparkSession, tables_dir: str, raw: DataFrame | No
     return out.select(*REGISTRY_CHECK_COLUMNS)
 
 
+def cleaned_registry_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full cleaned table followed by the seven registry columns of :func:`registry_check_all`."""
+    rows = cleaning.clean_actors(actors(spark, tables_dir, spread=True)).withColumn(K, F.upper("Code_final"))
+    out = attach_per_key(rows, K, _three_registry_matches(spark, tables_dir)).drop(K)
+    return out.select(*[c for c in out.columns if c != K])
+
+
 ENRICHED_COLUMNS = (*ROW_ID, "Code_present", "Code_final", "CP", "Ville", "id", "date_disso", "rna_bdd",
                     "siren_bdd", "siret_bdd", "latitude", "longitude", "nom_departement", "nom_region")
 
