@@ -22,14 +22,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import checkpoint_root, int_setting
 
 # Row-count column of the per-key tables.
 KEY_ROWS = "__key_rows"
 
-# Default bound on the rows of a per-key table broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-# Keys carrying more actor rows than this are treated as hot when not broadcasting.
+# Default bound on the rows of a per-key table broadcast to every executor
+# (a key and a few short texts per row: some hundred megabytes at most);
+# session setting annuaire.lookup.broadcastRows.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+# Keys carrying more actor rows than this are treated as hot when not
+# broadcasting; session setting annuaire.lookup.hotKeyRows.
 DEFAULT_HOT_KEY_ROWS = 1_000_000
 
 
@@ -45,8 +48,8 @@ def key_counts(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
 
 
 def attach_per_key(left: DataFrame, keys: str | Sequence[str], per_key: Callable[[DataFrame], DataFrame],
-                   how: str = "left", max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                   hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+                   how: str = "left", max_broadcast_rows: int | None = None,
+                   hot_key_rows: int | None = None) -> DataFrame:
     """Join ``left`` with a table built once per distinct key.
 
     ``per_key(counts)`` receives one row per distinct key (with its row count
@@ -57,7 +60,12 @@ def attach_per_key(left: DataFrame, keys: str | Sequence[str], per_key: Callable
     rows. The result has the columns of ``left`` followed by the payload.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    checkpoint_root(left.sparkSession)
+    spark = left.sparkSession
+    if max_broadcast_rows is None:
+        max_broadcast_rows = int_setting(spark, "annuaire.lookup.broadcastRows", DEFAULT_BROADCAST_ROWS)
+    if hot_key_rows is None:
+        hot_key_rows = int_setting(spark, "annuaire.lookup.hotKeyRows", DEFAULT_HOT_KEY_ROWS)
+    checkpoint_root(spark)
     matches = per_key(key_counts(left, keys)).checkpoint(eager=True)
     payload = [c for c in matches.columns if c not in keys and c != KEY_ROWS]
     out_cols = [*left.columns, *payload]

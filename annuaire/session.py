@@ -12,8 +12,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution for runtime re-planning and skew
-# splitting, UTC so that dates of instants do not move, Arrow for pandas steps.
+# splitting, UTC so that dates of instants do not move, Arrow for pandas steps,
+# RocksDB for streaming state (kept on disk, not on the heap), and removal of
+# checkpoint files once the DataFrames using them are gone.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -58,6 +63,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
+def int_setting(spark: SparkSession, key: str, default: int) -> int:
+    """An integer session setting, or ``default`` when unset."""
+    value = spark.conf.get(key, None)
+    return int(value) if value else default
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder for one run."""
     root = checkpoint_root(spark).rstrip("/")
