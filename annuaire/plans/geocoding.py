@@ -174,3 +174,21 @@ def commune_code_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct(F.struct("latitude", "longitude")).alias("n_coordinates"))
     return out.where(F.col("n_coordinates") >= 2)
+
+
+def geocode_department_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per department, matched actor rows whose postcode does not start with the
+    matched commune's department code.
+
+    Postcodes and INSEE commune codes look alike but are different code
+    systems; this measures how often the numeric match lands in a department
+    the postcode itself disagrees with. Counts are aggregated by postcode first.
+    """
+    rows = cleaned_actors(spark, tables_dir)
+    counts = rows.groupBy("CP").agg(F.count(F.lit(1)).alias(N))
+    m = gazetteer.matched_communes(counts, communes(spark, tables_dir),
+                                   columns=("code_departement", "nom_departement"))
+    differs = ~F.coalesce(F.col("CP").startswith(F.col("code_departement")), F.lit(False))
+    return m.groupBy("nom_departement").agg(
+        F.sum(N).cast("bigint").alias("matched_rows"),
+        F.sum(F.when(differs, F.col(N)).otherwise(0)).cast("bigint").alias("mismatched_rows"))

@@ -579,6 +579,27 @@ FROM cleaned
 WHERE epoch_us(received_at) - CAST(list_date - DATE '1970-01-01' AS BIGINT) * 86400000000 <= 30 * 86400000000
 GROUP BY list_date"""
 
+GEOCODE_DEPARTMENT_MISMATCH_SQL = CLEANED + """
+, gaz AS (
+  SELECT * EXCLUDE (__rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY code_commune_INSEE ORDER BY
+      nom_commune_postal NULLS LAST, code_postal NULLS LAST, libelle_acheminement NULLS LAST,
+      ligne_5 NULLS LAST, latitude NULLS LAST, longitude NULLS LAST, code_departement NULLS LAST,
+      nom_departement NULLS LAST, code_region NULLS LAST, nom_region NULLS LAST) AS __rn
+    FROM communes) WHERE __rn = 1)
+SELECT g.nom_departement, CAST(count(*) AS BIGINT) AS matched_rows,
+  CAST(count(*) FILTER (WHERE NOT coalesce(starts_with(c.CP, g.code_departement), false)) AS BIGINT)
+    AS mismatched_rows
+FROM cleaned c JOIN gaz g ON TRY_CAST(c.CP AS DOUBLE) = TRY_CAST(g.code_commune_INSEE AS DOUBLE)
+GROUP BY g.nom_departement"""
+
+REGISTRY_COVERAGE_BY_LIST_SQL = CLEANED + f"""
+, f AS (SELECT c.source_path, c.Code_present, {_FOUND} FROM cleaned c)
+SELECT source_path, CAST(count(*) AS BIGINT) AS n_rows,
+  CAST(count(*) FILTER (WHERE Code_present <> 'N/A') AS BIGINT) AS identified_rows,
+  CAST(count(*) FILTER (WHERE rna_f OR siren_f OR siret_f) AS BIGINT) AS found_rows
+FROM f GROUP BY source_path"""
+
 REFERENCE_SQL = {
     "identify_codes": IDENTIFY_CODES_SQL,
     "recover_postcode_town": RECOVER_POSTCODE_TOWN_SQL,
@@ -647,4 +668,6 @@ SELECT nom_departement, CAST(count(Code_final) AS BIGINT) AS count_code FROM geo
     "stream_dedupe_rows": "SELECT DISTINCT * FROM actors_raw",
     "stream_upsert_clean_actors": INCREMENTAL_CLEAN_UPSERT_SQL,
     "stream_pdf_ingest": PDF_TABLE_INGEST_SQL,
+    "geocode_department_mismatch": GEOCODE_DEPARTMENT_MISMATCH_SQL,
+    "registry_coverage_by_list": REGISTRY_COVERAGE_BY_LIST_SQL,
 }

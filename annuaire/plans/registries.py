@@ -448,3 +448,21 @@ def load_registry_snapshot(spark: SparkSession, tables_dir: str, registry: str =
     from ..sources.registries import check_snapshot
 
     return check_snapshot(_registry(spark, tables_dir, registry), registry)
+
+
+def registry_coverage_by_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per list file: rows, identified rows, and rows found in at least one registry.
+
+    A quick measure of how trustworthy a delivered list is. Rows are counted per
+    (file, key) first, so a repeated identifier is looked up once.
+    """
+    rows = _identified(spark, tables_dir)
+    counts = rows.groupBy("source_path", K, "Code_present").agg(F.count(F.lit(1)).alias("n"))
+    flagged = _registry_flags(spark, tables_dir, counts.select(K).distinct())
+    found = F.col("rna_found") | F.col("siren_found") | F.col("siret_found")
+    joined = counts.join(flagged, K, "left")
+    return joined.groupBy("source_path").agg(
+        F.sum("n").cast("bigint").alias("n_rows"),
+        F.sum(F.when(F.col("Code_present") != NOT_FOUND, F.col("n")).otherwise(0)).cast("bigint")
+        .alias("identified_rows"),
+        F.sum(F.when(found, F.col("n")).otherwise(0)).cast("bigint").alias("found_rows"))

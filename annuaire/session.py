@@ -47,8 +47,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Read from the session (``SparkContext.getCheckpointDir`` or the
-    ``spark.checkpoint.dir`` setting). Only when neither is set -- a local
-    session, as in tests -- is a fresh local folder created and registered.
+    ``spark.checkpoint.dir`` setting). Only a local-mode session (tests, a
+    workstation) without one gets a fresh local folder; on a cluster a missing
+    setting is an error, since executors cannot share a machine-local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -58,6 +59,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="annuaire-checkpoints-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
