@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, extraction
-from ..sources.csv import read_csv, write_csv, write_outputs, write_single_csv
+from ..sources.csv import read_csv, write_outputs, write_single_csv
 from . import geocoding, registries
 
 GEO_EXTRACT_COLUMNS = ["Code_final", "Code_present", "CP", "Ville"]
@@ -132,8 +132,3 @@ def ingest_extracted_tables(cells: DataFrame, out_dir: str) -> None:
     their cells, beside them."""
     extraction.accepted_rows(cells).write.mode("overwrite").parquet(f"{out_dir}/accepted")
     extraction.quarantined_rows(cells).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-
-
-def write_clean_csv(df: DataFrame, path: str) -> None:
-    """Write a cleaned table as parallel headed CSV part files."""
-    write_csv(df, path)

@@ -31,22 +31,6 @@ EXTRACTED_SCHEMA = T.StructType(
      T.StructField("row_no", T.IntegerType()), T.StructField("extracted_at", T.TimestampType()),
      T.StructField("cells", T.ArrayType(T.StringType()))])
 
-# Columns each registry must provide for the lookups.
-REQUIRED_COLUMNS = {
-    "associations": ("id", "siret", "date_disso", "titre", "adrs_codepostal", "adrs_libcommune",
-                     "adrg_complemid", "adrg_complemgeo", "adrg_libvoie", "adrg_distrib"),
-    "legal_units": ("siren", "denominationUniteLegale", "etatAdministratifUniteLegale"),
-    "establishments": ("siren", "siret", "numeroVoieEtablissement", "typeVoieEtablissement",
-                       "libelleVoieEtablissement", "codePostalEtablissement",
-                       "libelleCommuneEtablissement", "etatAdministratifEtablissement",
-                       "dateDernierTraitementEtablissement"),
-    "registry_history": ("id", "date_disso", "adrs_codepostal", "adrs_libcommune", "adrg_complemid",
-                         "adrg_complemgeo", "adrg_libvoie", "adrg_distrib"),
-    "communes": ("code_commune_INSEE", "nom_commune_postal", "code_postal", "latitude", "longitude",
-                 "nom_departement", "nom_region"),
-}
-
-
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -73,19 +57,6 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     return df.repartition(target) if len(df.inputFiles()) < target else df
 
 
-class Tables:
-    """Lazy accessors for the input tables of one folder."""
-
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.spark = spark
-        self.dir = tables_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.dir, name)
-
-
 def stream_table(spark: SparkSession, folder: str, schema, glob: str = "*.parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``folder`` matching ``glob`` as they arrive.

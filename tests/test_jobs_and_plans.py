@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from annuaire.operators import cleaning
-from annuaire.plans import cleaning as cleaning_jobs
 from annuaire.plans import geocoding, jobs, registries
 from annuaire.sources.csv import read_csv
 
