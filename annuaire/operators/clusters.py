@@ -34,10 +34,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     labels = linked.select("id", F.col("label").alias("component")).checkpoint()
     for _ in range(max_rounds):
         offered = both.join(labels, both["src"] == labels["id"]).select(F.col("dst").alias("id"), "component")
-        updated = labels.unionByName(offered).groupBy("id").agg(F.min("component").alias("component")).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("component", "__old"), "id") \
-            .where(F.col("component") != F.col("__old")).limit(1).count()
-        labels = updated
+        own = labels.select("id", "component", F.col("component").alias("__own"))
+        pooled = own.unionByName(offered.withColumn("__own", F.lit(None).cast(labels.schema["component"].dataType)))
+        updated = pooled.groupBy("id").agg(F.min("component").alias("component"),
+                                           F.max("__own").alias("__own")).checkpoint()
+        changed = updated.where(F.col("component") < F.col("__own")).limit(1).count()
+        labels = updated.drop("__own")
         if changed == 0:
             break
     else:
