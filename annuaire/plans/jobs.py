@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import cleaning, extraction
 from ..sources.csv import read_csv, write_outputs, write_single_csv
+from . import cleaning as cleaning_jobs
 from . import geocoding, registries
 
 GEO_EXTRACT_COLUMNS = ["Code_final", "Code_present", "CP", "Ville"]
@@ -30,7 +31,7 @@ def clean_list_files(spark: SparkSession, lists_path: str, out_dir: str, sep: st
 def export_geo_extract(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
     """Write the geo extract of cleaned actors as one headed CSV file at ``path``,
     replacing earlier output, and return the rows read back from it."""
-    rows = cleaning.clean_summary(geocoding.actors(spark, tables_dir)).select(*GEO_EXTRACT_COLUMNS)
+    rows = cleaning_jobs.cleaned_actors(spark, tables_dir).select(*GEO_EXTRACT_COLUMNS)
     write_single_csv(rows, path)
     return read_csv(spark, path)
 
@@ -73,7 +74,7 @@ def write_siret_addresses(spark: SparkSession, tables_dir: str, out_path: str) -
 
 
 def _kind_rows(spark: SparkSession, tables_dir: str, kind) -> int:
-    return registries._identified(spark, tables_dir).where(kind).count()
+    return registries.identified_rows(spark, tables_dir).where(kind).count()
 
 
 def write_siren_check(spark: SparkSession, tables_dir: str, out_path: str) -> WriteReport:
@@ -119,7 +120,7 @@ def write_geocoded(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
 def run_enrichment(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """The whole chain: write the cleaned table, the enriched rows and the
     department counts under ``out_dir``; a rerun replaces all three."""
-    cleaned = cleaning.clean_actors(geocoding.actors(spark, tables_dir))
+    cleaned = cleaning_jobs.clean_actor_list(spark, tables_dir)
     cleaned.write.mode("overwrite").parquet(f"{out_dir}/cleaned")
     registries.end_to_end_enrichment(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/enriched")
     enriched = spark.read.parquet(f"{out_dir}/enriched")

@@ -33,8 +33,10 @@ def _registry(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
-def _identified(spark: SparkSession, tables_dir: str, with_address: bool = False,
+def identified_rows(spark: SparkSession, tables_dir: str, with_address: bool = False,
                 raw: DataFrame | None = None) -> DataFrame:
+    """Actor rows with Code_present and Code_final (and CP, Ville with
+    ``with_address``), plus the upper-cased lookup key ``__k``."""
     raw = actors(spark, tables_dir, spread=with_address) if raw is None else raw
     df = cleaning.clean_summary(raw) if with_address else cleaning.identify_codes(raw)
     return df.withColumn(K, F.upper("Code_final"))
@@ -71,7 +73,7 @@ def registry_check_all(spark: SparkSession, tables_dir: str, raw: DataFrame | No
     each counted at least once; misses leave NULLs, never 'NON'. ``raw`` replaces
     the stored actor rows (for instance with one micro-batch of a stream).
     """
-    rows = _identified(spark, tables_dir, raw=raw)
+    rows = identified_rows(spark, tables_dir, raw=raw)
     out = attach_per_key(rows, K, _three_registry_matches(spark, tables_dir))
     return out.select(*REGISTRY_CHECK_COLUMNS)
 
@@ -89,7 +91,7 @@ ENRICHED_COLUMNS = (*ROW_ID, "Code_present", "Code_final", "CP", "Ville", "id",
 
 def end_to_end_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean, check against the three registries, then geocode every actor row."""
-    rows = _identified(spark, tables_dir, with_address=True)
+    rows = identified_rows(spark, tables_dir, with_address=True)
     checked = attach_per_key(rows, K, _three_registry_matches(spark, tables_dir))
     geo = gazetteer.geocode(checked, communes(spark, tables_dir))
     return geo.select(*ENRICHED_COLUMNS)
@@ -117,7 +119,7 @@ def _with_address(df: DataFrame) -> DataFrame:
 def siret_address_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Street address, postcode and town of the establishment of each full-SIRET actor."""
     sites = _registry(spark, tables_dir, "establishments")
-    rows = _identified(spark, tables_dir).where(F.col("Code_present") == "SIRET")
+    rows = identified_rows(spark, tables_dir).where(F.col("Code_present") == "SIRET")
 
     def per_key(keys: DataFrame) -> DataFrame:
         return _with_address(left_lookup(keys, {K: _upper("siret")}, sites, _site_address_payload(sites)))
@@ -129,7 +131,7 @@ def siret_address_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def siren_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each full-SIREN actor's legal unit exists."""
     units = _registry(spark, tables_dir, "legal_units")
-    rows = _identified(spark, tables_dir, with_address=True).where(F.col("Code_present") == "SIREN")
+    rows = identified_rows(spark, tables_dir, with_address=True).where(F.col("Code_present") == "SIREN")
     rows = rows.withColumnRenamed("CP", "CP_actor")
 
     def per_key(keys: DataFrame) -> DataFrame:
@@ -147,7 +149,7 @@ SIREN_SITE_COLUMNS = ("Code_final", "CP", "Type_acteur", "CP_actor", "siren", "s
 def siren_site_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each full-SIREN actor row with every establishment of its unit (exact text)."""
     sites = _registry(spark, tables_dir, "establishments")
-    rows = _identified(spark, tables_dir, with_address=True).where(F.col("Code_present") == "SIREN")
+    rows = identified_rows(spark, tables_dir, with_address=True).where(F.col("Code_present") == "SIREN")
     rows = rows.withColumnRenamed("CP", "CP_actor").drop("Ville").withColumn(K, F.col("Code_final"))
 
     def per_key(keys: DataFrame) -> DataFrame:
@@ -166,7 +168,7 @@ def siren_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_siren_postcode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full-SIREN actors matched only to their unit's establishments in their own postcode."""
     sites = _registry(spark, tables_dir, "establishments")
-    rows = _identified(spark, tables_dir, with_address=True).where(F.col("Code_present") == "SIREN")
+    rows = identified_rows(spark, tables_dir, with_address=True).where(F.col("Code_present") == "SIREN")
     rows = rows.select(*ROW_ID, "Code_final", F.col("CP").alias("CP_actor"))
 
     def per_key(keys: DataFrame) -> DataFrame:
@@ -179,7 +181,7 @@ def join_siren_postcode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _history_lookup(spark: SparkSession, tables_dir: str, registry: str, kind_prefix: str) -> DataFrame:
     reg = _registry(spark, tables_dir, registry)
-    rows = _identified(spark, tables_dir, with_address=True).where(
+    rows = identified_rows(spark, tables_dir, with_address=True).where(
         F.col("Code_present").startswith(kind_prefix))
 
     def per_key(keys: DataFrame) -> DataFrame:
@@ -202,7 +204,7 @@ def association_dissolution_lookup(spark: SparkSession, tables_dir: str) -> Data
 def filter_no_dissolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actor rows not marked dissolved by the association lookup (unmatched rows kept)."""
     assoc = _registry(spark, tables_dir, "associations")
-    rows = _identified(spark, tables_dir)
+    rows = identified_rows(spark, tables_dir)
 
     def per_key(keys: DataFrame) -> DataFrame:
         m = left_lookup(keys, {K: _upper("id")}, assoc, {"id": "id", "date_disso": "date_disso"}, "rna_bdd")
@@ -241,7 +243,7 @@ def actor_registry_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def actor_vs_registry_postcode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SIRET actors whose listed postcode differs from their establishment's."""
     sites = _registry(spark, tables_dir, "establishments")
-    rows = _identified(spark, tables_dir, with_address=True).where(
+    rows = identified_rows(spark, tables_dir, with_address=True).where(
         (F.col("Code_present") == "SIRET") & (F.col("CP") != NOT_FOUND))
 
     def per_key(keys: DataFrame) -> DataFrame:
@@ -256,7 +258,7 @@ def actor_vs_registry_postcode(spark: SparkSession, tables_dir: str) -> DataFram
 def closed_site_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SIRET actors whose establishment is recorded as closed."""
     sites = _registry(spark, tables_dir, "establishments").where(F.col("etatAdministratifEtablissement") == "F")
-    rows = _identified(spark, tables_dir).where(F.col("Code_present") == "SIRET")
+    rows = identified_rows(spark, tables_dir).where(F.col("Code_present") == "SIRET")
 
     def per_key(keys: DataFrame) -> DataFrame:
         return left_lookup(keys, {K: _upper("siret")}, sites,
@@ -325,7 +327,7 @@ def _registry_flags(spark: SparkSession, tables_dir: str, keys: DataFrame) -> Da
 
 def registry_match_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per identifier kind: actor rows, and rows found in each registry and in any."""
-    rows = _identified(spark, tables_dir)
+    rows = identified_rows(spark, tables_dir)
     counts = rows.groupBy("Code_present", K).agg(F.count(F.lit(1)).alias("n"))
     flagged = _registry_flags(spark, tables_dir, counts.select(K).distinct())
     joined = counts.join(flagged, K, "left")
@@ -344,7 +346,7 @@ def registry_match_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def registry_hit_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per department: actor rows, and those found in at least one registry."""
-    rows = _identified(spark, tables_dir, with_address=True)
+    rows = identified_rows(spark, tables_dir, with_address=True)
     counts = rows.groupBy("CP", K).agg(F.count(F.lit(1)).alias("n"))
     flagged = _registry_flags(spark, tables_dir, counts.select(K).distinct())
     found = F.col("rna_found") | F.col("siren_found") | F.col("siret_found")
@@ -358,7 +360,7 @@ def registry_hit_by_department(spark: SparkSession, tables_dir: str) -> DataFram
 def dissolved_actors_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per department: association-kind actor rows, and those whose association is dissolved."""
     assoc = _registry(spark, tables_dir, "associations").where(F.col("date_disso").isNotNull())
-    rows = _identified(spark, tables_dir, with_address=True).where(F.col("Code_present").startswith("RNA"))
+    rows = identified_rows(spark, tables_dir, with_address=True).where(F.col("Code_present").startswith("RNA"))
     counts = rows.groupBy("CP", K).agg(F.count(F.lit(1)).alias("n"))
     flagged = key_flags(counts.select(K).distinct(), K, assoc, _upper("id"), "dissolved")
     per_cp = counts.join(flagged, K, "left").groupBy("CP").agg(
@@ -406,7 +408,7 @@ def _lookup_audit(name: str, counts: DataFrame, key: str, registry_keys: DataFra
 
 def join_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows in, rows out, matched rows and dated rows for each registry and gazetteer lookup."""
-    rows = _identified(spark, tables_dir, with_address=True)
+    rows = identified_rows(spark, tables_dir, with_address=True)
     per_key = rows.groupBy(K, "Code_present").agg(F.count(F.lit(1)).alias(KEY_ROWS))
     all_keys = per_key.groupBy(K).agg(F.sum(KEY_ROWS).alias(KEY_ROWS))
     siret_keys = per_key.where(F.col("Code_present") == "SIRET").groupBy(K).agg(F.sum(KEY_ROWS).alias(KEY_ROWS))
@@ -456,7 +458,7 @@ def registry_coverage_by_list(spark: SparkSession, tables_dir: str) -> DataFrame
     A quick measure of how trustworthy a delivered list is. Rows are counted per
     (file, key) first, so a repeated identifier is looked up once.
     """
-    rows = _identified(spark, tables_dir)
+    rows = identified_rows(spark, tables_dir)
     counts = rows.groupBy("source_path", K, "Code_present").agg(F.count(F.lit(1)).alias("n"))
     flagged = _registry_flags(spark, tables_dir, counts.select(K).distinct())
     found = F.col("rna_found") | F.col("siren_found") | F.col("siret_found")
