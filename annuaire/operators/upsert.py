@@ -6,15 +6,22 @@ go to the smallest remaining raw columns in schema order, NULLs last. That is a
 total order, so merging batches in any order or grouping gives the same table
 as merging everything at once; ``deliveries`` adds up the rows seen per key.
 
-:class:`UpsertStore` keeps the table as immutable Parquet versions plus a
-commit log of merged batch ids, written with Spark so any shared file system
-works. Merging a batch id already in the log does nothing, so a replayed batch
-(after a failure, or a rerun) changes nothing, and a stopped job resumes by
-merging the batches the log does not list yet.
+:class:`UpsertStore` keeps the table as an append-and-compact layout on any
+shared file system, written with Spark:
+
+* merging a batch writes only that batch's winners per key, into a folder
+  named after the batch id (overwrite), so a merge costs O(batch), a replayed
+  batch rewrites the same folder and changes nothing, and a stopped job resumes
+  by merging the batch ids not present yet;
+* the table is the winner per key over the latest compacted base and the
+  batches written since; an older delivery can never win over a newer one;
+* compaction folds the base and those batches into a new base version named in
+  a manifest, which keeps reads cheap; nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable, Sequence
 
@@ -31,7 +38,6 @@ ORDER = ("received_at",) + tuple(c for c in ACTOR_COLUMNS if c not in KEY and c
 CLEANED = ("Code_present", "Code_final", "CP", "Ville")
 STORED_COLUMNS = (*ACTOR_COLUMNS, *CLEANED, "deliveries")
 OUTPUT_COLUMNS = (*KEY, "received_at", "Code", *CLEANED, "deliveries")
-LOG_SCHEMA = "version long, data string, batch string"
 
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
@@ -64,54 +70,91 @@ def upsert_table(raw: DataFrame) -> DataFrame:
     return latest_per_key(prepare_batch(raw)).select(*OUTPUT_COLUMNS)
 
 
+MANIFEST_SCHEMA = "version long, data string, batches array<string>"
+
+
 class UpsertStore:
-    """A keyed cleaned-actor table under ``path`` (a shared folder)."""
+    """A keyed cleaned-actor table under ``path`` (a shared folder), single writer.
+
+    ``compact_every`` compacts automatically once that many batches have been
+    written since the last base; None leaves compaction to :meth:`compact`.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_every: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.log_path = f"{self.path}/_commits"
+        self.batches_path = f"{self.path}/batches"
+        self.bases_path = f"{self.path}/bases"
+        self.compact_every = compact_every
 
-    def _log(self) -> list[tuple[int, str, str]]:
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).json(f"{self.log_path}/*").collect()
-        except AnalysisException:
-            return []
-        return sorted((int(r.version), r.data, r.batch) for r in rows)
+    def _batch_dir(self, batch_id: str) -> str:
+        return f"{self.batches_path}/batch=b{batch_id.encode('utf-8').hex()}"
 
     def merged_batches(self) -> set[str]:
-        """Ids of the batches already merged."""
-        return {b for _, _, b in self._log()}
+        """Ids of the batches already merged (their folders hold committed data)."""
+        try:
+            files = self.spark.read.parquet(self.batches_path).inputFiles()
+        except AnalysisException:
+            return set()
+        found = (re.search(r"/batch=b([0-9a-f]*)/", f) for f in files)
+        return {bytes.fromhex(m.group(1)).decode("utf-8") for m in found if m}
 
-    def current(self, log: list | None = None) -> DataFrame | None:
-        """The stored table (all stored columns), or None before the first merge."""
-        log = self._log() if log is None else log
-        if not log:
+    def _base(self) -> tuple[str | None, set[str], int]:
+        try:
+            rows = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.bases_path}/_manifests/*").collect()
+        except AnalysisException:
+            return None, set(), 0
+        if not rows:
+            return None, set(), 0
+        latest = max(rows, key=lambda r: r.version)
+        return latest.data, set(latest.batches), int(latest.version)
+
+    def stored(self) -> DataFrame | None:
+        """All stored columns of the current table, or None before the first merge."""
+        base, covered, _ = self._base()
+        pending = sorted(self.merged_batches() - covered)
+        parts = [self.spark.read.parquet(f"{self.bases_path}/{base}")] if base else []
+        if pending:
+            parts.append(self.spark.read.parquet(*[self._batch_dir(b) for b in pending]).select(*STORED_COLUMNS))
+        if not parts:
             return None
-        return self.spark.read.parquet(f"{self.path}/{log[-1][1]}")
+        if len(parts) == 1 and (not pending or len(pending) == 1):
+            return parts[0]
+        union = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return latest_per_key(union)
 
     def table(self) -> DataFrame:
         """The stored rows with the output columns."""
-        cur = self.current()
+        cur = self.stored()
         if cur is None:
             raise ValueError(f"nothing merged into {self.path} yet")
         return cur.select(*OUTPUT_COLUMNS)
 
     def merge(self, raw_batch: DataFrame, batch_id: str) -> bool:
         """Merge one batch of raw actor rows; False when ``batch_id`` was already merged."""
-        log = self._log()
-        if batch_id in {b for _, _, b in log}:
+        if batch_id in self.merged_batches():
             return False
-        version = (log[-1][0] + 1) if log else 1
-        incoming = latest_per_key(prepare_batch(raw_batch))
-        cur = self.current(log)
-        merged = incoming if cur is None else latest_per_key(cur.select(*STORED_COLUMNS).unionByName(incoming))
-        data = f"v{version:010d}-{uuid.uuid4().hex}"
-        merged.write.parquet(f"{self.path}/{data}")
-        commit = self.spark.createDataFrame([(version, data, batch_id)], LOG_SCHEMA)
-        commit.coalesce(1).write.json(f"{self.log_path}/{version:010d}-{uuid.uuid4().hex}")
+        latest_per_key(prepare_batch(raw_batch)).write.mode("overwrite").parquet(self._batch_dir(batch_id))
+        if self.compact_every:
+            _, covered, _ = self._base()
+            if len(self.merged_batches() - covered) >= self.compact_every:
+                self.compact()
         return True
 
+    def compact(self) -> None:
+        """Write the current table as a new base covering every merged batch."""
+        base, covered, version = self._base()
+        merged = self.merged_batches()
+        if base and merged <= covered:
+            return
+        current = self.stored()
+        if current is None:
+            return
+        data = f"v{version + 1:010d}-{uuid.uuid4().hex}"
+        current.write.parquet(f"{self.bases_path}/{data}")
+        manifest = self.spark.createDataFrame([(version + 1, data, sorted(merged))], MANIFEST_SCHEMA)
+        manifest.coalesce(1).write.json(f"{self.bases_path}/_manifests/{data}")
+
     def merge_all(self, batches: Iterable[tuple[str, DataFrame]]) -> int:
         """Merge batches in order, skipping merged ids; returns how many were merged."""
         done = self.merged_batches()

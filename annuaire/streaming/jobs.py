@@ -144,9 +144,13 @@ def dedupe_stream(spark: SparkSession, folder: str, sink: str, checkpoint: str,
 
 
 def upsert_stream(spark: SparkSession, folder: str, store_path: str, checkpoint: str, glob: str = "*.parquet",
-                  trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Merge each micro-batch into a keyed cleaned table; a replayed epoch is skipped."""
-    store = UpsertStore(spark, store_path)
+                  trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                  compact_every: int | None = 10) -> StreamingQuery:
+    """Merge each micro-batch into a keyed cleaned table; a replayed epoch is skipped.
+
+    The table is compacted every ``compact_every`` micro-batches.
+    """
+    store = UpsertStore(spark, store_path, compact_every=compact_every)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         store.merge(batch, f"epoch-{epoch_id}")

@@ -73,6 +73,22 @@ def test_older_delivery_never_replaces_newer(spark, raw):
     assert not diff(rows_of(upsert_table(raw)), rows_of(store.table()))
 
 
+def test_compaction_keeps_the_table(spark, raw):
+    store = UpsertStore(spark, tempfile.mkdtemp(dir="/tmp") + "/store")
+    batches = [(f"p{i}", raw.where(F.abs(F.hash("Code", "source_path")) % 5 == i)) for i in range(5)]
+    store.merge_all(batches[:2])
+    store.compact()
+    store.merge_all(batches[2:4])
+    store.compact()
+    store.compact()
+    store.merge_all(batches)
+    assert store.merge(batches[0][1], batches[0][0]) is False
+    assert not diff(rows_of(upsert_table(raw)), rows_of(store.table()))
+    auto = UpsertStore(spark, tempfile.mkdtemp(dir="/tmp") + "/store", compact_every=2)
+    auto.merge_all(batches)
+    assert not diff(rows_of(upsert_table(raw)), rows_of(auto.table()))
+
+
 def _run_in_two_stops(spark, start, landing):
     """Run a stream over the first files, stop, then resume over all of them."""
     files = _files(landing)
