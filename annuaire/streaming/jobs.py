@@ -28,10 +28,24 @@ CLEAN_COLUMNS = ("source_path", "page_no", "row_no", "received_at", "Code_presen
 EPOCH = "epoch"
 
 
-def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def _start(writer, checkpoint: str, trigger: dict | None, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query; ``state_partitions`` sets the partitions of its state (recorded in the
+    checkpoint at the first start) for aggregations over a small, bounded key space."""
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    if not state_partitions:
+        return writer.start()
+    spark = SparkSession.getActiveSession()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def _small_state_partitions(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
 
 
 def run(query: StreamingQuery) -> StreamingQuery:
@@ -85,13 +99,15 @@ def department_count_stream(spark: SparkSession, folder: str, communes: DataFram
     """Running geocoded row counts per department, rewritten after each batch.
 
     The stream is joined with the fixed, broadcast gazetteer; the running counts
-    are the aggregation state, kept in the checkpoint.
+    are the aggregation state, kept in the checkpoint. One state row per
+    department, so the state uses few partitions.
     """
     rows = cleaning.clean_summary(actor_stream(spark, folder, glob, max_files_per_trigger))
     geo = gazetteer.geocode(rows.select("CP", "Code_final"), communes)
     counts = geo.groupBy("nom_departement").agg(F.count("Code_final").alias("count_code"))
     write = epoch_writer(sink, lambda batch, _: batch)
-    return _start(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint, trigger)
+    return _start(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint, trigger,
+                  _small_state_partitions(spark))
 
 
 def latest_epoch(df: DataFrame) -> DataFrame:
@@ -124,7 +140,8 @@ def list_day_count_streams(spark: SparkSession, folder: str, sink: str, late_sin
     days = days.select(F.date_from_unix_date((F.unix_seconds(F.col("window.start")) / 86400).cast("int"))
                        .alias("list_date"), "n_rows", "identified_rows")
     write = epoch_writer(sink, lambda batch, _: batch)
-    count_q = _start(days.writeStream.outputMode("update").foreachBatch(write), f"{checkpoint}/days", trigger)
+    count_q = _start(days.writeStream.outputMode("update").foreachBatch(write), f"{checkpoint}/days", trigger,
+                     _small_state_partitions(spark))
     return count_q, late_q
 
 
