@@ -33,9 +33,8 @@ def with_features_input(df: DataFrame) -> DataFrame:
 def train(labelled: DataFrame, num_features: int = 1 << 14, smoothing: float = 1.0) -> PipelineModel:
     """Fit the pipeline on rows with a non-empty ``label_text``."""
     stages = [
-        StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="frequencyDesc"),
-        StringIndexer(inputCol="__kind", outputCol="__kind_i", handleInvalid="keep"),
-        StringIndexer(inputCol="__access", outputCol="__access_i", handleInvalid="keep"),
+        StringIndexer(inputCols=["label_text", "__kind", "__access"], outputCols=["label", "__kind_i", "__access_i"],
+                      stringOrderType="frequencyDesc", handleInvalid="keep"),
         OneHotEncoder(inputCols=["__kind_i", "__access_i"], outputCols=["__kind_v", "__access_v"],
                       handleInvalid="keep"),
         RegexTokenizer(inputCol="__text", outputCol="__tokens", pattern="[^\\p{L}\\p{N}]+", minTokenLength=2),
@@ -47,7 +46,8 @@ def train(labelled: DataFrame, num_features: int = 1 << 14, smoothing: float = 1
 
 
 def labels_of(model: PipelineModel) -> list[str]:
-    return list(model.stages[0].labels)
+    """Labels in index order (the first column of the shared indexer)."""
+    return list(model.stages[0].labelsArray[0])
 
 
 def predict(model: PipelineModel, df: DataFrame, constant: str | None = None) -> DataFrame:

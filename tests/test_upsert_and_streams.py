@@ -141,6 +141,23 @@ def test_registry_check_stream(spark, landing):
     assert not diff(rows_of(registries.registry_check_all(spark, folder)), rows_of(got))
 
 
+def test_pdf_ingest_stream_survives_restart(spark):
+    from annuaire.plans.extraction import pdf_table_ingest, quarantine_extraction_rows
+
+    cells = read_table(spark, tables_dir("odd"), "extracted_cells")
+    folder = tempfile.mkdtemp(prefix="cells-", dir="/tmp")
+    for i in range(4):
+        cells.where(F.abs(F.hash("source_path")) % 4 == i).coalesce(1).write.parquet(f"{folder}/part{i}")
+    base = tempfile.mkdtemp(dir="/tmp")
+    _run_in_two_stops(spark, lambda src: jobs.pdf_ingest_stream(
+        spark, src, f"{base}/accepted", f"{base}/quarantine", f"{base}/ck", max_files_per_trigger=1), folder)
+    got = jobs.read_epochs(spark, f"{base}/accepted").drop(jobs.EPOCH)
+    assert not diff(rows_of(pdf_table_ingest(spark, tables_dir("odd"))), rows_of(got))
+    quarantined = jobs.read_epochs(spark, f"{base}/quarantine").select("source_path", "page_no", "row_no",
+                                                                       "n_cells", "reason")
+    assert not diff(rows_of(quarantine_extraction_rows(spark, tables_dir("odd"))), rows_of(quarantined))
+
+
 def test_list_day_counts_divert_late_rows(spark, raw, landing):
     base = tempfile.mkdtemp(dir="/tmp")
 
