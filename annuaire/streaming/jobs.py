@@ -152,10 +152,34 @@ def latest_per_day(df: DataFrame) -> DataFrame:
                        F.col("__b.identified_rows").alias("identified_rows"))
 
 
+def row_fingerprint(df: DataFrame, columns) -> "F.Column":
+    """SHA-256 of a canonical encoding of ``columns``: each value as its length, ':'
+    and its text ('n' for NULL), instants and dates as integers so the session
+    time zone cannot change it. Rows are equal exactly when their encodings are."""
+    types = dict(df.dtypes)
+    parts = []
+    for c in columns:
+        if types[c].startswith("timestamp"):
+            text = F.unix_micros(F.col(c)).cast("string")
+        elif types[c] == "date":
+            text = F.unix_date(F.col(c)).cast("string")
+        else:
+            text = F.col(c).cast("string")
+        parts.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("n")))
+    return F.sha2(F.concat_ws("|", *parts), 256)
+
+
 def dedupe_stream(spark: SparkSession, folder: str, sink: str, checkpoint: str, glob: str = "*.parquet",
                   trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Pass each distinct complete actor row once; seen rows are checkpointed state."""
-    rows = actor_stream(spark, folder, glob, max_files_per_trigger).dropDuplicates(list(ACTOR_COLUMNS))
+    """Pass each distinct complete actor row once.
+
+    The checkpointed state holds a 32-byte fingerprint per distinct row rather
+    than the row itself (long address texts included), so it stays far smaller
+    than the data it has seen.
+    """
+    stream = actor_stream(spark, folder, glob, max_files_per_trigger)
+    keyed = stream.withColumn("__row", row_fingerprint(stream, ACTOR_COLUMNS))
+    rows = keyed.dropDuplicates(["__row"]).drop("__row")
     writer = rows.writeStream.format("parquet").option("path", sink).outputMode("append")
     return _start(writer, checkpoint, trigger)
 

@@ -176,3 +176,14 @@ def test_list_day_counts_divert_late_rows(spark, raw, landing):
     got = jobs.latest_per_day(jobs.read_epochs(spark, f"{base}/days"))
     assert not diff(rows_of(expected), rows_of(got))
     assert spark.read.parquet(f"{base}/late").count() == raw.count() - on_time.count()
+
+
+def test_row_fingerprint_separates_tricky_rows(spark):
+    import datetime as dt
+
+    t = dt.datetime(2024, 1, 1, 12, 0, 0, 1)
+    rows = [(None, "", t), ("", None, t), ("n", None, t), ("a|1:b", "c", t), ("a", "1:b|c", t),
+            ("a", "b", t), ("a", "b", t + dt.timedelta(microseconds=1)), ("a", "b", t)]
+    df = spark.createDataFrame(rows, "x string, y string, ts timestamp")
+    prints = [r[0] for r in df.select(jobs.row_fingerprint(df, ["x", "y", "ts"])).collect()]
+    assert len(set(prints)) == 7 and prints[5] == prints[7]
