@@ -9,10 +9,10 @@ as merging everything at once; ``deliveries`` adds up the rows seen per key.
 :class:`UpsertStore` keeps the table as an append-and-compact layout on any
 shared file system, written with Spark:
 
-* merging a batch writes only that batch's winners per key, into a folder
-  named after the batch id (overwrite), so a merge costs O(batch), a replayed
-  batch rewrites the same folder and changes nothing, and a stopped job resumes
-  by merging the batch ids not present yet;
+* merging a batch writes only that batch's winners per key, into a new attempt
+  folder under the batch id, so a merge costs O(batch); a batch id already
+  present is skipped, so a replay changes nothing, and a stopped job resumes by
+  merging the batch ids not present yet; readers take one attempt per batch;
 * the table is the winner per key over the latest compacted base and the
   batches written since; an older delivery can never win over a newer one;
 * compaction folds the base and those batches into a new base version named in
@@ -90,14 +90,24 @@ class UpsertStore:
     def _batch_dir(self, batch_id: str) -> str:
         return f"{self.batches_path}/batch=b{batch_id.encode('utf-8').hex()}"
 
-    def merged_batches(self) -> set[str]:
-        """Ids of the batches already merged (their folders hold committed data)."""
+    def _attempts(self) -> dict[str, str]:
+        """Batch id -> folder of one committed attempt (the smallest name)."""
         try:
             files = self.spark.read.parquet(self.batches_path).inputFiles()
         except AnalysisException:
-            return set()
-        found = (re.search(r"/batch=b([0-9a-f]*)/", f) for f in files)
-        return {bytes.fromhex(m.group(1)).decode("utf-8") for m in found if m}
+            return {}
+        chosen: dict[str, str] = {}
+        for f in files:
+            m = re.search(r"/batch=b([0-9a-f]*)/attempt=(a[0-9a-f]+)/", f)
+            if m:
+                batch = bytes.fromhex(m.group(1)).decode("utf-8")
+                folder = f"{self._batch_dir(batch)}/attempt={m.group(2)}"
+                chosen[batch] = min(folder, chosen.get(batch, folder))
+        return chosen
+
+    def merged_batches(self) -> set[str]:
+        """Ids of the batches already merged (their folders hold committed data)."""
+        return set(self._attempts())
 
     def _base(self) -> tuple[str | None, set[str], int]:
         try:
@@ -112,10 +122,11 @@ class UpsertStore:
     def stored(self) -> DataFrame | None:
         """All stored columns of the current table, or None before the first merge."""
         base, covered, _ = self._base()
-        pending = sorted(self.merged_batches() - covered)
+        attempts = self._attempts()
+        pending = sorted(set(attempts) - covered)
         parts = [self.spark.read.parquet(f"{self.bases_path}/{base}")] if base else []
         if pending:
-            parts.append(self.spark.read.parquet(*[self._batch_dir(b) for b in pending]).select(*STORED_COLUMNS))
+            parts.append(self.spark.read.parquet(*[attempts[b] for b in pending]).select(*STORED_COLUMNS))
         if not parts:
             return None
         if len(parts) == 1 and (not pending or len(pending) == 1):
@@ -134,7 +145,8 @@ class UpsertStore:
         """Merge one batch of raw actor rows; False when ``batch_id`` was already merged."""
         if batch_id in self.merged_batches():
             return False
-        latest_per_key(prepare_batch(raw_batch)).write.mode("overwrite").parquet(self._batch_dir(batch_id))
+        attempt = f"{self._batch_dir(batch_id)}/attempt=a{uuid.uuid4().hex}"
+        latest_per_key(prepare_batch(raw_batch)).write.parquet(attempt)
         if self.compact_every:
             _, covered, _ = self._base()
             if len(self.merged_batches() - covered) >= self.compact_every:

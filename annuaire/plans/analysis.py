@@ -62,7 +62,7 @@ def actor_type_classifier(spark: SparkSession, tables_dir: str, model_path: str
     labelled = rows.where(F.col("label_text").isNotNull() & (F.col("label_text") != "")).checkpoint()
     model = classifier.train(labelled)
     path = model_path or work_path(spark, "actor-type-model")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     from pyspark.ml import PipelineModel
 
     stored = PipelineModel.load(path)

@@ -1,8 +1,10 @@
 """Batch jobs that write their results, with input and output locations as parameters.
 
-Every job replaces its previous outputs (overwrite), so a rerun leaves exactly
-one copy. Counts a job reports are gathered with ``DataFrame.observe`` during
-the write itself, so reporting costs no extra pass over the data.
+Every job writes a new run folder under its output location and marks it done
+last (see :mod:`annuaire.sources.outputs`): a rerun replaces what readers of
+:func:`~annuaire.sources.outputs.read_latest` see, leaves no duplicates, and
+deletes nothing. Counts a job reports are gathered with ``DataFrame.observe``
+during the write itself, so reporting costs no extra pass over the data.
 """
 
 from __future__ import annotations
@@ -13,93 +15,110 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, extraction
+from ..operators.ordering import first_per_key
 from ..sources.csv import read_csv, write_outputs, write_single_csv
+from ..sources.outputs import mark_done, new_run
 from . import cleaning as cleaning_jobs
 from . import geocoding, registries
 
 GEO_EXTRACT_COLUMNS = ["Code_final", "Code_present", "CP", "Ville"]
 
 
-def clean_list_files(spark: SparkSession, lists_path: str, out_dir: str, sep: str = ",") -> None:
-    """Read delivered list files (header, all text), clean them, write the full
-    cleaned table and the four-column geo extract under ``out_dir``."""
+def clean_list_files(spark: SparkSession, lists_path: str, out_dir: str, sep: str = ",") -> str:
+    """Read delivered list files (header, all text), clean them, and write the full
+    cleaned table (``cleaned``) and the four-column geo extract (``geo_extract``)
+    as CSV in a new run under ``out_dir``; returns the run folder."""
     cleaned = cleaning.clean_actors(read_csv(spark, lists_path, sep))
-    write_outputs(cleaned, {f"{out_dir}/cleaned": (None, "csv"),
-                            f"{out_dir}/geo_extract": (GEO_EXTRACT_COLUMNS, "csv")})
+    run = new_run(out_dir)
+    write_outputs(cleaned, {f"{run}/cleaned": (None, "csv"), f"{run}/geo_extract": (GEO_EXTRACT_COLUMNS, "csv")})
+    mark_done(spark, run)
+    return run
 
 
-def export_geo_extract(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
-    """Write the geo extract of cleaned actors as one headed CSV file at ``path``,
-    replacing earlier output, and return the rows read back from it."""
+def export_geo_extract(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write the geo extract of cleaned actors as exactly one headed CSV file in a
+    new run under ``out_dir`` (replacing earlier output for readers), and return
+    the rows read back from it."""
     rows = cleaning_jobs.cleaned_actors(spark, tables_dir).select(*GEO_EXTRACT_COLUMNS)
-    write_single_csv(rows, path)
-    return read_csv(spark, path)
+    run = new_run(out_dir)
+    write_single_csv(rows, run)
+    mark_done(spark, run)
+    return read_csv(spark, run)
 
 
 @dataclass
 class WriteReport:
-    """Counts observed while a job wrote its result."""
+    """Where a job wrote its result, and the counts observed while writing."""
 
     path: str
     counts: dict
 
 
-def _observed_write(df: DataFrame, path: str, name: str, **metrics) -> WriteReport:
+def _observed_write(df: DataFrame, out_dir: str, name: str, **metrics) -> WriteReport:
     obs = Observation(name)
-    observed = df.observe(obs, *[m.alias(k) for k, m in metrics.items()])
-    observed.write.mode("overwrite").parquet(path)
-    return WriteReport(path, dict(obs.get))
+    run = new_run(out_dir)
+    df.observe(obs, *[m.alias(k) for k, m in metrics.items()]).write.parquet(run)
+    mark_done(df.sparkSession, run)
+    return WriteReport(run, dict(obs.get))
 
 
-def write_registry_check(spark: SparkSession, tables_dir: str, out_path: str) -> WriteReport:
-    """Write the full cleaned table with the seven registry columns, replacing earlier output."""
+def _kind_rows(spark: SparkSession, tables_dir: str, kind) -> int:
+    return registries.identified_rows(spark, tables_dir).where(kind).count()
+
+
+def write_registry_check(spark: SparkSession, tables_dir: str, out_dir: str) -> WriteReport:
+    """Write the full cleaned table with the seven registry columns."""
     df = registries.cleaned_registry_check(spark, tables_dir)
-    return _observed_write(df, out_path, "registry_check", rows=F.count(F.lit(1)))
+    return _observed_write(df, out_dir, "registry_check", rows=F.count(F.lit(1)))
 
 
-def write_actor_type_predictions(spark: SparkSession, tables_dir: str, model_path: str, out_path: str) -> None:
-    """Train and store the actor-type model at ``model_path``; write a prediction for every row."""
+def write_actor_type_predictions(spark: SparkSession, tables_dir: str, model_dir: str, out_dir: str) -> str:
+    """Train the actor-type model, store it in a new run under ``model_dir``, and
+    write a prediction for every actor row in a new run under ``out_dir``."""
     from . import analysis
 
-    analysis.actor_type_classifier(spark, tables_dir, model_path).write.mode("overwrite").parquet(out_path)
+    model_run = new_run(model_dir)
+    predictions = analysis.actor_type_classifier(spark, tables_dir, model_run)
+    mark_done(spark, model_run)
+    run = new_run(out_dir)
+    predictions.write.parquet(run)
+    mark_done(spark, run)
+    return run
 
 
-def write_siret_addresses(spark: SparkSession, tables_dir: str, out_path: str) -> WriteReport:
+def write_siret_addresses(spark: SparkSession, tables_dir: str, out_dir: str) -> WriteReport:
     """Write SIRET actors with their establishment address; report rows before and after."""
     before = _kind_rows(spark, tables_dir, F.col("Code_present") == "SIRET")
-    report = _observed_write(registries.siret_address_lookup(spark, tables_dir), out_path, "siret_address",
+    report = _observed_write(registries.siret_address_lookup(spark, tables_dir), out_dir, "siret_address",
                              rows_after=F.count(F.lit(1)))
     report.counts["rows_before"] = before
     return report
 
 
-def _kind_rows(spark: SparkSession, tables_dir: str, kind) -> int:
-    return registries.identified_rows(spark, tables_dir).where(kind).count()
-
-
-def write_siren_check(spark: SparkSession, tables_dir: str, out_path: str) -> WriteReport:
+def write_siren_check(spark: SparkSession, tables_dir: str, out_dir: str) -> WriteReport:
     """Write the SIREN check; report the number of SIREN rows and of written rows."""
-    report = _observed_write(registries.siren_check(spark, tables_dir), out_path, "siren_check",
+    report = _observed_write(registries.siren_check(spark, tables_dir), out_dir, "siren_check",
                              rows=F.count(F.lit(1)))
     report.counts["siren_rows"] = _kind_rows(spark, tables_dir, F.col("Code_present") == "SIREN")
     return report
 
 
-def write_siren_sites(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Write SIREN actors joined to all their sites, then one site per postcode."""
-    joined = registries.siren_site_rows(spark, tables_dir)
-    joined.write.mode("overwrite").parquet(f"{out_dir}/joined")
-    stored = spark.read.parquet(f"{out_dir}/joined").select(*registries.SIREN_SITE_COLUMNS)
-    from ..operators.ordering import first_per_key
-
-    first_per_key(stored, ["Code_final", "CP"]).write.mode("overwrite").parquet(f"{out_dir}/deduplicated")
+def write_siren_sites(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """Write SIREN actors joined to all their sites (``joined``), then one site per
+    postcode (``deduplicated``), in a new run under ``out_dir``."""
+    run = new_run(out_dir)
+    registries.siren_site_rows(spark, tables_dir).write.parquet(f"{run}/joined")
+    stored = spark.read.parquet(f"{run}/joined").select(*registries.SIREN_SITE_COLUMNS)
+    first_per_key(stored, ["Code_final", "CP"]).write.parquet(f"{run}/deduplicated")
+    mark_done(spark, run)
+    return run
 
 
-def write_dissolution_lookup(spark: SparkSession, tables_dir: str, out_path: str,
+def write_dissolution_lookup(spark: SparkSession, tables_dir: str, out_dir: str,
                              associations: bool = False) -> WriteReport:
     """Write the dissolution lookup; report filtered, joined and dated rows."""
     job = registries.association_dissolution_lookup if associations else registries.dissolution_lookup
-    report = _observed_write(job(spark, tables_dir), out_path, "dissolution",
+    report = _observed_write(job(spark, tables_dir), out_dir, "dissolution",
                              joined_rows=F.count(F.lit(1)), dated_rows=F.count("date_disso"))
     prefix = "RNA" if associations else "SIR"
     report.counts["filtered_rows"] = _kind_rows(spark, tables_dir, F.col("Code_present").startswith(prefix))
@@ -107,29 +126,36 @@ def write_dissolution_lookup(spark: SparkSession, tables_dir: str, out_path: str
 
 
 def write_geocoded(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
-    """Write geocoded rows and the department report (counts, top 30, number)."""
-    geocoding.geocode_actors(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/geocoded")
-    counts = geocoding.count_by_department(spark, tables_dir)
-    counts.write.mode("overwrite").parquet(f"{out_dir}/department_counts")
-    stored = spark.read.parquet(f"{out_dir}/department_counts")
+    """Write geocoded rows and the department report (counts, top 30, number)
+    in a new run under ``out_dir``."""
+    run = new_run(out_dir)
+    geocoding.geocode_actors(spark, tables_dir).write.parquet(f"{run}/geocoded")
+    geocoding.count_by_department(spark, tables_dir).write.parquet(f"{run}/department_counts")
+    stored = spark.read.parquet(f"{run}/department_counts")
     top = stored.orderBy(F.col("count_code").desc(), F.col("nom_departement").asc_nulls_last()).limit(30)
-    top.write.mode("overwrite").parquet(f"{out_dir}/top_departments")
-    return {"n_departments": stored.count()}
+    top.write.parquet(f"{run}/top_departments")
+    mark_done(spark, run)
+    return {"run": run, "n_departments": stored.count()}
 
 
-def run_enrichment(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+def run_enrichment(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
     """The whole chain: write the cleaned table, the enriched rows and the
-    department counts under ``out_dir``; a rerun replaces all three."""
-    cleaned = cleaning_jobs.clean_actor_list(spark, tables_dir)
-    cleaned.write.mode("overwrite").parquet(f"{out_dir}/cleaned")
-    registries.end_to_end_enrichment(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/enriched")
-    enriched = spark.read.parquet(f"{out_dir}/enriched")
+    department counts in a new run under ``out_dir``; returns the run folder."""
+    run = new_run(out_dir)
+    cleaning_jobs.clean_actor_list(spark, tables_dir).write.parquet(f"{run}/cleaned")
+    registries.end_to_end_enrichment(spark, tables_dir).write.parquet(f"{run}/enriched")
+    enriched = spark.read.parquet(f"{run}/enriched")
     counts = enriched.groupBy("nom_departement").agg(F.count("Code_final").alias("count_code"))
-    counts.write.mode("overwrite").parquet(f"{out_dir}/department_counts")
-
-
-def ingest_extracted_tables(cells: DataFrame, out_dir: str) -> None:
-    """Write accepted extracted rows as an actor list and quarantined rows, with
-    their cells, beside them."""
-    extraction.accepted_rows(cells).write.mode("overwrite").parquet(f"{out_dir}/accepted")
-    extraction.quarantined_rows(cells).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    counts.write.parquet(f"{run}/department_counts")
+    mark_done(spark, run)
+    return run
+
+
+def ingest_extracted_tables(cells: DataFrame, out_dir: str) -> str:
+    """Write accepted extracted rows as an actor list (``accepted``) and the
+    quarantined rows with their cells (``quarantine``) in a new run."""
+    run = new_run(out_dir)
+    extraction.accepted_rows(cells).write.parquet(f"{run}/accepted")
+    extraction.quarantined_rows(cells).write.parquet(f"{run}/quarantine")
+    mark_done(cells.sparkSession, run)
+    return run

@@ -8,7 +8,9 @@ first), otherwise the read fails.
 
 Writes are parallel by default; :func:`write_single_csv` produces exactly one
 data file for consumers that need it, shuffling only the final rows into one
-task (``repartition(1)``), never the computation that produced them.
+task (``repartition(1)``), never the computation that produced them. Writes go
+to new folders and never replace existing ones; jobs version their outputs with
+:mod:`annuaire.sources.outputs`.
 """
 
 from __future__ import annotations
@@ -33,12 +35,12 @@ def read_csv(spark: SparkSession, path: str, sep: str = ",", options: Mapping[st
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Write ``df`` as headed CSV part files in parallel, replacing ``path``."""
-    df.write.mode("overwrite").option("header", "true").option("sep", sep).csv(path)
+    """Write ``df`` as headed CSV part files in parallel into the new folder ``path``."""
+    df.write.option("header", "true").option("sep", sep).csv(path)
 
 
 def write_single_csv(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Write ``df`` as exactly one headed CSV data file, replacing ``path``."""
+    """Write ``df`` as exactly one headed CSV data file into the new folder ``path``."""
     write_csv(df.repartition(1), path, sep)
 
 
@@ -56,6 +58,6 @@ def write_outputs(df: DataFrame, outputs: Mapping[str, tuple[list[str] | None, s
             if fmt == "csv":
                 (write_single_csv if single_file else write_csv)(part, path)
             else:
-                part.write.mode("overwrite").parquet(path)
+                part.write.parquet(path)
     finally:
         cached.unpersist()

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .csv import read_csv
+from .outputs import mark_done, new_run, read_latest
 
 # Columns each registry snapshot must provide, in stored order.
 SNAPSHOT_COLUMNS = {
@@ -48,6 +49,19 @@ def load_snapshot(spark: SparkSession, folder: str, registry: str, sep: str | No
     return check_snapshot(df, registry)
 
 
-def store_snapshot(spark: SparkSession, folder: str, registry: str, table_path: str, sep: str | None = None) -> None:
-    """Load, check and store a snapshot as Parquet at ``table_path``, replacing it."""
-    load_snapshot(spark, folder, registry, sep).write.mode("overwrite").parquet(table_path)
+def store_snapshot(spark: SparkSession, folder: str, registry: str, table_path: str, sep: str | None = None) -> str:
+    """Load, check and store a snapshot as a new Parquet run under ``table_path``.
+
+    The new run becomes the current snapshot (see :func:`read_snapshot`); a
+    missing column fails before anything is written. Returns the run folder.
+    """
+    checked = load_snapshot(spark, folder, registry, sep)
+    run = new_run(table_path)
+    checked.write.parquet(run)
+    mark_done(spark, run)
+    return run
+
+
+def read_snapshot(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current stored snapshot under ``table_path``."""
+    return read_latest(spark, table_path)

@@ -6,12 +6,15 @@ folder, so a stopped job resumes where it was.
 
 Sinks are exactly-once: either Spark's file sink (its metadata log makes a
 replayed batch invisible) or ``foreachBatch`` writing each micro-batch into a
-folder named after its epoch with overwrite, so a replay after a failure
-replaces the epoch's output instead of adding to it.
+new attempt folder under its epoch; readers take one committed attempt per
+epoch, so a batch replayed after a failure is never counted twice, and nothing
+is ever deleted.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,16 +59,32 @@ def run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def attempt_path(path: str, epoch_id: int) -> str:
+    """A new attempt folder for one epoch of a ``foreachBatch`` sink."""
+    return f"{path}/{EPOCH}={epoch_id}/attempt=a{uuid.uuid4().hex}"
+
+
 def epoch_writer(path: str, build: Callable[[DataFrame, int], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function writing ``build(batch, epoch)`` to ``path/epoch=<id>``."""
+    """``foreachBatch`` function writing ``build(batch, epoch)`` to a new attempt of its epoch."""
     def write(batch: DataFrame, epoch_id: int) -> None:
-        build(batch, epoch_id).write.mode("overwrite").parquet(f"{path}/{EPOCH}={epoch_id}")
+        build(batch, epoch_id).write.parquet(attempt_path(path, epoch_id))
     return write
 
 
 def read_epochs(spark: SparkSession, path: str) -> DataFrame:
-    """All rows written by :func:`epoch_writer`, with the ``epoch`` column."""
-    return spark.read.parquet(path)
+    """The rows of one committed attempt per epoch, with the ``epoch`` column.
+
+    Attempts are found from the file listing (no data is read to choose them);
+    the smallest attempt name of each epoch is kept.
+    """
+    df = spark.read.parquet(path)
+    chosen: dict[int, str] = {}
+    for f in df.inputFiles():
+        m = re.search(rf"/{EPOCH}=(\d+)/attempt=(a[0-9a-f]+)/", f)
+        if m:
+            e, a = int(m.group(1)), m.group(2)
+            chosen[e] = min(a, chosen.get(e, a))
+    return df.where(F.col("attempt").isin(sorted(set(chosen.values())))).drop("attempt")
 
 
 def actor_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
@@ -211,8 +230,8 @@ def pdf_ingest_stream(spark: SparkSession, folder: str, sink: str, quarantine: s
         try:
             accepted = extraction.accepted_rows(cached)
             accepted.select("source_path", "page_no", "row_no", "extracted_at", "n_cells", *ACTOR_TEXT_COLUMNS) \
-                .write.mode("overwrite").parquet(f"{sink}/{EPOCH}={epoch_id}")
-            extraction.quarantined_rows(cached).write.mode("overwrite").parquet(f"{quarantine}/{EPOCH}={epoch_id}")
+                .write.parquet(attempt_path(sink, epoch_id))
+            extraction.quarantined_rows(cached).write.parquet(attempt_path(quarantine, epoch_id))
         finally:
             cached.unpersist()
 

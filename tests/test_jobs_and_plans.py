@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from annuaire.operators import cleaning
 from annuaire.plans import geocoding, jobs, registries
-from annuaire.sources.csv import read_csv
+from annuaire.sources.outputs import latest_run, read_latest
 
 from .conftest import tables_dir
 
@@ -32,18 +32,20 @@ def test_clean_list_files_writes_both_outputs(spark, folder):
     src, out = _fresh(), _fresh()
     raw = spark.read.parquet(f"{folder}/actors_raw.parquet").drop("list_date", "received_at")
     raw.coalesce(2).write.option("header", "true").csv(f"{src}/lists")
-    for _ in range(2):
-        jobs.clean_list_files(spark, f"{src}/lists", out)
-    full = read_csv(spark, f"{out}/cleaned")
+    runs = [jobs.clean_list_files(spark, f"{src}/lists", out) for _ in range(2)]
+    assert latest_run(spark, out) == runs[1] and os.path.isdir(runs[0])
+    full = read_latest(spark, out, "cleaned", "csv", header="true")
     assert full.count() == raw.count() and full.columns[-4:] == ["Code_present", "Code_final", "CP", "Ville"]
-    assert read_csv(spark, f"{out}/geo_extract").columns == ["Code_final", "Code_present", "CP", "Ville"]
+    extract = read_latest(spark, out, "geo_extract", "csv", header="true")
+    assert extract.columns == ["Code_final", "Code_present", "CP", "Ville"]
 
 
 def test_registry_check_job_writes_cleaned_table_with_flags(spark, folder):
     out = f"{_fresh()}/checked"
     jobs.write_registry_check(spark, folder, out)
     report = jobs.write_registry_check(spark, folder, out)
-    df = spark.read.parquet(out)
+    df = read_latest(spark, out)
+    assert report.path == latest_run(spark, out)
     assert df.count() == report.counts["rows"] == registries.registry_check_all(spark, folder).count()
     assert df.columns[-7:] == ["id", "date_disso", "rna_bdd", "siren", "siren_bdd", "siret", "siret_bdd"]
     assert "AUTRE_CODE" in df.columns
@@ -52,37 +54,37 @@ def test_registry_check_job_writes_cleaned_table_with_flags(spark, folder):
 def test_reporting_jobs_count_what_they_write(spark, folder):
     base = _fresh()
     report = jobs.write_siret_addresses(spark, folder, f"{base}/sites")
-    assert report.counts["rows_after"] == spark.read.parquet(f"{base}/sites").count()
+    assert report.counts["rows_after"] == spark.read.parquet(report.path).count()
     assert report.counts["rows_before"] <= report.counts["rows_after"]
     report = jobs.write_dissolution_lookup(spark, folder, f"{base}/history")
-    written = spark.read.parquet(f"{base}/history")
+    written = spark.read.parquet(report.path)
     assert report.counts["dated_rows"] == written.where(F.col("date_disso").isNotNull()).count()
     assert report.counts["filtered_rows"] <= report.counts["joined_rows"] == written.count()
     report = jobs.write_siren_check(spark, folder, f"{base}/sirens_check")
     assert report.counts["siren_rows"] <= report.counts["rows"]
-    jobs.write_siren_sites(spark, folder, f"{base}/sirens")
-    assert spark.read.parquet(f"{base}/sirens/deduplicated").count() == registries.siren_sites(spark, folder).count()
+    run = jobs.write_siren_sites(spark, folder, f"{base}/sirens")
+    assert spark.read.parquet(f"{run}/deduplicated").count() == registries.siren_sites(spark, folder).count()
     summary = jobs.write_geocoded(spark, folder, f"{base}/geo")
     assert summary["n_departments"] == geocoding.count_departments(spark, folder).first()[0]
-    assert spark.read.parquet(f"{base}/geo/top_departments").count() == min(30, summary["n_departments"])
+    assert read_latest(spark, f"{base}/geo", "top_departments").count() == min(30, summary["n_departments"])
 
 
 def test_enrichment_rerun_replaces_outputs(spark, folder):
     out = _fresh()
     jobs.run_enrichment(spark, folder, out)
     jobs.run_enrichment(spark, folder, out)
-    assert spark.read.parquet(f"{out}/cleaned").count() == _n_actors(spark, folder)
-    enriched = spark.read.parquet(f"{out}/enriched").count()
+    assert read_latest(spark, out, "cleaned").count() == _n_actors(spark, folder)
+    enriched = read_latest(spark, out, "enriched").count()
     assert enriched == registries.end_to_end_enrichment(spark, folder).count()
-    counts = spark.read.parquet(f"{out}/department_counts")
+    counts = read_latest(spark, out, "department_counts")
     assert counts.agg(F.sum("count_code")).first()[0] == enriched
 
 
 def test_classifier_job_stores_model_and_predictions(spark, folder):
     base = _fresh()
     jobs.write_actor_type_predictions(spark, folder, f"{base}/model", f"{base}/predictions")
-    assert os.path.isdir(f"{base}/model/stages")
-    assert spark.read.parquet(f"{base}/predictions").count() == _n_actors(spark, folder)
+    assert os.path.isdir(f"{latest_run(spark, f'{base}/model')}/stages")
+    assert read_latest(spark, f"{base}/predictions").count() == _n_actors(spark, folder)
 
 
 def _plan(df) -> str:

@@ -14,6 +14,7 @@ from annuaire.operators import extraction
 from annuaire.plans import jobs
 from annuaire.sources import pdf
 from annuaire.sources.csv import read_csv, write_outputs, write_single_csv
+from annuaire.sources.outputs import latest_run, mark_done, new_run, read_latest
 from annuaire.sources.registries import MissingColumnsError, load_snapshot
 
 from .conftest import tables_dir
@@ -23,14 +24,24 @@ def _fresh():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
-def test_single_csv_replaces_output_and_reads_back_trimmed(spark):
-    path = f"{_fresh()}/out"
+def test_single_csv_runs_replace_for_readers_and_keep_earlier_runs(spark):
+    base = f"{_fresh()}/out"
     df = spark.createDataFrame([(" a ", "", "x,y"), ("é", None, "z")], "c1 string, c2 string, c3 string")
-    write_single_csv(df.limit(1), path)
-    write_single_csv(df, path)
-    assert len(glob.glob(f"{path}/part-*.csv")) == 1
-    back = sorted(tuple(r) for r in read_csv(spark, path).collect())
+    first = new_run(base)
+    write_single_csv(df.limit(1), first)
+    mark_done(spark, first)
+    second = new_run(base)
+    write_single_csv(df, second)
+    unfinished = new_run(base)
+    write_single_csv(df.limit(1), unfinished)
+    mark_done(spark, second)
+    assert latest_run(spark, base) == second
+    assert len(glob.glob(f"{second}/part-*.csv")) == 1
+    back = sorted(tuple(r) for r in read_latest(spark, base, fmt="csv", header="true").collect())
     assert back == sorted([("a", None, "x,y"), ("é", None, "z")])
+    assert os.path.isdir(first)
+    with pytest.raises(Exception):
+        write_single_csv(df, second)
 
 
 def test_export_geo_extract_row_count(spark):
@@ -38,7 +49,7 @@ def test_export_geo_extract_row_count(spark):
     back = jobs.export_geo_extract(spark, tables_dir("sf0.001"), path)
     assert back.columns == ["Code_final", "Code_present", "CP", "Ville"]
     assert back.count() == spark.read.parquet(f"{tables_dir('sf0.001')}/actors_raw.parquet").count()
-    assert len(glob.glob(f"{path}/part-*.csv")) == 1
+    assert len(glob.glob(f"{latest_run(spark, path)}/part-*.csv")) == 1
 
 
 def test_folder_with_differing_headers_fails(spark):
