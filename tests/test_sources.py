@@ -115,3 +115,38 @@ def test_pdf_job_reads_whole_files_in_page_ranges(spark):
     paths = {r.source_path.rsplit("/", 1)[-1] for r in cells.select("source_path").distinct().collect()}
     assert paths == set(docs)
     assert cells.where(F.col("page_no") < 1).count() == 0
+
+
+def test_store_snapshot_versions_and_writes_nothing_on_missing_column(spark):
+    from annuaire.sources.registries import read_snapshot, store_snapshot
+
+    folder, table = _fresh(), f"{_fresh()}/establishments"
+    header = ("siren,siret,numeroVoieEtablissement,typeVoieEtablissement,libelleVoieEtablissement,"
+              "codePostalEtablissement,libelleCommuneEtablissement\n")
+    with open(f"{folder}/a.csv", "w") as f:
+        f.write(header + "012345678,01234567800012, 12,RUE,DES LILAS,01000,BOURG\n")
+    first = store_snapshot(spark, folder, "establishments", table)
+    with open(f"{folder}/b.csv", "w") as f:
+        f.write(header + "987654321,98765432100019,,AV,FOCH,75001,PARIS\n")
+    second = store_snapshot(spark, folder, "establishments", table)
+    rows = sorted(tuple(r) for r in read_snapshot(spark, table).collect())
+    assert rows[0][:3] == ("012345678", "01234567800012", " 12") and len(rows) == 2
+    assert os.path.isdir(first) and first != second
+    bad = _fresh()
+    with open(f"{bad}/c.csv", "w") as f:
+        f.write("siren,siret\n1,2\n")
+    with pytest.raises(MissingColumnsError):
+        store_snapshot(spark, bad, "establishments", table)
+    assert sorted(tuple(r) for r in read_snapshot(spark, table).collect()) == rows
+
+
+def test_ingest_extracted_tables_writes_both_sides(spark):
+    from annuaire.plans.extraction import extracted_cells
+
+    cells = extracted_cells(spark, tables_dir("sf0.001"))
+    run = jobs.ingest_extracted_tables(cells, f"{_fresh()}/ingest")
+    accepted = spark.read.parquet(f"{run}/accepted")
+    quarantined = spark.read.parquet(f"{run}/quarantine")
+    assert "cells" in quarantined.columns and "reason" in quarantined.columns
+    assert accepted.count() == extraction.accepted_rows(cells).count()
+    assert quarantined.count() == extraction.quarantined_rows(cells).count()
