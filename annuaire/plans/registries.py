@@ -18,6 +18,7 @@ from ..functions.identifiers import NOT_FOUND
 from ..operators import cleaning, gazetteer
 from ..operators.joins import KEY_ROWS, attach_per_key, key_flags, left_lookup
 from ..operators.ordering import first_per_key
+from ..session import checkpoint_root
 from ..sources.tables import read_table
 from .cleaning import ROW_ID, actors
 from .geocoding import communes
@@ -329,8 +330,7 @@ def registry_match_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per identifier kind: actor rows, and rows found in each registry and in any."""
     rows = identified_rows(spark, tables_dir)
     counts = rows.groupBy("Code_present", K).agg(F.count(F.lit(1)).alias("n"))
-    flagged = _registry_flags(spark, tables_dir, counts.select(K).distinct())
-    joined = counts.join(flagged, K, "left")
+    joined = _registry_flags(spark, tables_dir, counts)
     any_found = F.col("rna_found") | F.col("siren_found") | F.col("siret_found")
 
     def rows_where(cond):
@@ -348,9 +348,8 @@ def registry_hit_by_department(spark: SparkSession, tables_dir: str) -> DataFram
     """Per department: actor rows, and those found in at least one registry."""
     rows = identified_rows(spark, tables_dir, with_address=True)
     counts = rows.groupBy("CP", K).agg(F.count(F.lit(1)).alias("n"))
-    flagged = _registry_flags(spark, tables_dir, counts.select(K).distinct())
     found = F.col("rna_found") | F.col("siren_found") | F.col("siret_found")
-    per_cp = counts.join(flagged, K, "left").groupBy("CP").agg(
+    per_cp = _registry_flags(spark, tables_dir, counts).groupBy("CP").agg(
         F.sum("n").alias("n"), F.sum(F.when(found, F.col("n")).otherwise(0)).alias("found"))
     g = gazetteer.geocode_counts(per_cp, communes(spark, tables_dir))
     return g.groupBy("nom_departement").agg(F.sum("n").cast("bigint").alias("n_rows"),
@@ -362,8 +361,7 @@ def dissolved_actors_by_department(spark: SparkSession, tables_dir: str) -> Data
     assoc = _registry(spark, tables_dir, "associations").where(F.col("date_disso").isNotNull())
     rows = identified_rows(spark, tables_dir, with_address=True).where(F.col("Code_present").startswith("RNA"))
     counts = rows.groupBy("CP", K).agg(F.count(F.lit(1)).alias("n"))
-    flagged = key_flags(counts.select(K).distinct(), K, assoc, _upper("id"), "dissolved")
-    per_cp = counts.join(flagged, K, "left").groupBy("CP").agg(
+    per_cp = key_flags(counts, K, assoc, _upper("id"), "dissolved").groupBy("CP").agg(
         F.sum("n").alias("n"), F.sum(F.when(F.col("dissolved"), F.col("n")).otherwise(0)).alias("d"))
     g = gazetteer.geocode_counts(per_cp, communes(spark, tables_dir))
     return g.groupBy("nom_departement").agg(F.sum("d").cast("bigint").alias("n_rows"),
@@ -409,7 +407,11 @@ def _lookup_audit(name: str, counts: DataFrame, key: str, registry_keys: DataFra
 def join_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows in, rows out, matched rows and dated rows for each registry and gazetteer lookup."""
     rows = identified_rows(spark, tables_dir, with_address=True)
-    per_key = rows.groupBy(K, "Code_present").agg(F.count(F.lit(1)).alias(KEY_ROWS))
+    # One pass over the actor rows: a small per-(key, kind, postcode) aggregate,
+    # checkpointed so that all six audit lines read it instead of the actor rows.
+    checkpoint_root(spark)
+    base = rows.groupBy(K, "Code_present", "CP").agg(F.count(F.lit(1)).alias(KEY_ROWS)).checkpoint()
+    per_key = base.groupBy(K, "Code_present").agg(F.sum(KEY_ROWS).alias(KEY_ROWS))
     all_keys = per_key.groupBy(K).agg(F.sum(KEY_ROWS).alias(KEY_ROWS))
     siret_keys = per_key.where(F.col("Code_present") == "SIRET").groupBy(K).agg(F.sum(KEY_ROWS).alias(KEY_ROWS))
     sir_keys = per_key.where(F.col("Code_present").startswith("SIR")).groupBy(K).agg(
@@ -425,8 +427,8 @@ def join_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     sites = reg("establishments", _upper("siret"))
     history = reg("registry_history", _upper("id"), "date_disso")
 
-    cp_counts = rows.groupBy(F.col("CP").try_cast("double").alias("__g")).agg(
-        F.count(F.lit(1)).alias(KEY_ROWS))
+    cp_counts = base.groupBy(F.col("CP").try_cast("double").alias("__g")).agg(
+        F.sum(KEY_ROWS).alias(KEY_ROWS))
     g = gazetteer.dedupe_communes(communes(spark, tables_dir))
     g = g.select(F.col(gazetteer.INSEE_KEY).try_cast("double").alias("__g"),
                  F.lit(None).cast("string").alias("__dated")).where(F.col("__g").isNotNull())
@@ -460,9 +462,8 @@ def registry_coverage_by_list(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     rows = identified_rows(spark, tables_dir)
     counts = rows.groupBy("source_path", K, "Code_present").agg(F.count(F.lit(1)).alias("n"))
-    flagged = _registry_flags(spark, tables_dir, counts.select(K).distinct())
     found = F.col("rna_found") | F.col("siren_found") | F.col("siret_found")
-    joined = counts.join(flagged, K, "left")
+    joined = _registry_flags(spark, tables_dir, counts)
     return joined.groupBy("source_path").agg(
         F.sum("n").cast("bigint").alias("n_rows"),
         F.sum(F.when(F.col("Code_present") != NOT_FOUND, F.col("n")).otherwise(0)).cast("bigint")
