@@ -305,14 +305,13 @@ def sites_per_actor_siren(spark: SparkSession, tables_dir: str) -> DataFrame:
     sites = _registry(spark, tables_dir, "establishments")
     rows = cleaning.identify_codes(actors(spark, tables_dir)).where(F.col("Code_present") == "SIREN")
     sirens = rows.select("Code_final").distinct()
-    relevant = sites.join(sirens, sites["siren"] == sirens["Code_final"], "left_semi")
-    stats = relevant.groupBy(F.col("siren").alias("Code_final")).agg(
-        F.count(F.lit(1)).alias("n_sites"),
+    site_cols = sites.select(F.col("siren").alias("Code_final"), F.lit(1).alias("__site"),
+                             "etatAdministratifEtablissement", "codePostalEtablissement")
+    joined = sirens.join(site_cols, "Code_final", "left")
+    return joined.groupBy("Code_final").agg(
+        F.count("__site").alias("n_sites"),
         F.count_if(F.col("etatAdministratifEtablissement") == "A").alias("n_open"),
         F.count_distinct("codePostalEtablissement").alias("n_postcodes"))
-    out = sirens.join(stats, "Code_final", "left")
-    return out.select("Code_final", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                                      for c in ("n_sites", "n_open", "n_postcodes")])
 
 
 # -- counts without fan-out joins ---------------------------------------------
