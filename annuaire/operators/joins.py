@@ -89,6 +89,11 @@ def left_lookup(keys: DataFrame, key_map: dict, registry: DataFrame, columns: di
     must equal; ``columns`` maps output names to registry expressions. A
     constant 'OUI' column named ``flag`` marks matches; misses get NULL.
     Registry rows with a NULL key can never match and are dropped first.
+
+    The left lookup is an inner join plus the unmatched keys (an anti-join,
+    which cannot fan out): adaptive execution can split a skewed partition on
+    either side of an inner join, so a registry key repeated on a large share
+    of the registry does not end up in one task.
     """
     def as_col(c):
         return F.col(c) if isinstance(c, str) else c
@@ -100,7 +105,12 @@ def left_lookup(keys: DataFrame, key_map: dict, registry: DataFrame, columns: di
     right = registry.select(*key_cols, *projected)
     for k in key_map:
         right = right.where(F.col(k).isNotNull())
-    return keys.join(right, list(key_map), how)
+    on = list(key_map)
+    matched = keys.join(right, on, "inner")
+    if how == "inner":
+        return matched
+    unmatched = keys.join(right.select(*on), on, "left_anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
 def key_flags(keys: DataFrame, key: str, registry: DataFrame, registry_key, flag: str) -> DataFrame:
