@@ -66,7 +66,9 @@ def attach_per_key(left: DataFrame, keys: str | Sequence[str], per_key: Callable
     if hot_key_rows is None:
         hot_key_rows = int_setting(spark, "annuaire.lookup.hotKeyRows", DEFAULT_HOT_KEY_ROWS)
     checkpoint_root(spark)
-    matches = per_key(key_counts(left, keys)).checkpoint(eager=True)
+    # The distinct keys are checkpointed too: lookups read them several times.
+    counts = key_counts(left, keys).checkpoint(eager=True)
+    matches = per_key(counts).checkpoint(eager=True)
     payload = [c for c in matches.columns if c not in keys and c != KEY_ROWS]
     out_cols = [*left.columns, *payload]
     if row_count_at_most(matches, max_broadcast_rows):
