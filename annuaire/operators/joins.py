@@ -75,12 +75,34 @@ def attach_per_key(left: DataFrame, keys: str | Sequence[str], per_key: Callable
         return left.join(F.broadcast(matches.drop(KEY_ROWS)), keys, how).select(*out_cols)
     hot = matches.where(F.col(KEY_ROWS) > hot_key_rows)
     if not row_count_at_most(hot, max_broadcast_rows):
-        return left.join(matches.drop(KEY_ROWS), keys, how).select(*out_cols)
+        return _shuffle_join(left, matches.drop(KEY_ROWS), keys, how, out_cols)
     hot_keys = F.broadcast(hot.select(*keys).distinct())
     hot_rows = left.join(hot_keys, keys, "left_semi").join(F.broadcast(hot.drop(KEY_ROWS)), keys, how)
     cold = matches.where(F.col(KEY_ROWS) <= hot_key_rows).drop(KEY_ROWS)
-    cold_rows = left.join(hot_keys, keys, "left_anti").join(cold, keys, how)
-    return hot_rows.select(*out_cols).unionByName(cold_rows.select(*out_cols))
+    cold_rows = _shuffle_join(left.join(hot_keys, keys, "left_anti"), cold, keys, how, out_cols)
+    return hot_rows.select(*out_cols).unionByName(cold_rows)
+
+
+def _shuffle_join(left: DataFrame, matches: DataFrame, keys: list[str], how: str, out_cols: list[str]) -> DataFrame:
+    """Shuffle-join rows with their per-key table as an inner join.
+
+    Every non-NULL key has at least one per-key row, so for those rows a left
+    join equals an inner join, and adaptive execution can split a skewed
+    partition on either side of an inner join (a key with a large fan-out
+    included). Rows with a NULL key match nothing; a left join keeps them with
+    an empty payload.
+    """
+    has_keys = None
+    for k in keys:
+        cond = F.col(k).isNotNull()
+        has_keys = cond if has_keys is None else has_keys & cond
+    joined = left.where(has_keys).join(matches, keys, "inner").select(*out_cols)
+    if how == "inner":
+        return joined
+    payload = [c for c in out_cols if c not in left.columns]
+    types = dict(matches.dtypes)
+    no_key = left.where(~has_keys).select(*left.columns, *[F.lit(None).cast(types[c]).alias(c) for c in payload])
+    return joined.unionByName(no_key.select(*out_cols))
 
 
 def left_lookup(keys: DataFrame, key_map: dict, registry: DataFrame, columns: dict,
