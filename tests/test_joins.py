@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from annuaire.operators.joins import attach_per_key, left_lookup
@@ -35,3 +37,23 @@ def test_attach_matches_plain_join(spark, how, broadcast_rows, hot_rows):
                          hot_key_rows=hot_rows).select("row", "k", "payload")
     problem = diff([tuple(r) for r in expected.collect()], [tuple(r) for r in got.collect()])
     assert not problem, problem
+
+
+keys_st = st.one_of(st.none(), st.sampled_from(["a", "b", "c", "HOT"]))
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(keys_st, min_size=1, max_size=60), st.lists(st.tuples(keys_st, st.integers(0, 3)), max_size=20),
+       st.integers(0, 6), st.integers(0, 10), st.sampled_from(["left", "inner"]))
+def test_attach_matches_plain_join_on_random_input(spark, actor_keys, registry_rows, broadcast_rows, hot_rows, how):
+    actors = spark.createDataFrame(list(enumerate(actor_keys)), "row int, k string")
+    registry = spark.createDataFrame([(k, f"p{v}") for k, v in registry_rows], "key string, payload string")
+    expected = actors.join(registry, actors["k"] == registry["key"], how).select("row", "k", "payload")
+
+    def per_key(keys):
+        return left_lookup(keys, {"k": F.col("key")}, registry, {"payload": "payload"}, how=how)
+
+    got = attach_per_key(actors, "k", per_key, how=how, max_broadcast_rows=broadcast_rows,
+                         hot_key_rows=hot_rows).select("row", "k", "payload")
+    problem = diff([tuple(r) for r in expected.collect()], [tuple(r) for r in got.collect()])
+    assert not problem, problem
