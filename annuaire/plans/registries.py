@@ -100,15 +100,15 @@ def end_to_end_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- single-registry lookups for one identifier kind --------------------------
 
-def _site_address_payload(sites: DataFrame) -> dict:
-    return {
-        "siret": "siret",
-        "numeroVoieEtablissement": "numeroVoieEtablissement",
-        "typeVoieEtablissement": "typeVoieEtablissement",
-        "libelleVoieEtablissement": "libelleVoieEtablissement",
-        "CP": "codePostalEtablissement",
-        "Ville": "libelleCommuneEtablissement",
-    }
+# Establishment columns fetched for an address: output name -> registry column.
+SITE_ADDRESS_PAYLOAD = {
+    "siret": "siret",
+    "numeroVoieEtablissement": "numeroVoieEtablissement",
+    "typeVoieEtablissement": "typeVoieEtablissement",
+    "libelleVoieEtablissement": "libelleVoieEtablissement",
+    "CP": "codePostalEtablissement",
+    "Ville": "libelleCommuneEtablissement",
+}
 
 
 def _with_address(df: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def siret_address_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = identified_rows(spark, tables_dir).where(F.col("Code_present") == "SIRET")
 
     def per_key(keys: DataFrame) -> DataFrame:
-        return _with_address(left_lookup(keys, {K: _upper("siret")}, sites, _site_address_payload(sites)))
+        return _with_address(left_lookup(keys, {K: _upper("siret")}, sites, SITE_ADDRESS_PAYLOAD))
 
     out = attach_per_key(rows, K, per_key)
     return out.select(*ROW_ID, "Code_final", "Type_acteur", *SITE_ADDRESS_COLUMNS)
@@ -154,7 +154,7 @@ def siren_site_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = rows.withColumnRenamed("CP", "CP_actor").drop("Ville").withColumn(K, F.col("Code_final"))
 
     def per_key(keys: DataFrame) -> DataFrame:
-        payload = {"siren": "siren", **_site_address_payload(sites)}
+        payload = {"siren": "siren", **SITE_ADDRESS_PAYLOAD}
         return _with_address(left_lookup(keys, {K: F.col("siren")}, sites, payload))
 
     return attach_per_key(rows, K, per_key).select(*ROW_ID, *SIREN_SITE_COLUMNS)
