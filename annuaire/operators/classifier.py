@@ -1,7 +1,9 @@
 """Learning the actor type from identifier kind, access type and address text.
 
 A multinomial Naive Bayes model (Spark MLlib) over one-hot identifier kind and
-access type plus hashed address tokens. Training is a single counting pass over
+access type plus hashed tokens of the address columns, the canonical identifier
+and the recovered postcode and town (rows naming the same organisation tend to
+share its type). Training is a single counting pass over
 the labelled rows, with exact integer counts, so the model does not depend on
 row order or partitioning, and rows equal in every feature get the same
 prediction. A model whose training accuracy falls below always predicting the
@@ -21,7 +23,13 @@ ADDRESS_COLUMNS = ("Ville_1", "Rien3", "Code_postal", "BP", "Adresse", "Num_voie
 
 def with_features_input(df: DataFrame) -> DataFrame:
     """Add the label and the raw feature columns the pipeline reads."""
-    text = F.lower(F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in ADDRESS_COLUMNS]))
+    extra = [F.col(c) for c in ("Code_final", "CP", "Ville") if c in df.columns]
+    if "Code_final" in df.columns:
+        # The unit part of an identifier, shared by all sites of one legal unit.
+        extra.append(F.concat(F.lit("unit"), F.substring("Code_final", 1, 9)))
+    extra.append(F.concat(F.lit("head"), F.substring("Code", 1, 3)))
+    parts = [F.col(c) for c in ADDRESS_COLUMNS] + extra
+    text = F.lower(F.concat_ws(" ", *[F.coalesce(p, F.lit("")) for p in parts]))
     return df.withColumns({
         "label_text": F.upper(F.trim("Type_acteur")),
         "__kind": F.coalesce(F.col("Code_present"), F.lit("N/A")),

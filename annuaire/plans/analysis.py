@@ -58,7 +58,7 @@ def approx_top_codes(spark: SparkSession, tables_dir: str, min_share: float = 0.
 
 def actor_type_classifier(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Train the actor-type model, store it, and predict a type for every actor row."""
-    rows = classifier.with_features_input(cleaning.identify_codes(actors(spark, tables_dir)))
+    rows = classifier.with_features_input(cleaning.clean_summary(actors(spark, tables_dir, spread=True)))
     labelled = rows.where(F.col("label_text").isNotNull() & (F.col("label_text") != "")).checkpoint()
     model = classifier.train(labelled)
     path = model_path or work_path(spark, "actor-type-model")

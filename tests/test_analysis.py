@@ -161,3 +161,18 @@ def test_classifier_laws(spark):
     accuracy = labelled.agg(F.avg((F.col("label") == F.col("predicted_type")).cast("double"))).first()[0]
     top_share = labelled.groupBy("label").count().agg(F.max("count")).first()[0] / labelled.count()
     assert accuracy >= top_share
+
+
+def test_classifier_beats_majority_on_held_out_rows(spark):
+    from annuaire.operators import classifier
+
+    folder = tables_dir("sf0.1")
+    rows = classifier.with_features_input(cleaning.clean_summary(cleaning_jobs.actors(spark, folder)))
+    labelled = rows.where(F.col("label_text").isNotNull() & (F.col("label_text") != ""))
+    fold = F.abs(F.xxhash64("source_path", "row_no", "received_at")) % 5
+    train, held = labelled.where(fold != 0), labelled.where(fold == 0)
+    model = classifier.train(train)
+    scored = classifier.predict(model, held)
+    accuracy = scored.agg(F.avg((F.col("predicted_type") == F.col("label_text")).cast("double"))).first()[0]
+    _, top_share = classifier.majority(train)
+    assert accuracy > top_share
