@@ -176,3 +176,25 @@ def test_classifier_beats_majority_on_held_out_rows(spark):
     accuracy = scored.agg(F.avg((F.col("predicted_type") == F.col("label_text")).cast("double"))).first()[0]
     _, top_share = classifier.majority(train)
     assert accuracy > top_share
+
+
+def test_classifier_predictions_ignore_row_order_and_declared_type(spark):
+    from annuaire.operators import classifier
+
+    folder = tables_dir("sf0.01")
+    rows = cleaning.clean_summary(cleaning_jobs.actors(spark, folder))
+    features = classifier.with_features_input(rows)
+    labelled = features.where(F.col("label_text").isNotNull() & (F.col("label_text") != ""))
+    model_a = classifier.train(labelled)
+    model_b = classifier.train(labelled.repartition(5).orderBy(F.rand(3)))
+    probe = rows.limit(300)
+    twin = probe.withColumn("Type_acteur", F.lit("SOMETHING ELSE"))
+    key = ["source_path", "page_no", "row_no", "received_at", "Code"]
+
+    def predicted(model, df):
+        out = classifier.predict(model, classifier.with_features_input(df))
+        return sorted(((tuple(r[:-1]), r[-1]) for r in out.select(*key, "predicted_type").collect()), key=repr)
+
+    first = predicted(model_a, probe)
+    assert first == predicted(model_b, probe)
+    assert first == predicted(model_a, twin)
