@@ -27,6 +27,14 @@ GEOCODED_COLUMNS = (*ROW_ID, "Code_final", "Code_present", "CP", "Ville",
 N = "__rows"
 
 
+
+def coded_rows():
+    """Rows with a Code_final: all rows, as Code_final is never NULL (unrecognised
+    codes are 'N/A'); counting rows lets Spark skip the identifier rules
+    altogether in jobs that only need the postcode."""
+    return F.count(F.lit(1))
+
+
 def communes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "communes")
 
@@ -52,7 +60,7 @@ def geocoded_counts(spark: SparkSession, tables_dir: str, dims: Sequence[str] =
                     key: str = gazetteer.INSEE_KEY) -> DataFrame:
     """Actor row counts per (postcode, ``dims``), geocoded; column ``__rows``."""
     rows = cleaned_actors(spark, tables_dir)
-    counts = rows.groupBy("CP", *dims).agg(F.count("Code_final").alias(N))
+    counts = rows.groupBy("CP", *dims).agg(coded_rows().alias(N))
     return gazetteer.geocode_counts(counts, communes(spark, tables_dir), key=key)
 
 
@@ -142,7 +150,7 @@ def approx_department_share(spark: SparkSession, tables_dir: str, sample_rows: i
     from ..operators.cleaning import clean_summary
 
     rows = clean_summary(sample)
-    counts = rows.groupBy("CP").agg(F.count("Code_final").alias(N))
+    counts = rows.groupBy("CP").agg(coded_rows().alias(N))
     g = gazetteer.geocode_counts(counts, communes(spark, tables_dir))
     per_dept = g.groupBy("nom_departement").agg(F.sum(N).alias(N))
     everything = Window.partitionBy()
