@@ -600,6 +600,24 @@ SELECT source_path, CAST(count(*) AS BIGINT) AS n_rows,
   CAST(count(*) FILTER (WHERE rna_f OR siren_f OR siret_f) AS BIGINT) AS found_rows
 FROM f GROUP BY source_path"""
 
+TRUNCATED_CODE_CANDIDATES_SQL = CLEANED + """
+, codes AS (
+  SELECT Code_final, Code_present, CAST(count(*) AS BIGINT) AS n_rows FROM cleaned
+  WHERE regexp_matches(Code_present, '^(SIRET1[0-3]|SIREN[5-8])$') GROUP BY 1, 2),
+found AS (
+  SELECT DISTINCT c.Code_final, c.Code_present, e.siret AS candidate, c.n_rows
+  FROM codes c JOIN establishments e
+    ON c.Code_present LIKE 'SIRET%' AND length(e.siret) > length(c.Code_final)
+   AND starts_with(e.siret, c.Code_final)
+  UNION
+  SELECT DISTINCT c.Code_final, c.Code_present, u.siren, c.n_rows
+  FROM codes c JOIN legal_units u
+    ON c.Code_present LIKE 'SIREN%' AND length(u.siren) > length(c.Code_final)
+   AND starts_with(u.siren, c.Code_final))
+SELECT Code_final, Code_present, candidate, n_rows,
+       CAST(count(*) OVER (PARTITION BY Code_final, Code_present) AS BIGINT) AS n_candidates
+FROM found"""
+
 REFERENCE_SQL = {
     "identify_codes": IDENTIFY_CODES_SQL,
     "recover_postcode_town": RECOVER_POSTCODE_TOWN_SQL,
@@ -670,4 +688,5 @@ SELECT nom_departement, CAST(count(Code_final) AS BIGINT) AS count_code FROM geo
     "stream_pdf_ingest": PDF_TABLE_INGEST_SQL,
     "geocode_department_mismatch": GEOCODE_DEPARTMENT_MISMATCH_SQL,
     "registry_coverage_by_list": REGISTRY_COVERAGE_BY_LIST_SQL,
+    "truncated_code_candidates": TRUNCATED_CODE_CANDIDATES_SQL,
 }

@@ -468,3 +468,32 @@ def registry_coverage_by_list(spark: SparkSession, tables_dir: str) -> DataFrame
         F.sum(F.when(F.col("Code_present") != NOT_FOUND, F.col("n")).otherwise(0)).cast("bigint")
         .alias("identified_rows"),
         F.sum(F.when(found, F.col("n")).otherwise(0)).cast("bigint").alias("found_rows"))
+
+
+def truncated_code_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry identifiers that a truncated actor code could be the start of.
+
+    For each distinct truncated Code_final (kinds SIRET13..SIRET10 against
+    establishment SIRETs, SIREN8..SIREN5 against legal-unit SIRENs), every
+    registry identifier starting with it, exact text, with the number of actor
+    rows carrying the code and of candidates found. One equi-join per
+    truncation length on the registry key's prefix, against the distinct codes.
+    """
+    ids = cleaning.identify_codes(actors(spark, tables_dir))
+    truncated = ids.where(F.col("Code_present").rlike("^(SIRET1[0-3]|SIREN[5-8])$"))
+    codes = truncated.groupBy("Code_final", "Code_present").agg(F.count(F.lit(1)).alias("n_rows"))
+    sites = _registry(spark, tables_dir, "establishments").select(F.col("siret").alias("candidate"))
+    units = _registry(spark, tables_dir, "legal_units").select(F.col("siren").alias("candidate"))
+    parts = []
+    for kind, n, registry in [*((f"SIRET{n}", n, sites) for n in (13, 12, 11, 10)),
+                              *((f"SIREN{n}", n, units) for n in (8, 7, 6, 5))]:
+        prefixes = registry.where(F.length("candidate") > n).select(
+            F.substring("candidate", 1, n).alias("Code_final"), "candidate")
+        parts.append(codes.where(F.col("Code_present") == kind).join(prefixes, "Code_final", "inner"))
+    found = parts[0]
+    for p in parts[1:]:
+        found = found.unionByName(p)
+    found = found.distinct()
+    per_code = found.groupBy("Code_final", "Code_present").agg(F.count(F.lit(1)).alias("n_candidates"))
+    return found.join(per_code, ["Code_final", "Code_present"]).select(
+        "Code_final", "Code_present", "candidate", "n_rows", "n_candidates")

@@ -122,8 +122,8 @@ def department_count_stream(spark: SparkSession, folder: str, communes: DataFram
     department, so the state uses few partitions.
     """
     rows = cleaning.clean_summary(actor_stream(spark, folder, glob, max_files_per_trigger))
-    geo = gazetteer.geocode(rows.select("CP", "Code_final"), communes)
-    counts = geo.groupBy("nom_departement").agg(F.count("Code_final").alias("count_code"))
+    geo = gazetteer.geocode(rows.select("CP"), communes)
+    counts = geo.groupBy("nom_departement").agg(F.count(F.lit(1)).alias("count_code"))
     write = epoch_writer(sink, lambda batch, _: batch)
     return _start(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint, trigger,
                   _small_state_partitions(spark))
