@@ -31,14 +31,14 @@ CLEAN_COLUMNS = ("source_path", "page_no", "row_no", "received_at", "Code_presen
 EPOCH = "epoch"
 
 
-def _start(writer, checkpoint: str, trigger: dict | None, state_partitions: int | None = None) -> StreamingQuery:
+def _start(writer, checkpoint: str, trigger: dict | None, state_partitions: int | None = None,
+           spark: SparkSession | None = None) -> StreamingQuery:
     """Start a query; ``state_partitions`` sets the partitions of its state (recorded in the
     checkpoint at the first start) for aggregations over a small, bounded key space."""
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     if not state_partitions:
         return writer.start()
-    spark = SparkSession.getActiveSession()
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     try:
@@ -126,7 +126,7 @@ def department_count_stream(spark: SparkSession, folder: str, communes: DataFram
     counts = geo.groupBy("nom_departement").agg(F.count(F.lit(1)).alias("count_code"))
     write = epoch_writer(sink, lambda batch, _: batch)
     return _start(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint, trigger,
-                  _small_state_partitions(spark))
+                  _small_state_partitions(spark), spark)
 
 
 def latest_epoch(df: DataFrame) -> DataFrame:
@@ -160,7 +160,7 @@ def list_day_count_streams(spark: SparkSession, folder: str, sink: str, late_sin
                        .alias("list_date"), "n_rows", "identified_rows")
     write = epoch_writer(sink, lambda batch, _: batch)
     count_q = _start(days.writeStream.outputMode("update").foreachBatch(write), f"{checkpoint}/days", trigger,
-                     _small_state_partitions(spark))
+                     _small_state_partitions(spark), spark)
     return count_q, late_q
 
 

@@ -36,3 +36,16 @@ def test_survivors_ignore_partitioning(spark, raw, parts):
     split = first_per_key(raw.repartition(parts), ["source_path", "page_no"])
     assert not diff(rows_of(base), rows_of(split))
     assert not diff(rows_of(upsert.upsert_table(raw)), rows_of(upsert.upsert_table(raw.repartition(parts))))
+
+
+def test_spreading_applies_only_to_few_file_inputs(spark, raw):
+    import tempfile
+
+    from annuaire.sources.tables import spread_small_input
+
+    target = spark.sparkContext.defaultParallelism
+    assert spread_small_input(raw).rdd.getNumPartitions() == target
+    many = tempfile.mkdtemp(dir="/tmp") + "/many"
+    raw.repartition(target + 2).write.parquet(many)
+    wide = spark.read.parquet(many)
+    assert spread_small_input(wide) is wide

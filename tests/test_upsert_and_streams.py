@@ -187,3 +187,24 @@ def test_row_fingerprint_separates_tricky_rows(spark):
     df = spark.createDataFrame(rows, "x string, y string, ts timestamp")
     prints = [r[0] for r in df.select(jobs.row_fingerprint(df, ["x", "y", "ts"])).collect()]
     assert len(set(prints)) == 7 and prints[5] == prints[7]
+
+
+def test_replayed_epoch_is_read_once(spark):
+    base = tempfile.mkdtemp(dir="/tmp") + "/sink"
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "n int, s string")
+    write = jobs.epoch_writer(base, lambda batch, _: batch)
+    write(df, 0)
+    write(df, 0)
+    write(df.limit(1), 1)
+    got = jobs.read_epochs(spark, base)
+    assert sorted((r.epoch, r.n) for r in got.collect()) == [(0, 1), (0, 2), (1, 1)]
+
+
+def test_upsert_batch_with_two_attempts_counts_once(spark, raw):
+    from annuaire.operators.upsert import latest_per_key, prepare_batch
+
+    store = UpsertStore(spark, tempfile.mkdtemp(dir="/tmp") + "/store")
+    store.merge(raw, "all")
+    second_attempt = f"{store._batch_dir('all')}/attempt=a{'f' * 32}"
+    latest_per_key(prepare_batch(raw)).write.parquet(second_attempt)
+    assert not diff(rows_of(upsert_table(raw)), rows_of(store.table()))
