@@ -1,0 +1 @@
+"""Structured Streaming versions of the jobs, with checkpointed progress and exactly-once sinks."""
