@@ -116,3 +116,15 @@ def test_registry_lookup_does_not_shuffle_actor_rows_when_keys_are_few(spark, fo
     df.collect()
     plan = _plan(df)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_command_line_runs_a_job_into_a_new_run(spark, folder, capsys):
+    from annuaire.__main__ import available_jobs, main
+
+    assert "registry_check_all" in available_jobs() and "actors" not in available_jobs()
+    out = _fresh()
+    assert main(["run", "top_departments", folder, out]) == 0
+    printed = capsys.readouterr().out.strip().splitlines()[-1]
+    assert printed == latest_run(spark, out)
+    assert read_latest(spark, out).count() == 30
+    assert main(["run", "no_such_job", folder, out]) == 2
