@@ -49,3 +49,12 @@ def test_spreading_applies_only_to_few_file_inputs(spark, raw):
     raw.repartition(target + 2).write.parquet(many)
     wide = spark.read.parquet(many)
     assert spread_small_input(wide) is wide
+
+
+def test_scratch_paths_live_under_the_checkpoint_folder(spark):
+    from annuaire.session import checkpoint_root, work_path
+
+    root = checkpoint_root(spark)
+    assert root == spark.sparkContext.getCheckpointDir()
+    first, second = work_path(spark, "x"), work_path(spark, "x")
+    assert first.startswith(root.rstrip("/") + "/annuaire-work/x-") and first != second
