@@ -1,14 +1,15 @@
 """Connected components of a graph held as DataFrames.
 
-Minimum-label propagation: every vertex starts with its own label; at each
-round a vertex takes the smallest label among itself and its neighbours. The
-loop stops when no label changes, after at most (diameter + 1) rounds. Every
-round is a join and a grouped minimum, checkpointed to reliable storage under
-the cluster's checkpoint folder so that lineage stays short and a lost executor
-only costs the current round.
-
-Only vertices that have edges take part in the rounds; isolated vertices keep
-their label without being shuffled again.
+Two steps alternate until nothing changes. The large-star step links every
+neighbour above a vertex to the vertex's smallest neighbour; the small-star step
+does the same for the neighbours below. Each pair of steps shortens paths by a
+constant factor, so even a long chain needs few rounds, and the result is a star
+around each component's smallest vertex.
+
+A round consists of grouped minimums and inner joins, so a vertex with very many
+links is pre-aggregated and its join partition can be split. Each round's links
+are checkpointed under the cluster's checkpoint folder: lineage stays short and a
+lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -19,7 +20,35 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    lowest = both.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low"))
+    return both.where("dst > src").join(lowest, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    lowest = links.groupBy("src").agg(F.min("dst").alias("low"))
+    moved = links.join(lowest, "src").where("dst > low").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+    return moved.unionByName(lowest.select("src", F.col("low").alias("dst"))).distinct()
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """``id, root`` for every vertex with an edge: the smallest vertex it is connected to."""
+    checkpoint_root(edges.sparkSession)
+    ends = edges.where("src != dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    links, before = ends.distinct().checkpoint(), None
+    while True:
+        # Equal sets of links have equal row counts and sums of row hashes.
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        links, before = _small_star(_large_star(links)).checkpoint(), state
+    roots = links.select("dst").distinct()
+    return links.select(F.col("src").alias("id"), F.col("dst").alias("root")) \
+        .unionByName(roots.select(F.col("dst").alias("id"), F.col("dst").alias("root")))
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Component label of every vertex.
 
     ``vertices`` has columns ``id`` and ``label`` (the vertex's own label, any
@@ -27,22 +56,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     ``id, component`` where ``component`` is the smallest label in the
     vertex's connected component.
     """
-    checkpoint_root(vertices.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    linked = vertices.join(both.select(F.col("src").alias("id")).distinct(), "id", "left_semi")
-    labels = linked.select("id", F.col("label").alias("component")).checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels, both["src"] == labels["id"]).select(F.col("dst").alias("id"), "component")
-        own = labels.select("id", "component", F.col("component").alias("__own"))
-        pooled = own.unionByName(offered.withColumn("__own", F.lit(None).cast(labels.schema["component"].dataType)))
-        updated = pooled.groupBy("id").agg(F.min("component").alias("component"),
-                                           F.max("__own").alias("__own")).checkpoint()
-        changed = updated.where(F.col("component") < F.col("__own")).limit(1).count()
-        labels = updated.drop("__own")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    isolated = vertices.join(labels, "id", "left_anti").select("id", F.col("label").alias("component"))
-    return labels.unionByName(isolated)
+    member = vertices.join(component_roots(edges), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    lowest = member.groupBy("root").agg(F.min("label").alias("component"))
+    return member.join(lowest, "root").select("id", "component")
