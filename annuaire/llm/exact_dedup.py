@@ -68,18 +68,15 @@ def text_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
 
 def drop_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """``docs`` without the rows that :func:`text_copies` does not keep."""
-    copies = saved(text_copies(docs, counters).where("group_size > 1").withColumnRenamed("text_sha256", DIGEST))
-    key = ["doc_id", DIGEST]
-    lost = saved(copies.where(~F.col("kept")).select(*key).distinct())
+    copies = saved(text_copies(docs, counters).where("group_size > 1").select(
+        F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__digest"), "kept"))
+    lost = saved(copies.where(~F.col("kept")).select("__id", "__digest").distinct())
     # Rows that repeat both the kept doc_id and its text cannot be told apart by that key.
-    twins = saved(copies.where("kept").select(*key).join(lost, _same(copies, lost, key), "left_semi"))
+    kept = copies.where("kept").select(F.col("__id").alias("doc_id"), F.col("__digest").alias(DIGEST))
+    same = F.expr(f"doc_id <=> __id AND {DIGEST} = __digest")
+    twins = saved(kept.join(lost, same, "left_semi").toDF("__id", "__digest"))
     keyed = docs.withColumn(DIGEST, F.sha2(ascii_lower(whole_text()), 256))
-    once = match_rows(keyed, lost, _same(keyed, lost, key), "left_anti")
-    if twins.isEmpty():
-        return once.select(*docs.columns)
-    repeated = match_rows(keyed, twins, _same(keyed, twins, key), "left_semi").dropDuplicates(key)
-    return once.unionByName(repeated).select(*docs.columns)
-
-
-def _same(a: DataFrame, b: DataFrame, key: list[str]):
-    return a[key[0]].eqNullSafe(b[key[0]]) & (a[key[1]] == b[key[1]])
+    once = match_rows(keyed, lost, same, "left_anti")
+    if not twins.isEmpty():
+        once = once.unionByName(match_rows(keyed, twins, same, "left_semi").dropDuplicates(["doc_id", DIGEST]))
+    return once.select(*docs.columns)

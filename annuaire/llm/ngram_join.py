@@ -11,7 +11,11 @@ only these prefixes are joined:
    in the middle of a group of copies. A group of n copies costs n pairs, not n².
 4. Pairs that share a shingle but are not yet in one group are joined in full.
    Every pair passes the length and position filters, is made distinct, and is
-   verified once, after a filter on the parts of both sets.
+   verified once.
+
+The suffix filter works on what a posting cannot tell, the rest of both sets: each
+set has 1024 bits, one flipped per shingle, so bits in which two sets differ bound
+the number of shingles that only one of them has.
 
 The groups are the connected components of the verified links. Shingles and sets
 are known by 64-bit hashes.
@@ -43,7 +47,8 @@ COUNTED_SHINGLES = 4_000_000
 # Sets that a task remembers, so as to pass on copies once.
 REMEMBERED_SETS = 500_000
 
-_SETS = "doc_id {}, n_shingles long, node long, shingle long, texts long"
+_SETS = "doc_id {}, n_shingles long, node long, bits array<long>, shingle long, texts long"
+_BIT_WORDS = 16
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -54,6 +59,12 @@ def _signed(hashes: np.ndarray) -> pa.Array:
     return pa.array(hashes.view(np.int64))
 
 
+def _bits(shingles: np.ndarray) -> np.ndarray:
+    """1024 parities: bit i tells whether the set has an odd number of shingles that hash to i."""
+    odd = np.bincount((shingles >> np.uint64(54)).astype(np.int64), minlength=64 * _BIT_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _describe(docs: DataFrame, words: int) -> DataFrame:
     """A row per text with its set's size and hash; further rows count common shingles."""
     kind = docs.select("doc_id").dtypes[0][1]
@@ -66,10 +77,10 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
             often = counts >= max(3, texts * COMMON_SHARE)
             n = int(often.sum())
             return pa.RecordBatch.from_arrays(
-                [pa.nulls(n, doc_type), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), _signed(values[often]),
-                 pa.array(counts[often])], names)
+                [pa.nulls(n, doc_type), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.list_(pa.int64())),
+                 _signed(values[often]), pa.array(counts[often])], names)
 
-        names, doc_type = ["doc_id", "n_shingles", "node", "shingle", "texts"], None
+        names, doc_type = ["doc_id", "n_shingles", "node", "bits", "shingle", "texts"], None
         for batch in batches:
             doc_type = batch.column("doc_id").type
             for part in slices(batch):
@@ -77,8 +88,9 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
                 n = len(sets)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([_node(s) for s in sets], pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())],
-                    names)
+                     pa.array([_node(s) for s in sets], pa.int64()),
+                     pa.array([_bits(s) for s in sets], pa.list_(pa.int64())),
+                     pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())], names)
                 gathered, size, texts = gathered + sets, size + sum(map(len, sets)), texts + n
                 if size > COUNTED_SHINGLES:
                     yield common()
@@ -132,34 +144,34 @@ def _may_link(a: str, b: str, percent: int):
                   f" AND {100 + percent}L * ({overlap}) >= {percent} * ({a}n + {b}n)")
 
 
+def _may_agree(a: str, b: str, percent: int):
+    """Suffix filter for two sets with their sizes and bits."""
+    apart = " + ".join(f"bit_count({a}bits[{i}] ^ {b}bits[{i}])" for i in range(_BIT_WORDS))
+    return F.expr(f"{100 + percent}L * ({a}n + {b}n - ({apart})) >= {2 * percent} * ({a}n + {b}n)")
+
+
 def _pair(a: str, b: str):
     return F.least(a, b).alias("a"), F.greatest(a, b).alias("b")
 
 
 def _linked(percent: int):
-    """Filter function for rows with two sets: the exact test, after a cheap bound from their parts."""
-    cuts = (np.arange(1, 32, dtype=np.uint64) << np.uint64(59))
-
+    """Filter function for rows with two sets: the exact test."""
     def check(batches):
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist()):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                least = percent * (len(x) + len(y))
-                parts = [np.diff(np.searchsorted(s, cuts), prepend=0, append=len(s)) for s in (x, y)]
-                both = int(np.minimum(*parts).sum())
-                if (100 + percent) * both >= least:
-                    both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append((100 + percent) * both >= least)
+                both = len(np.intersect1d(x, y, assume_unique=True))
+                keep.append((100 + percent) * both >= percent * (len(x) + len(y)))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return check
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs of nodes whose shingle sets are similar enough."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = saved(sets.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct())
+    named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = saved(nodes.join(named, "node").select("doc_id").distinct())
 
     def shingles(batches):
         for batch in batches:
@@ -187,11 +199,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     ``component_id`` is the smallest ``doc_id`` reachable by links.
     """
     described = saved(_describe(docs, words))
-    sets = described.where("node IS NOT NULL").select("doc_id", "n_shingles", "node")
+    sets = described.where("node IS NOT NULL").select("doc_id", "n_shingles", "node", "bits")
     least = sets.count() * COMMON_SHARE
     common = described.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("texts").alias("texts")) \
         .where(F.col("texts") >= least).toPandas()
     order = np.argsort(common["shingle"].to_numpy(np.int64).view(np.uint64))
+    nodes = saved(sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bits").alias("bits")))
     postings = saved(_postings(docs, words, percent, common["shingle"].to_numpy(np.int64).view(np.uint64)[order],
                                common["texts"].to_numpy(np.int64)[order]))
 
@@ -202,18 +215,21 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
         F.col("hub.at").alias("hub_at")))
     to_hubs = saved(met.where("node != hub_node").where(_may_link("", "hub_", percent))
                     .select(*_pair("node", "hub_node")).distinct())
-    links = _verify(to_hubs, sets, docs, words, percent)
+    ends = [nodes.select(F.col("node").alias(e), F.col("n").alias(f"{e}_n"), F.col("bits").alias(f"{e}_bits")) for e in "ab"]
+    likely = to_hubs.join(ends[0], "a").join(ends[1], "b").where(_may_agree("a_", "b_", percent)).select("a", "b")
+    links = _verify(saved(likely), nodes, docs, words, percent)
 
     # What the hubs have not brought together yet.
     grouped = saved(met.select("shingle", "node", "n", "at").distinct()
                     .join(_groups(links).withColumnRenamed("id", "node"), "node", "left")
                     .withColumn("root", F.coalesce("root", "node")))
     apart = grouped.groupBy("shingle").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("shingle")
-    open_lists = saved(grouped.join(apart, "shingle", "left_semi"))
-    other = open_lists.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "at", "root")])
+    open_lists = saved(grouped.join(apart, "shingle", "left_semi").join(nodes.select("node", "bits"), "node"))
+    other = open_lists.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "at", "root", "bits")])
     remaining = open_lists.join(other, "shingle").where("root < other_root").where(_may_link("", "other_", percent)) \
+        .where(_may_agree("", "other_", percent)) \
         .select(*_pair("node", "other_node")).distinct().join(to_hubs, ["a", "b"], "left_anti")
-    links = links.unionByName(_verify(saved(remaining), sets, docs, words, percent))
+    links = links.unionByName(_verify(saved(remaining), nodes, docs, words, percent))
 
     member = sets.where("n_shingles > 0").join(_groups(links).withColumnRenamed("id", "node"), "node", "left") \
         .withColumn("root", F.coalesce("root", "node"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, exact_dedup, ngram_join, repeated_passages, token_files
+from . import bpe, chat, exact_dedup, imatch, mixing, ngram_join, repeated_passages, secrets, token_files, toxicity
 from ..session import work_path
 from .tables import read_documents
 
@@ -43,3 +43,60 @@ def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_path(spark, "token-files")
     token_files.write_token_files(read_documents(spark, tables_dir), path, _vocabulary("word_bpe_49k.json"), end_id=2)
     return token_files.document_checksums(token_files.read_token_files(spark, path))
+
+
+def _training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels of the documents that are not held out."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet").where(~_held_out())
+
+
+def _held_out():
+    """A fifth of the documents, by a checksum of ``doc_id``, whose labels no model learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each text is toxic."""
+    docs = read_documents(spark, tables_dir)
+    scored = toxicity.fit(docs, _training_labels(spark, tables_dir)).score(docs)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passwords, access keys and long hexadecimal strings in every text, and where they are."""
+    rules = secrets.BASE_RULES + secrets.MORE_RULES
+    found = secrets.find_secrets(read_documents(spark, tables_dir), rules)
+    base = F.filter("spans", lambda s: s["rule"] < len(secrets.BASE_RULES))
+    of_rule = F.transform("spans", lambda s: s["rule"])
+    counts = [(F.size("spans") - F.size(F.array_remove(of_rule, i))).cast("long").alias(f"n_{r.kind}")
+              for i, r in enumerate(secrets.BASE_RULES)]
+    return found.select("doc_id", *counts, F.sha2(secrets.span_text(base, rules), 256).alias("base_sha256"),
+                        secrets.span_text(F.col("spans"), rules).alias("spans"))
+
+
+def text_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How alike the fingerprints of each text, of an edited version and of the next text are."""
+    return imatch.edited_likeness(read_documents(spark, tables_dir))
+
+
+# Weights among siblings of the tree that documents are mixed by; all others weigh 1.
+MIX_LEVELS = ("domain", "lang", "source")
+MIX_WEIGHTS = {"domain": {"crawl": 1.0, "curated": 2.0}, "lang": {"en": 4.0, "de": 2.0, "fr": 2.0, "es": 2.0}}
+# Sources that collect the web at large; the others are edited collections.
+CRAWL_SOURCES = ("src0",)
+
+
+def with_domain(docs: DataFrame) -> DataFrame:
+    """``docs`` with the domain that each source belongs to."""
+    return docs.withColumn("domain", F.when(F.col("source").isin(*CRAWL_SOURCES), "crawl").otherwise("curated"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents a training mix takes, in which epochs, for as many tokens as there are."""
+    mixed = mixing.mix_sources(with_domain(read_documents(spark, tables_dir)), MIX_LEVELS, MIX_WEIGHTS)
+    return mixed.select("doc_id", *MIX_LEVELS, mixing.EPOCH, mixing.TOKENS)
+
+
+def chat_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every turn of every conversation, repaired and rendered for chat training."""
+    return chat.repair_conversations(spark.read.parquet(f"{tables_dir.rstrip('/')}/conversations.parquet"))
