@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from ..operators.clusters import component_roots
 from .pieces import slices
 from .shingles import shingle_sets
-from .tables import match_rows, saved
+from .tables import match_rows, saved, written
 
 WORDS, PERCENT = 5, 80
 # A shingle is common when it is in at least this share of the texts; at most
@@ -205,12 +205,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
         .where(F.col("texts") >= least).toPandas()
     order = np.argsort(common["shingle"].to_numpy(np.int64).view(np.uint64))
     nodes = saved(sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bits").alias("bits")))
-    postings = saved(_postings(docs, words, percent, common["shingle"].to_numpy(np.int64).view(np.uint64)[order],
-                               common["texts"].to_numpy(np.int64)[order]))
-
-    shared = postings.groupBy("shingle").agg(F.min(F.struct("at", "node", "n")).alias("hub"), F.max("node").alias("last"),
-                                             F.min("node").alias("first")).where("first != last")
-    met = saved(postings.join(shared.select("shingle", "hub"), "shingle").select(
+    prefixes = _postings(docs, words, percent, common["shingle"].to_numpy(np.int64).view(np.uint64)[order],
+                         common["texts"].to_numpy(np.int64)[order])
+    with written(prefixes, "prefixes") as postings:
+        # Most shingles are in one text only; a plain count sets them aside cheaply.
+        repeated = postings.groupBy("shingle").count().where("count > 1").select("shingle")
+        lists = saved(postings.join(repeated, "shingle").distinct())
+    hubs = lists.groupBy("shingle").agg(F.min(F.struct("at", "node", "n")).alias("hub"), F.max("node").alias("last"),
+                                        F.min("node").alias("first")).where("first != last")
+    met = saved(lists.join(hubs.select("shingle", "hub"), "shingle").select(
         "shingle", "node", "n", "at", F.col("hub.node").alias("hub_node"), F.col("hub.n").alias("hub_n"),
         F.col("hub.at").alias("hub_at")))
     to_hubs = saved(met.where("node != hub_node").where(_may_link("", "hub_", percent))
@@ -220,7 +223,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     links = _verify(saved(likely), nodes, docs, words, percent)
 
     # What the hubs have not brought together yet.
-    grouped = saved(met.select("shingle", "node", "n", "at").distinct()
+    grouped = saved(met.select("shingle", "node", "n", "at")
                     .join(_groups(links).withColumnRenamed("id", "node"), "node", "left")
                     .withColumn("root", F.coalesce("root", "node")))
     apart = grouped.groupBy("shingle").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("shingle")

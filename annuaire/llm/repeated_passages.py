@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from .pieces import slices, text_buffers
 from .suffix_sort import eight_bytes, sorted_groups
-from .tables import match_rows, saved, whole_text
+from .tables import match_rows, saved, whole_text, written
 
 LENGTH = 400
 # Places among which a window's anchor is chosen: 2 ** ANCHOR_STEPS.
@@ -112,8 +112,14 @@ def _single_windows(length: int):
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``key`` (the text's xxhash64) and ``spans``, the byte ranges to remove, for texts that have any."""
     keyed = docs.select(F.xxhash64(whole_text()).alias("key"), whole_text().alias("text"))
-    runs = saved(keyed.where(F.octet_length("text") >= length).mapInArrow(
-        _find_anchors(length), "key long, first int, windows int, class long, whole binary"))
+    found = keyed.where(F.octet_length("text") >= length).mapInArrow(
+        _find_anchors(length), "key long, first int, windows int, class long, whole binary")
+    with written(found, "anchors") as runs:
+        return _repeated(runs, keyed, length)
+
+
+def _repeated(runs: DataFrame, keyed: DataFrame, length: int) -> DataFrame:
+    """The spans of repeated windows, from all runs of windows."""
     variants = runs.groupBy("class", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first", "windows")).alias("one"))
     variants = saved(variants.join(variants.groupBy("class").agg(F.sum("n").alias("all")).where("all > 1"), "class"))
 
@@ -121,9 +127,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     open_runs = saved(variants.where("all > n").groupBy("one.key").agg(
         F.collect_list(F.struct("one.first", "one.windows", "whole")).alias("runs")))
     texts = match_rows(keyed, open_runs, "key", "inner").dropDuplicates(["key"])
-    windows = saved(texts.select("text", "runs").mapInArrow(_single_windows(length), "whole binary, at int, window binary"))
-    twice = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
-    single = windows.join(twice, "window").groupBy("whole").agg(F.sort_array(F.collect_set("at")).alias("at"))
+    each = texts.select("text", "runs").mapInArrow(_single_windows(length), "whole binary, at int, window binary")
+    with written(each, "windows") as windows:
+        twice = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
+        single = saved(windows.join(twice, "window").groupBy("whole").agg(F.sort_array(F.collect_set("at")).alias("at")))
 
     alike = variants.where("n > 1").select("whole", F.lit(None).cast("array<int>").alias("at"))
     found = alike.unionByName(single.join(variants.where("n > 1").select("whole"), "whole", "left_anti"))
@@ -131,7 +138,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ranges = F.when(F.col("at").isNull(), F.array(F.struct(F.col("first").alias("from"), (F.col("first") + F.col("windows") + length - 1).alias("to")))) \
         .otherwise(F.transform("at", lambda i: F.struct((F.col("first") + i).alias("from"), (F.col("first") + i + length).alias("to"))))
     covered = runs.join(found, "whole").select("key", F.explode(ranges).alias("span")).distinct()
-    return covered.groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    return saved(covered.groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("spans")))
 
 
 def _cut(text: memoryview, spans: list[dict]) -> tuple[bytes, int]:
@@ -166,6 +173,6 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                      pa.array([n for _, n in done], pa.int64()), pa.array([k for k, _ in done], pa.binary())],
                     ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    spans = saved(repeated_spans(docs, length))
+    spans = repeated_spans(docs, length)
     return match_rows(keyed, spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(
         cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")

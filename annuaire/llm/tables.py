@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import checkpoint_root, work_path
 
 # A table is copied to every executor only when it measures at most this many bytes.
 BROADCAST_BYTES = 32 << 20
@@ -23,6 +26,23 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def written(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """A large intermediate table as Parquet in the shared folder, removed at the end of the block.
+
+    Columns are compressed there, which checkpoints are not. Whatever is made from
+    the table has to be saved inside the block.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def whole_text(column: str = "text") -> Column:
     """The text, a missing one counting as empty."""
     return F.coalesce(F.col(column), F.lit(""))
