@@ -211,9 +211,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
         # Most shingles are in one text only; a plain count sets them aside cheaply.
         repeated = postings.groupBy("shingle").count().where("count > 1").select("shingle")
         lists = saved(postings.join(repeated, "shingle").distinct())
-    hubs = lists.groupBy("shingle").agg(F.min(F.struct("at", "node", "n")).alias("hub"), F.max("node").alias("last"),
-                                        F.min("node").alias("first")).where("first != last")
-    met = saved(lists.join(hubs.select("shingle", "hub"), "shingle").select(
+    # Copies share dozens of shingles. Of all shingles with the same texts, one is enough.
+    hubs = lists.groupBy("shingle").agg(
+        F.min(F.struct("at", "node", "n")).alias("hub"), F.count(F.lit(1)).alias("texts"), F.min("node").alias("first"),
+        F.max("node").alias("last"), F.bit_xor(F.xxhash64("node")).alias("mark")).where("first != last")
+    hubs = hubs.groupBy("texts", "first", "last", "mark").agg(F.min(F.struct("shingle", "hub")).alias("one")).select("one.*")
+    met = saved(lists.join(hubs, "shingle").select(
         "shingle", "node", "n", "at", F.col("hub.node").alias("hub_node"), F.col("hub.n").alias("hub_n"),
         F.col("hub.at").alias("hub_at")))
     to_hubs = saved(met.where("node != hub_node").where(_may_link("", "hub_", percent))
