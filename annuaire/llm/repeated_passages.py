@@ -37,7 +37,8 @@ LENGTH = 400
 # Places among which a window's anchor is chosen: 2 ** ANCHOR_STEPS.
 ANCHOR_STEPS = 8
 PLACES = 1 << ANCHOR_STEPS
-_GRAM = 16
+# Windows that are first judged together, by the bytes that they all hold.
+BLOCK = 16
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,52 +86,94 @@ def _find_anchors(length: int):
                 doc = np.searchsorted(offsets, first, "right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(part.column("key").to_numpy()[doc]), pa.array((first - offsets[doc]).astype(np.int32)),
-                     pa.array((last - first + 1).astype(np.int32)),
+                     pa.array((last - first + 1).astype(np.int32)), pa.array((anchor - offsets[doc]).astype(np.int32)),
                      pa.array(np.array([classes[a] for a in anchor.tolist()], np.int64)), pa.array(whole, pa.binary())],
-                    ["key", "first", "windows", "class", "whole"])
+                    ["key", "first", "windows", "anchor", "class", "whole"])
 
     return find
 
 
+def _listed_runs(batches):
+    """Each text with each run of windows listed beside it; copies that one task meets count once."""
+    seen: set[int] = set()
+    for batch in batches:
+        for row, key in enumerate(batch.column("key").to_pylist()):
+            if key in seen:
+                continue
+            seen.add(key)
+            text = memoryview(np.ascontiguousarray(text_buffers(batch.column("text").slice(row, 1))[0]))
+            for run in batch.column("runs")[row].as_py():
+                yield text, run
+
+
+def _block_cores(length: int):
+    """A row for each block of a run's windows: the digest of what all windows of the block hold.
+
+    Blocks are counted back from the anchor, so equal windows are in equal blocks.
+    """
+    def cores(batches):
+        for text, run in _listed_runs(batches):
+            low, high = run["anchor"] - run["first"] - run["windows"] + 1, run["anchor"] - run["first"]
+            blocks = range(low // BLOCK, high // BLOCK + 1)
+            begin = [run["anchor"] - BLOCK * b for b in blocks]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([run["whole"]] * len(begin), pa.binary()), pa.array(blocks, pa.int32()),
+                 pa.array([xxhash.xxh3_128_digest(text[i:i + length - BLOCK + 1]) for i in begin], pa.binary())],
+                ["whole", "block", "core"])
+
+    return cores
+
+
 def _single_windows(length: int):
-    """A row for each window of the runs listed beside a text."""
+    """A row for each window in the blocks named beside a text's runs."""
     def expand(batches):
-        for batch in batches:
-            for row in range(batch.num_rows):
-                part = batch.slice(row, 1)
-                text = memoryview(np.ascontiguousarray(text_buffers(part.column("text"))[0]))
-                for run in part.column("runs")[0].as_py():
-                    n, first = run["windows"], run["first"]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([run["whole"]] * n, pa.binary()), pa.array(np.arange(n, dtype=np.int32)),
-                         pa.array([xxhash.xxh3_128_digest(text[first + i:first + i + length]) for i in range(n)], pa.binary())],
-                        ["whole", "at", "window"])
+        for text, run in _listed_runs(batches):
+            first, last = run["first"], run["first"] + run["windows"] - 1
+            at = [i for b in run["blocks"] for i in range(max(first, run["anchor"] - BLOCK * b - BLOCK + 1),
+                                                          min(last, run["anchor"] - BLOCK * b) + 1)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([run["whole"]] * len(at), pa.binary()), pa.array([i - first for i in at], pa.int32()),
+                 pa.array([xxhash.xxh3_128_digest(text[i:i + length]) for i in at], pa.binary())],
+                ["whole", "at", "window"])
 
     return expand
 
 
+def _in_several(rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose value in ``column`` several surroundings have; copies of a text list the same ones."""
+    shared = rows.groupBy(column).agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a != b")
+    return rows.join(shared.select(column), column)
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``key`` (the text's xxhash64) and ``spans``, the byte ranges to remove, for texts that have any."""
     keyed = docs.select(F.xxhash64(whole_text()).alias("key"), whole_text().alias("text"))
     found = keyed.where(F.octet_length("text") >= length).mapInArrow(
-        _find_anchors(length), "key long, first int, windows int, class long, whole binary")
+        _find_anchors(length), "key long, first int, windows int, anchor int, class long, whole binary")
     with written(found, "anchors") as runs:
         return _repeated(runs, keyed, length)
 
 
+def _beside_texts(keyed: DataFrame, runs: DataFrame) -> DataFrame:
+    """Texts with the runs that lie in them."""
+    listed = saved(runs.groupBy("key").agg(F.collect_list(F.struct(*[c for c in runs.columns if c != "key"])).alias("runs")))
+    return match_rows(keyed, listed, "key", "inner").select("key", "text", "runs")
+
+
 def _repeated(runs: DataFrame, keyed: DataFrame, length: int) -> DataFrame:
     """The spans of repeated windows, from all runs of windows."""
-    variants = runs.groupBy("class", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first", "windows")).alias("one"))
+    variants = runs.groupBy("class", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first", "windows", "anchor")).alias("one"))
     variants = saved(variants.join(variants.groupBy("class").agg(F.sum("n").alias("all")).where("all > 1"), "class"))
 
-    # Classes with several surroundings: count their windows one by one, each surrounding once.
-    open_runs = saved(variants.where("all > n").groupBy("one.key").agg(
-        F.collect_list(F.struct("one.first", "one.windows", "whole")).alias("runs")))
-    texts = match_rows(keyed, open_runs, "key", "inner").dropDuplicates(["key"])
-    each = texts.select("text", "runs").mapInArrow(_single_windows(length), "whole binary, at int, window binary")
+    # Classes with several surroundings: each surrounding once, first in blocks, then by single windows.
+    open_runs = variants.where("all > n").select("one.*", "whole")
+    cores = _beside_texts(keyed, open_runs).mapInArrow(_block_cores(length), "whole binary, block int, core binary")
+    with written(cores, "cores") as blocks:
+        likely = _in_several(blocks, "core").groupBy("whole").agg(F.collect_set("block").alias("blocks"))
+        likely = saved(open_runs.join(likely, "whole"))
+    each = _beside_texts(keyed, likely).mapInArrow(_single_windows(length), "whole binary, at int, window binary")
     with written(each, "windows") as windows:
-        twice = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
-        single = saved(windows.join(twice, "window").groupBy("whole").agg(F.sort_array(F.collect_set("at")).alias("at")))
+        single = saved(_in_several(windows, "window").groupBy("whole").agg(F.sort_array(F.collect_set("at")).alias("at")))
 
     alike = variants.where("n > 1").select("whole", F.lit(None).cast("array<int>").alias("at"))
     found = alike.unionByName(single.join(variants.where("n > 1").select("whole"), "whole", "left_anti"))

@@ -56,8 +56,8 @@ def ascii_lower(text: Column) -> Column:
 def fits_in_memory(df: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
     """Whether the rows of a saved table measure at most ``limit`` bytes.
 
-    Texts and binaries count by their length, arrays by 16 bytes an element,
-    all else by 16 bytes a value.
+    Texts and binaries count by their length, all else by 16 bytes a value, in
+    arrays and their structs too.
     """
     size = F.lit(16)
     for name, kind in df.dtypes:
@@ -65,7 +65,7 @@ def fits_in_memory(df: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
         if kind in ("string", "binary"):
             size = size + F.coalesce(F.octet_length(c), F.lit(0)) + 16
         elif kind.startswith("array"):
-            size = size + F.coalesce(F.size(c), F.lit(0)) * 16
+            size = size + F.coalesce(F.size(c), F.lit(0)) * 16 * (1 + kind.count(":"))
         else:
             size = size + 16
     total = df.agg(F.sum(size.cast("long"))).first()[0]
