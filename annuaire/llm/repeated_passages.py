@@ -117,9 +117,9 @@ def _block_cores(length: int):
             blocks = range(low // BLOCK, high // BLOCK + 1)
             begin = [run["anchor"] - BLOCK * b for b in blocks]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([run["whole"]] * len(begin), pa.binary()), pa.array(blocks, pa.int32()),
+                [pa.array([run["id"]] * len(begin), pa.int64()), pa.array(blocks, pa.int32()),
                  pa.array([xxhash.xxh3_128_digest(text[i:i + length - BLOCK + 1]) for i in begin], pa.binary())],
-                ["whole", "block", "core"])
+                ["id", "block", "core"])
 
     return cores
 
@@ -132,16 +132,16 @@ def _single_windows(length: int):
             at = [i for b in run["blocks"] for i in range(max(first, run["anchor"] - BLOCK * b - BLOCK + 1),
                                                           min(last, run["anchor"] - BLOCK * b) + 1)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([run["whole"]] * len(at), pa.binary()), pa.array([i - first for i in at], pa.int32()),
+                [pa.array([run["id"]] * len(at), pa.int64()), pa.array([i - first for i in at], pa.int32()),
                  pa.array([xxhash.xxh3_128_digest(text[i:i + length]) for i in at], pa.binary())],
-                ["whole", "at", "window"])
+                ["id", "at", "window"])
 
     return expand
 
 
 def _in_several(rows: DataFrame, column: str) -> DataFrame:
     """The rows whose value in ``column`` several surroundings have; copies of a text list the same ones."""
-    shared = rows.groupBy(column).agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a != b")
+    shared = rows.groupBy(column).agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a != b")
     return rows.join(shared.select(column), column)
 
 
@@ -166,14 +166,16 @@ def _repeated(runs: DataFrame, keyed: DataFrame, length: int) -> DataFrame:
     variants = saved(variants.join(variants.groupBy("class").agg(F.sum("n").alias("all")).where("all > 1"), "class"))
 
     # Classes with several surroundings: each surrounding once, first in blocks, then by single windows.
-    open_runs = variants.where("all > n").select("one.*", "whole")
-    cores = _beside_texts(keyed, open_runs).mapInArrow(_block_cores(length), "whole binary, block int, core binary")
+    open_runs = saved(variants.where("all > n").select("one.*", "whole", F.monotonically_increasing_id().alias("id")))
+    places = open_runs.drop("whole")
+    cores = _beside_texts(keyed, places).mapInArrow(_block_cores(length), "id long, block int, core binary")
     with written(cores, "cores") as blocks:
-        likely = _in_several(blocks, "core").groupBy("whole").agg(F.collect_set("block").alias("blocks"))
-        likely = saved(open_runs.join(likely, "whole"))
-    each = _beside_texts(keyed, likely).mapInArrow(_single_windows(length), "whole binary, at int, window binary")
+        likely = _in_several(blocks, "core").groupBy("id").agg(F.collect_set("block").alias("blocks"))
+        likely = saved(places.join(likely, "id"))
+    each = _beside_texts(keyed, likely).mapInArrow(_single_windows(length), "id long, at int, window binary")
     with written(each, "windows") as windows:
-        single = saved(_in_several(windows, "window").groupBy("whole").agg(F.sort_array(F.collect_set("at")).alias("at")))
+        single = _in_several(windows, "window").groupBy("id").agg(F.sort_array(F.collect_set("at")).alias("at"))
+        single = saved(single.join(open_runs.select("id", "whole"), "id").select("whole", "at"))
 
     alike = variants.where("n > 1").select("whole", F.lit(None).cast("array<int>").alias("at"))
     found = alike.unionByName(single.join(variants.where("n > 1").select("whole"), "whole", "left_anti"))
