@@ -1 +1 @@
-"""DataFrame transforms: cleaning, key-first lookups, gazetteer, survivors, extraction, upserts, clusters, sketches, the classifier."""
+"""DataFrame transforms: cleaning, key-first lookups, gazetteer, survivors, extraction, upserts, clusters, the classifier."""

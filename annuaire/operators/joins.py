@@ -37,8 +37,8 @@ DEFAULT_HOT_KEY_ROWS = 1_000_000
 
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads at most ``limit + 1``."""
-    return df.limit(limit + 1).count() <= limit
+    """True when ``df`` has at most ``limit`` rows; counted in parallel, so ``df`` should be a saved table."""
+    return df.count() <= limit
 
 
 def key_counts(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:

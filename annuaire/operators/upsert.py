@@ -21,7 +21,6 @@ shared file system, written with Spark:
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterable, Sequence
 
@@ -29,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from ..sources.outputs import finished_attempts, mark_attempt
 from ..sources.tables import ACTOR_COLUMNS
 from .cleaning import clean_summary
 
@@ -91,18 +91,11 @@ class UpsertStore:
         return f"{self.batches_path}/batch=b{batch_id.encode('utf-8').hex()}"
 
     def _attempts(self) -> dict[str, str]:
-        """Batch id -> folder of one committed attempt (the smallest name)."""
-        try:
-            files = self.spark.read.parquet(self.batches_path).inputFiles()
-        except AnalysisException:
-            return {}
-        chosen: dict[str, str] = {}
-        for f in files:
-            m = re.search(r"/batch=b([0-9a-f]*)/attempt=(a[0-9a-f]+)/", f)
-            if m:
-                batch = bytes.fromhex(m.group(1)).decode("utf-8")
-                folder = f"{self._batch_dir(batch)}/attempt={m.group(2)}"
-                chosen[batch] = min(folder, chosen.get(batch, folder))
+        """Batch id -> folder of one finished attempt; those cut short have no mark."""
+        chosen = {}
+        for r in finished_attempts(self.spark, self.batches_path).collect():
+            batch = bytes.fromhex(r["name"]).decode("utf-8")
+            chosen[batch] = f"{self._batch_dir(batch)}/attempt={r['attempt']}"
         return chosen
 
     def merged_batches(self) -> set[str]:
@@ -147,6 +140,7 @@ class UpsertStore:
             return False
         attempt = f"{self._batch_dir(batch_id)}/attempt=a{uuid.uuid4().hex}"
         latest_per_key(prepare_batch(raw_batch)).write.parquet(attempt)
+        mark_attempt(self.spark, self.batches_path, batch_id.encode("utf-8").hex(), attempt.rpartition("=")[2])
         if self.compact_every:
             _, covered, _ = self._base()
             if len(self.merged_batches() - covered) >= self.compact_every:

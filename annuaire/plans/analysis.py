@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ..functions.identifiers import NOT_FOUND
 from ..operators import classifier, cleaning
 from ..operators.clusters import connected_components
-from ..operators.sketches import heavy_hitters
 from ..session import work_path
 from ..sources.tables import read_table
 from .cleaning import ROW_ID, actors
@@ -50,15 +49,21 @@ def actor_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_codes(spark: SparkSession, tables_dir: str, min_share: float = 0.01,
-                     capacity: int = 1000) -> DataFrame:
+                     capacity: int = 10_000) -> DataFrame:
     """Identifiers holding at least ``min_share`` of actor rows, in one bounded-memory pass."""
     ids = cleaning.identify_codes(actors(spark, tables_dir))
-    return heavy_hitters(ids, "Code_final", min_share, capacity, exclude=(NOT_FOUND,))
+    code = F.when(F.col("Code_final") != NOT_FOUND, F.col("Code_final"))
+    # All rows without an identifier form one more entry.
+    top = F.approx_top_k(code, int(1 / min_share) + 1, capacity)
+    found = ids.agg(top.alias("top"), F.count(F.lit(1)).alias("rows")).select(F.explode("top").alias("top"), "rows")
+    share = F.col("top.count") / F.col("rows")
+    return found.where(F.col("top.item").isNotNull() & (share >= min_share - 1 / capacity)).select(
+        F.col("top.item").alias("Code_final"), F.col("top.count").cast("double").alias("approx_rows"), share.alias("share"))
 
 
 def actor_type_classifier(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Train the actor-type model, store it, and predict a type for every actor row."""
-    rows = classifier.with_features_input(cleaning.clean_summary(actors(spark, tables_dir, spread=True)))
+    rows = classifier.with_features_input(cleaning.clean_summary(actors(spark, tables_dir)))
     labelled = rows.where(F.col("label_text").isNotNull() & (F.col("label_text") != "")).checkpoint()
     model = classifier.train(labelled)
     path = model_path or work_path(spark, "actor-type-model")

@@ -19,23 +19,19 @@ ROW_ID = ("source_path", "page_no", "row_no", "received_at")
 DELIVERY_KEY = ("source_path", "page_no", "row_no")
 
 
-def actors(spark: SparkSession, tables_dir: str, spread: bool = False) -> DataFrame:
-    """The delivered actor rows.
-
-    ``spread`` is for jobs running the address rules, the costly part of
-    cleaning: a table held in few files is spread over the cores first.
-    """
-    return read_table(spark, tables_dir, "actors_raw", spread=spread)
+def actors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delivered actor rows."""
+    return read_table(spark, tables_dir, "actors_raw")
 
 
 def cleaned_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actor rows with Code_present, Code_final, CP and Ville added."""
-    return cleaning.clean_summary(actors(spark, tables_dir, spread=True))
+    return cleaning.clean_summary(actors(spark, tables_dir))
 
 
 def clean_actor_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full cleaned table: every actor column plus the 22 cleaned columns."""
-    return cleaning.clean_actors(actors(spark, tables_dir, spread=True))
+    return cleaning.clean_actors(actors(spark, tables_dir))
 
 
 def identify_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +42,7 @@ def identify_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recover_postcode_town(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postcode and town recovered from the eight address columns."""
-    df = cleaning.recover_postcode_town(actors(spark, tables_dir, spread=True))
+    df = cleaning.recover_postcode_town(actors(spark, tables_dir))
     return df.select(*ROW_ID, "CP", "Ville")
 
 
@@ -83,19 +79,21 @@ def other_code_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` cleaned rows in a fixed order, as a table."""
-    df = cleaned_actors(spark, tables_dir)
     order = ordering.order_columns(("source_path", "page_no", "row_no", "received_at", "Code"))
-    out = ordering.top_k(df, n, order)
+    out = cleaning.clean_summary(ordering.top_k(actors(spark, tables_dir), n, order))
     return out.select(*ROW_ID, "Code", "Code_present", "Code_final", "CP", "Ville")
 
 
 def sample_rows_per_kind(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
                          seed: int = 17) -> DataFrame:
-    """A repeatable stratified Bernoulli sample of cleaned rows per identifier kind."""
-    from ..functions.identifiers import CODE_KINDS
+    """A repeatable sample with the same share of each identifier kind, cleaned.
 
-    df = cleaned_actors(spark, tables_dir)
-    sample = df.sampleBy("Code_present", {k: fraction for k in CODE_KINDS}, seed)
+    A hash of the row and the seed decides, so the sample does not depend on how
+    the table is split; exact repeats of a row are taken together. Only chosen
+    rows are cleaned.
+    """
+    place = F.pmod(F.xxhash64(*ACTOR_COLUMNS, F.lit(seed)), F.lit(1_000_000))
+    sample = cleaning.clean_summary(actors(spark, tables_dir).where(place < round(fraction * 1_000_000)))
     return sample.select(*ROW_ID, "Code_present", "Code_final", "CP", "Ville")
 
 

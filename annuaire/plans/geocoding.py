@@ -139,14 +139,12 @@ def approx_department_share(spark: SparkSession, tables_dir: str, sample_rows: i
                             seed: int = 7) -> DataFrame:
     """Each department's share of geocoded actor rows, estimated from a sample.
 
-    The sample fraction targets about ``sample_rows`` actor rows (all rows when
-    the table is smaller), enough for an absolute error below 0.01 with 99%
+    The sample fraction is ``sample_rows / (rows + sample_rows)`` at every size: nearly
+    all of a small table, and about ``sample_rows`` rows of a large one, enough for an absolute error below 0.01 with 99%
     confidence. Only the sample is cleaned and geocoded.
     """
     raw = actors(spark, tables_dir)
-    total = raw.count()
-    fraction = 1.0 if total <= sample_rows else sample_rows / total
-    sample = raw if fraction >= 1.0 else raw.sample(fraction=fraction, seed=seed)
+    sample = raw.sample(fraction=sample_rows / (raw.count() + sample_rows), seed=seed)
     from ..operators.cleaning import clean_summary
 
     rows = clean_summary(sample)

@@ -24,11 +24,13 @@ from . import geocoding, registries
 GEO_EXTRACT_COLUMNS = ["Code_final", "Code_present", "CP", "Ville"]
 
 
-def clean_list_files(spark: SparkSession, lists_path: str, out_dir: str, sep: str = ",") -> str:
+def clean_list_files(spark: SparkSession, lists_path: str, out_dir: str, sep: str = ",",
+                     options: dict[str, str] | None = None) -> str:
     """Read delivered list files (header, all text), clean them, and write the full
     cleaned table (``cleaned``) and the four-column geo extract (``geo_extract``)
-    as CSV in a new run under ``out_dir``; returns the run folder."""
-    cleaned = cleaning.clean_actors(read_csv(spark, lists_path, sep))
+    as CSV in a new run under ``out_dir``; returns the run folder. ``options`` go to
+    the CSV reader, such as ``multiLine`` for cells with line breaks."""
+    cleaned = cleaning.clean_actors(read_csv(spark, lists_path, sep, options))
     run = new_run(out_dir)
     write_outputs(cleaned, {f"{run}/cleaned": (None, "csv"), f"{run}/geo_extract": (GEO_EXTRACT_COLUMNS, "csv")})
     mark_done(spark, run)
@@ -43,7 +45,7 @@ def export_geo_extract(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
     run = new_run(out_dir)
     write_single_csv(rows, run)
     mark_done(spark, run)
-    return read_csv(spark, run)
+    return read_csv(spark, run, options={"multiLine": "true"})  # towns may hold line breaks
 
 
 @dataclass

@@ -38,7 +38,7 @@ def identified_rows(spark: SparkSession, tables_dir: str, with_address: bool = F
                     raw: DataFrame | None = None) -> DataFrame:
     """Actor rows with Code_present and Code_final (and CP, Ville with
     ``with_address``), plus the upper-cased lookup key ``__k``."""
-    raw = actors(spark, tables_dir, spread=with_address) if raw is None else raw
+    raw = actors(spark, tables_dir) if raw is None else raw
     df = cleaning.clean_summary(raw) if with_address else cleaning.identify_codes(raw)
     return df.withColumn(K, F.upper("Code_final"))
 
@@ -81,7 +81,7 @@ def registry_check_all(spark: SparkSession, tables_dir: str, raw: DataFrame | No
 
 def cleaned_registry_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full cleaned table followed by the seven registry columns of :func:`registry_check_all`."""
-    rows = cleaning.clean_actors(actors(spark, tables_dir, spread=True)).withColumn(K, F.upper("Code_final"))
+    rows = cleaning.clean_actors(actors(spark, tables_dir)).withColumn(K, F.upper("Code_final"))
     out = attach_per_key(rows, K, _three_registry_matches(spark, tables_dir)).drop(K)
     return out.select(*[c for c in out.columns if c != K])
 
@@ -162,8 +162,14 @@ def siren_site_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def siren_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One establishment per (actor SIREN, establishment postcode), chosen repeatably."""
-    joined = siren_site_rows(spark, tables_dir).select(*SIREN_SITE_COLUMNS)
-    return first_per_key(joined, ["Code_final", "CP"])
+    rows = identified_rows(spark, tables_dir, with_address=True).where(F.col("Code_present") == "SIREN")
+    # The choice compares actor columns first, and all sites of a SIREN meet the same
+    # actor rows: the smallest actor row is chosen before the sites are joined.
+    actor = first_per_key(rows.select("Code_final", "Type_acteur", F.col("CP").alias("CP_actor")), ["Code_final"])
+    sites = _registry(spark, tables_dir, "establishments")
+    joined = left_lookup(actor.withColumn(K, F.col("Code_final")), {K: F.col("siren")}, sites,
+                         {"siren": "siren", **SITE_ADDRESS_PAYLOAD})
+    return first_per_key(_with_address(joined).select(*SIREN_SITE_COLUMNS), ["Code_final", "CP"])
 
 
 def join_siren_postcode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -393,12 +399,17 @@ def _lookup_audit(name: str, counts: DataFrame, key: str, registry_keys: DataFra
     stats = registry_keys.groupBy(key).agg(F.count(F.lit(1)).alias("m"),
                                             F.count("__dated").alias("d"))
     j = counts.join(stats, key, "left").fillna(0, subset=["m", "d"])
+
+    def total(rows):
+        """A sum that is 0 when no row enters the lookup."""
+        return F.coalesce(F.sum(rows), F.lit(0)).cast("bigint")
+
     return j.agg(
         F.lit(name).alias("lookup"),
-        F.sum(KEY_ROWS).cast("bigint").alias("rows_in"),
-        F.sum(F.col(KEY_ROWS) * F.greatest(F.col("m"), F.lit(1))).cast("bigint").alias("rows_out"),
-        F.sum(F.col(KEY_ROWS) * F.col("m")).cast("bigint").alias("matched_rows"),
-        (F.sum(F.col(KEY_ROWS) * F.col("d")).cast("bigint") if dated
+        total(F.col(KEY_ROWS)).alias("rows_in"),
+        total(F.col(KEY_ROWS) * F.greatest(F.col("m"), F.lit(1))).alias("rows_out"),
+        total(F.col(KEY_ROWS) * F.col("m")).alias("matched_rows"),
+        (total(F.col(KEY_ROWS) * F.col("d")) if dated
          else F.lit(None).cast("bigint")).alias("dated_rows"),
     )
 

@@ -13,7 +13,6 @@ is ever deleted.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Callable
 
@@ -25,6 +24,7 @@ from ..functions.identifiers import NOT_FOUND
 from ..functions.numbers import MICROS_PER_DAY, micros_after_midnight_utc
 from ..operators import cleaning, extraction, gazetteer
 from ..operators.upsert import UpsertStore
+from ..sources.outputs import finished_attempts, mark_attempt
 from ..sources.tables import ACTOR_COLUMNS, ACTOR_SCHEMA, ACTOR_TEXT_COLUMNS, EXTRACTED_SCHEMA, stream_table
 
 CLEAN_COLUMNS = ("source_path", "page_no", "row_no", "received_at", "Code_present", "Code_final", "CP", "Ville")
@@ -67,24 +67,19 @@ def attempt_path(path: str, epoch_id: int) -> str:
 def epoch_writer(path: str, build: Callable[[DataFrame, int], DataFrame]) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function writing ``build(batch, epoch)`` to a new attempt of its epoch."""
     def write(batch: DataFrame, epoch_id: int) -> None:
-        build(batch, epoch_id).write.parquet(attempt_path(path, epoch_id))
+        attempt = attempt_path(path, epoch_id)
+        build(batch, epoch_id).write.parquet(attempt)
+        mark_attempt(batch.sparkSession, path, str(epoch_id), attempt.rpartition("=")[2])
     return write
 
 
 def read_epochs(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of one committed attempt per epoch, with the ``epoch`` column.
+    """The rows of one finished attempt per epoch, with the ``epoch`` column.
 
-    Attempts are found from the file listing (no data is read to choose them);
-    the smallest attempt name of each epoch is kept.
+    An attempt that was cut short has no mark and is never read.
     """
-    df = spark.read.parquet(path)
-    chosen: dict[int, str] = {}
-    for f in df.inputFiles():
-        m = re.search(rf"/{EPOCH}=(\d+)/attempt=(a[0-9a-f]+)/", f)
-        if m:
-            e, a = int(m.group(1)), m.group(2)
-            chosen[e] = min(a, chosen.get(e, a))
-    return df.where(F.col("attempt").isin(sorted(set(chosen.values())))).drop("attempt")
+    finished = finished_attempts(spark, path).select("attempt")
+    return spark.read.parquet(path).join(F.broadcast(finished), "attempt").drop("attempt")
 
 
 def actor_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
@@ -229,9 +224,9 @@ def pdf_ingest_stream(spark: SparkSession, folder: str, sink: str, quarantine: s
         cached = batch.persist()
         try:
             accepted = extraction.accepted_rows(cached)
-            accepted.select("source_path", "page_no", "row_no", "extracted_at", "n_cells", *ACTOR_TEXT_COLUMNS) \
-                .write.parquet(attempt_path(sink, epoch_id))
-            extraction.quarantined_rows(cached).write.parquet(attempt_path(quarantine, epoch_id))
+            accepted = accepted.select("source_path", "page_no", "row_no", "extracted_at", "n_cells", *ACTOR_TEXT_COLUMNS)
+            epoch_writer(sink, lambda *_: accepted)(cached, epoch_id)
+            epoch_writer(quarantine, lambda rows, _: extraction.quarantined_rows(rows))(cached, epoch_id)
         finally:
             cached.unpersist()
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from annuaire.operators import cleaning
 from annuaire.operators.clusters import connected_components
-from annuaire.operators.sketches import heavy_hitters
 from annuaire.plans import analysis, geocoding
 from annuaire.plans import cleaning as cleaning_jobs
 
@@ -34,15 +33,6 @@ def test_approx_top_codes_bounds(spark, scale):
         assert r.share == pytest.approx(r.approx_rows / n)
 
 
-def test_heavy_hitters_small_capacity_against_exact(spark):
-    # A skewed made-up column: one value holds a third of the rows.
-    values = ["hot"] * 3000 + [f"v{i % 50}" for i in range(5000)] + [f"u{i}" for i in range(1000)]
-    df = spark.createDataFrame([(v,) for v in values], "value string").repartition(4)
-    got = {r.value: r.approx_rows for r in heavy_hitters(df, "value", min_share=0.05, capacity=40).collect()}
-    assert set(got) == {"hot"}
-    assert abs(got["hot"] - 3000) <= len(values) / 41
-
-
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_approx_distinct_codes_within_bounds(spark, scale):
     folder = tables_dir(scale)

@@ -38,17 +38,11 @@ def test_survivors_ignore_partitioning(spark, raw, parts):
     assert not diff(rows_of(upsert.upsert_table(raw)), rows_of(upsert.upsert_table(raw.repartition(parts))))
 
 
-def test_spreading_applies_only_to_few_file_inputs(spark, raw):
-    import tempfile
+def test_row_wise_cleaning_does_not_shuffle(spark):
+    from annuaire.plans import cleaning
 
-    from annuaire.sources.tables import spread_small_input
-
-    target = spark.sparkContext.defaultParallelism
-    assert spread_small_input(raw).rdd.getNumPartitions() == target
-    many = tempfile.mkdtemp(dir="/tmp") + "/many"
-    raw.repartition(target + 2).write.parquet(many)
-    wide = spark.read.parquet(many)
-    assert spread_small_input(wide) is wide
+    plan = cleaning.clean_actor_list(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
 
 
 def test_scratch_paths_live_under_the_checkpoint_folder(spark):

@@ -75,27 +75,3 @@ def test_first_per_key_matches_sorting(spark, rows):
         if row[0] not in best or order(row) < order(best[row[0]]):
             best[row[0]] = row
     assert got == sorted(best.values(), key=by_key)
-
-
-@settings(max_examples=6, deadline=None)
-@given(st.lists(st.tuples(st.sampled_from(["hot", "warm", "a", "b", "c", "d", "e", None]), st.integers(1, 60)),
-                min_size=1, max_size=30), st.integers(2, 6), st.integers(1, 4))
-def test_heavy_hitters_guarantees(spark, runs, capacity, parts):
-    from annuaire.operators.sketches import heavy_hitters
-
-    values = [v for v, n in runs for _ in range(n)]
-    df = spark.createDataFrame([(v,) for v in values], "value string").repartition(parts)
-    n = len(values)
-    exact = {}
-    for v in values:
-        if v is not None:
-            exact[v] = exact.get(v, 0) + 1
-    share = 0.3
-    got = {r.value: r.approx_rows for r in heavy_hitters(df, "value", share, capacity).collect()}
-    error = n / (capacity + 1)
-    for v, f in exact.items():
-        if f >= share * n:
-            assert v in got
-        if v in got:
-            assert f - error <= got[v] <= f
-    assert all(exact.get(v, 0) >= share * n - error for v in got)
