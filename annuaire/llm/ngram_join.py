@@ -154,15 +154,22 @@ def _pair(a: str, b: str):
     return F.least(a, b).alias("a"), F.greatest(a, b).alias("b")
 
 
-def _linked(percent: int):
-    """Filter function for rows with two sets: the exact test."""
+def _linked(percent: int, kind: type):
+    """Filter function for pairs with the hashes of both sets, of 64 or 16 bits.
+
+    Shared shingles have equal short hashes, so these give an upper bound of the overlap.
+    """
+    def overlap(x: np.ndarray, y: np.ndarray) -> int:
+        if kind is np.uint64:
+            return len(np.intersect1d(x, y, assume_unique=True))
+        return int(np.minimum(np.bincount(x, minlength=1 << 16), np.bincount(y, minlength=1 << 16)).sum())
+
     def check(batches):
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist()):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append((100 + percent) * both >= percent * (len(x) + len(y)))
+                x, y = np.frombuffer(x, kind), np.frombuffer(y, kind)
+                keep.append((100 + percent) * overlap(x, y) >= percent * (len(x) + len(y)))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return check
@@ -178,14 +185,18 @@ def _verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, per
             for part in slices(batch):
                 found = list(shingle_sets(part.column("text"), words))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([_node(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())],
-                    ["node", "set"])
+                    [pa.array([_node(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary()),
+                     pa.array([(s >> np.uint64(48)).astype(np.uint16).tobytes() for s in found], pa.binary())],
+                    ["node", "set", "short"])
 
     texts = match_rows(docs.select("doc_id", "text"), wanted, docs["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
-    found = saved(texts.select("text").mapInArrow(shingles, "node long, set binary"))
-    both = pairs.join(found.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a") \
-        .join(found.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b")
-    return saved(both.select("a", "b", "set_a", "set_b").mapInArrow(_linked(percent), "a long, b long"))
+    with written(texts.select("text").mapInArrow(shingles, "node long, set binary, short binary"), "sets") as found:
+        # Short hashes settle most pairs, at a quarter of the bytes.
+        for column, kind in (("short", np.uint16), ("set", np.uint64)):
+            ends = [found.select(F.col("node").alias(e), F.col(column).alias(f"set_{e}")) for e in "ab"]
+            both = pairs.join(ends[0], "a").join(ends[1], "b").select("a", "b", "set_a", "set_b")
+            pairs = saved(both.mapInArrow(_linked(percent, kind), "a long, b long"))
+    return pairs
 
 
 def _groups(links: DataFrame) -> DataFrame:
