@@ -54,7 +54,7 @@ def approx_top_codes(spark: SparkSession, tables_dir: str, min_share: float = 0.
     ids = cleaning.identify_codes(actors(spark, tables_dir))
     code = F.when(F.col("Code_final") != NOT_FOUND, F.col("Code_final"))
     # All rows without an identifier form one more entry.
-    top = F.approx_top_k(code, int(1 / min_share) + 1, capacity)
+    top = F.call_function("approx_top_k", code, F.lit(int(1 / min_share) + 1), F.lit(capacity))
     found = ids.agg(top.alias("top"), F.count(F.lit(1)).alias("rows")).select(F.explode("top").alias("top"), "rows")
     share = F.col("top.count") / F.col("rows")
     return found.where(F.col("top.item").isNotNull() & (share >= min_share - 1 / capacity)).select(
