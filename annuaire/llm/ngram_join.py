@@ -27,10 +27,12 @@ part, and its group is named by the smallest ``doc_id`` that is there.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.clusters import component_roots
@@ -102,7 +104,7 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _postings(docs: DataFrame, words: int, percent: int, common: np.ndarray, counts: np.ndarray) -> DataFrame:
-    """``shingle, node, n, at`` for the prefix of every set, rare shingles first."""
+    """``shingle, node, n, at, common`` for the prefix of every set, rare shingles first."""
     ranking = docs.sparkSession.sparkContext.broadcast((common, counts))
 
     def prefixes(batches):
@@ -110,19 +112,22 @@ def _postings(docs: DataFrame, words: int, percent: int, common: np.ndarray, cou
         seen: set[int] = set()
         for batch in batches:
             for part in slices(batch):
-                nodes, sizes, prefix = [], [], []
+                nodes, sizes, prefix, frequent = [], [], [], []
                 for shingles in shingle_sets(part.column("text"), words):
                     n, node = len(shingles), _node(shingles)
                     if n == 0 or node in seen:
                         continue
                     if len(seen) < REMEMBERED_SETS:
                         seen.add(node)
+                    often = np.zeros(n, np.int64)
                     if len(known):
                         place = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
                         often = np.where(known[place] == shingles, frequency[place], 0)
                         if often.any():
-                            shingles = shingles[np.argsort(often, kind="stable")]
+                            order = np.argsort(often, kind="stable")
+                            shingles, often = shingles[order], often[order]
                     prefix.append(shingles[:n - (percent * n + 99) // 100 + 1])
+                    frequent.append(often[:len(prefix[-1])] > 0)
                     nodes.append(node)
                     sizes.append(n)
                 lengths = np.array([len(p) for p in prefix], np.int64)
@@ -131,10 +136,23 @@ def _postings(docs: DataFrame, words: int, percent: int, common: np.ndarray, cou
                     yield pa.RecordBatch.from_arrays(
                         [_signed(np.concatenate(prefix)), pa.array(np.repeat(np.array(nodes, np.int64), lengths)),
                          pa.array(np.repeat(np.array(sizes, np.int32), lengths)),
-                         pa.array((np.arange(ends[-1]) - np.repeat(ends - lengths, lengths)).astype(np.int32))],
-                        ["shingle", "node", "n", "at"])
+                         pa.array((np.arange(ends[-1]) - np.repeat(ends - lengths, lengths)).astype(np.int32)),
+                         pa.array(np.concatenate(frequent))],
+                        ["shingle", "node", "n", "at", "common"])
+
+    return docs.select("text").mapInArrow(prefixes, "shingle long, node long, n int, at int, common boolean")
+
 
-    return docs.select("text").mapInArrow(prefixes, "shingle long, node long, n int, at int")
+def _shared(postings: DataFrame) -> DataFrame:
+    """The distinct postings of shingles that may be in several texts.
+
+    Most shingles are in one text only. Common ones are known to be in many and pass
+    uncounted, so every group counted here is a small share of the texts.
+    """
+    counted = postings.where("NOT common").withColumn("texts", F.count(F.lit(1)).over(Window.partitionBy("shingle")))
+    columns = ["shingle", "node", "n", "at"]
+    return counted.where("texts > 1").select(columns).distinct().unionByName(
+        postings.where("common").select(columns).distinct())
 
 
 def _may_link(a: str, b: str, percent: int):
@@ -154,22 +172,28 @@ def _pair(a: str, b: str):
     return F.least(a, b).alias("a"), F.greatest(a, b).alias("b")
 
 
-def _linked(percent: int, kind: type):
-    """Filter function for pairs with the hashes of both sets, of 64 or 16 bits.
+def _counts(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each of 1024 ranges of hashes, 255 standing for more too."""
+    return np.minimum(np.bincount((shingles >> np.uint64(54)).astype(np.int64), minlength=1024), 255).astype(np.uint8).tobytes()
 
-    Shared shingles have equal short hashes, so these give an upper bound of the overlap.
-    """
-    def overlap(x: np.ndarray, y: np.ndarray) -> int:
-        if kind is np.uint64:
-            return len(np.intersect1d(x, y, assume_unique=True))
-        return int(np.minimum(np.bincount(x, minlength=1 << 16), np.bincount(y, minlength=1 << 16)).sum())
 
+def _apart_by_counts(x: bytes, y: bytes) -> int:
+    """At least so many shingles are in one of the sets only."""
+    return int(np.abs(np.frombuffer(x, np.uint8).astype(np.int16) - np.frombuffer(y, np.uint8)).sum())
+
+
+def _apart(x: bytes, y: bytes) -> int:
+    """The number of shingles that are in one of the sets only."""
+    x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+    return len(x) + len(y) - 2 * len(np.intersect1d(x, y, assume_unique=True))
+
+
+def _linked(percent: int, apart):
+    """Filter function for pairs with their sizes and what ``apart`` compares of both sets."""
     def check(batches):
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist()):
-                x, y = np.frombuffer(x, kind), np.frombuffer(y, kind)
-                keep.append((100 + percent) * overlap(x, y) >= percent * (len(x) + len(y)))
+            sizes = [batch.column(c).to_pylist() for c in ("n_a", "n_b", "of_a", "of_b")]
+            keep = [(100 + percent) * (n + m - apart(x, y)) >= 2 * percent * (n + m) for n, m, x, y in zip(*sizes)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return check
@@ -185,17 +209,17 @@ def _verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, per
             for part in slices(batch):
                 found = list(shingle_sets(part.column("text"), words))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([_node(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary()),
-                     pa.array([(s >> np.uint64(48)).astype(np.uint16).tobytes() for s in found], pa.binary())],
-                    ["node", "set", "short"])
+                    [pa.array([_node(s) for s in found], pa.int64()), pa.array([len(s) for s in found], pa.int32()),
+                     pa.array([s.tobytes() for s in found], pa.binary()), pa.array([_counts(s) for s in found], pa.binary())],
+                    ["node", "n", "set", "counts"])
 
     texts = match_rows(docs.select("doc_id", "text"), wanted, docs["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
-    with written(texts.select("text").mapInArrow(shingles, "node long, set binary, short binary"), "sets") as found:
-        # Short hashes settle most pairs, at a quarter of the bytes.
-        for column, kind in (("short", np.uint16), ("set", np.uint64)):
-            ends = [found.select(F.col("node").alias(e), F.col(column).alias(f"set_{e}")) for e in "ab"]
-            both = pairs.join(ends[0], "a").join(ends[1], "b").select("a", "b", "set_a", "set_b")
-            pairs = saved(both.mapInArrow(_linked(percent, kind), "a long, b long"))
+    with written(texts.select("text").mapInArrow(shingles, "node long, n int, set binary, counts binary"), "sets") as found:
+        # Counts settle most pairs, at a fixed size however long the texts are.
+        for column, apart in (("counts", _apart_by_counts), ("set", _apart)):
+            ends = [found.select(F.col("node").alias(e), F.col("n").alias(f"n_{e}"), F.col(column).alias(f"of_{e}")) for e in "ab"]
+            both = pairs.join(ends[0], "a").join(ends[1], "b").select("a", "b", "n_a", "n_b", "of_a", "of_b")
+            pairs = saved(both.mapInArrow(_linked(percent, apart), "a long, b long").distinct())
     return pairs
 
 
@@ -203,6 +227,40 @@ def _groups(links: DataFrame) -> DataFrame:
     return component_roots(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
+def _links(postings: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Verified pairs ``a, b`` that connect every group of similar sets."""
+    with ExitStack() as tables:
+        def kept(df: DataFrame, name: str) -> DataFrame:
+            return tables.enter_context(written(df, name))
+
+        lists = kept(_shared(postings), "lists")
+        # Copies share dozens of shingles. Of all shingles with the same texts, one is enough.
+        hubs = lists.groupBy("shingle").agg(
+            F.min(F.struct("at", "node", "n")).alias("hub"), F.count(F.lit(1)).alias("texts"), F.min("node").alias("first"),
+            F.max("node").alias("last"), F.bit_xor(F.xxhash64("node")).alias("mark")).where("first != last")
+        hubs = hubs.groupBy("texts", "first", "last", "mark").agg(F.min(F.struct("shingle", "hub")).alias("one")).select("one.*")
+        met = kept(lists.join(hubs, "shingle").select(
+            "shingle", "node", "n", "at", F.col("hub.node").alias("hub_node"), F.col("hub.n").alias("hub_n"),
+            F.col("hub.at").alias("hub_at")), "met")
+        to_hubs = saved(met.where("node != hub_node").where(_may_link("", "hub_", percent))
+                        .select(*_pair("node", "hub_node")).distinct())
+        ends = [nodes.select(F.col("node").alias(e), F.col("n").alias(f"{e}_n"), F.col("bits").alias(f"{e}_bits")) for e in "ab"]
+        likely = to_hubs.join(ends[0], "a").join(ends[1], "b").where(_may_agree("a_", "b_", percent)).select("a", "b")
+        links = _verify(saved(likely), nodes, docs, words, percent)
+
+        # What the hubs have not brought together yet.
+        grouped = kept(met.select("shingle", "node", "n", "at")
+                       .join(_groups(links).withColumnRenamed("id", "node"), "node", "left")
+                       .withColumn("root", F.coalesce("root", "node")), "grouped")
+        apart = grouped.groupBy("shingle").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("shingle")
+        open_lists = kept(grouped.join(apart, "shingle", "left_semi").join(nodes.select("node", "bits"), "node"), "open")
+        other = open_lists.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "at", "root", "bits")])
+        remaining = open_lists.join(other, "shingle").where("root < other_root").where(_may_link("", "other_", percent)) \
+            .where(_may_agree("", "other_", percent)) \
+            .select(*_pair("node", "other_node")).distinct().join(to_hubs, ["a", "b"], "left_anti")
+        return links.unionByName(_verify(saved(remaining), nodes, docs, words, percent))
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document.
 
@@ -219,34 +277,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     prefixes = _postings(docs, words, percent, common["shingle"].to_numpy(np.int64).view(np.uint64)[order],
                          common["texts"].to_numpy(np.int64)[order])
     with written(prefixes, "prefixes") as postings:
-        # Most shingles are in one text only; a plain count sets them aside cheaply.
-        repeated = postings.groupBy("shingle").count().where("count > 1").select("shingle")
-        lists = saved(postings.join(repeated, "shingle").distinct())
-    # Copies share dozens of shingles. Of all shingles with the same texts, one is enough.
-    hubs = lists.groupBy("shingle").agg(
-        F.min(F.struct("at", "node", "n")).alias("hub"), F.count(F.lit(1)).alias("texts"), F.min("node").alias("first"),
-        F.max("node").alias("last"), F.bit_xor(F.xxhash64("node")).alias("mark")).where("first != last")
-    hubs = hubs.groupBy("texts", "first", "last", "mark").agg(F.min(F.struct("shingle", "hub")).alias("one")).select("one.*")
-    met = saved(lists.join(hubs, "shingle").select(
-        "shingle", "node", "n", "at", F.col("hub.node").alias("hub_node"), F.col("hub.n").alias("hub_n"),
-        F.col("hub.at").alias("hub_at")))
-    to_hubs = saved(met.where("node != hub_node").where(_may_link("", "hub_", percent))
-                    .select(*_pair("node", "hub_node")).distinct())
-    ends = [nodes.select(F.col("node").alias(e), F.col("n").alias(f"{e}_n"), F.col("bits").alias(f"{e}_bits")) for e in "ab"]
-    likely = to_hubs.join(ends[0], "a").join(ends[1], "b").where(_may_agree("a_", "b_", percent)).select("a", "b")
-    links = _verify(saved(likely), nodes, docs, words, percent)
-
-    # What the hubs have not brought together yet.
-    grouped = saved(met.select("shingle", "node", "n", "at")
-                    .join(_groups(links).withColumnRenamed("id", "node"), "node", "left")
-                    .withColumn("root", F.coalesce("root", "node")))
-    apart = grouped.groupBy("shingle").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("shingle")
-    open_lists = saved(grouped.join(apart, "shingle", "left_semi").join(nodes.select("node", "bits"), "node"))
-    other = open_lists.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "at", "root", "bits")])
-    remaining = open_lists.join(other, "shingle").where("root < other_root").where(_may_link("", "other_", percent)) \
-        .where(_may_agree("", "other_", percent)) \
-        .select(*_pair("node", "other_node")).distinct().join(to_hubs, ["a", "b"], "left_anti")
-    links = links.unionByName(_verify(saved(remaining), nodes, docs, words, percent))
+        links = _links(postings, nodes, docs, words, percent)
 
     member = sets.where("n_shingles > 0").join(_groups(links).withColumnRenamed("id", "node"), "node", "left") \
         .withColumn("root", F.coalesce("root", "node"))

@@ -123,6 +123,16 @@ def test_repeated_passages(docs):
         assert row[1:4] == (len(text), len(text) - cut.count(0), len(re.findall(b"x+", bytes(cut))))
 
 
+def test_counts_never_exclude_a_similar_pair():
+    rng = np.random.default_rng(5)
+    for size in (1, 40, 5_000, 400_000):
+        x, fresh = (np.unique(rng.integers(0, 2**64, size, np.uint64)) for _ in range(2))
+        for shared in (0, size // 2, size):
+            y = np.unique(np.concatenate([x[:shared], fresh[shared:]]))
+            bound = ngram_join._apart_by_counts(ngram_join._counts(x), ngram_join._counts(y))
+            assert bound <= ngram_join._apart(x.tobytes(), y.tobytes()) == len(np.setxor1d(x, y))
+
+
 def test_suffixes_come_sorted_and_grouped():
     data = np.frombuffer(b"abracadabra" * 40 + b"abracadabrx" * 9, np.uint8)
     groups = list(sorted_groups(data, np.arange(0, 450), 60))
