@@ -98,29 +98,32 @@ def text_features(texts: pa.Array, lexicon: frozenset) -> np.ndarray:
         per_text(data == 33, offsets) / size, np.log1p(np.diff(first))])
 
 
-def learn_lexicon(labelled: DataFrame) -> frozenset:
-    """Lexicon keys: the common insults, and up to ``LEXICON_SIZE`` from rows with ``text`` and ``toxic``."""
+def count_keys(texts: DataFrame, wanted: frozenset | None = None) -> DataFrame:
+    """In how many texts (``n``) each lexicon key (``key``) is; of ``wanted`` keys only, if given."""
     def count(batches):
-        counts = (Counter(), Counter())
+        counts = Counter()
         for batch in batches:
-            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-                words = {_NO_LETTERS.sub("", w) for w in (text or "").lower().split()}
-                counts[toxic].update(set().union(*map(word_keys, words)) if words else ())
-        keys = list(counts[1])  # keys of other texts alone cannot enter the lexicon ...
-        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array([counts[1][k] for k in keys], pa.int64()),
-                                          pa.array([counts[0][k] for k in keys], pa.int64())], ["key", "toxic", "other"])
-        rest = [k for k, n in counts[0].items() if n > 1 and k not in counts[1]]  # ... unless other tasks saw them
-        yield pa.RecordBatch.from_arrays([pa.array(rest, pa.string()), pa.array([0] * len(rest), pa.int64()),
-                                          pa.array([counts[0][k] for k in rest], pa.int64())], ["key", "toxic", "other"])
+            for text in batch.column("text").to_pylist():
+                keys = set().union(*map(word_keys, {_NO_LETTERS.sub("", w) for w in (text or "").lower().split()}))
+                counts.update(keys if wanted is None else keys & wanted)
+        yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["key", "n"])
+
+    return texts.select("text").mapInArrow(count, "key string, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def learn_lexicon(labelled: DataFrame) -> frozenset:
+    """Lexicon keys: the common insults, and up to ``LEXICON_SIZE`` from rows with ``text`` and ``toxic``.
 
+    Only keys of enough toxic texts can enter, so that just these are counted in the other texts.
+    """
     texts = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     rate = math.exp(LEAST_LOG_RATIO) * (texts.get(1, 0) + 1) / (texts.get(0, 0) + 1)
-    counted = labelled.select("text", "toxic").mapInArrow(count, "key string, toxic long, other long") \
-        .groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-    chosen = counted.where((F.length("key") > 2) & (F.col("toxic") >= LEAST_TOXIC_TEXTS)
-                           & (F.col("toxic") + 0.5 > rate * (F.col("other") + 0.5)))
-    learned = chosen.orderBy(F.desc("toxic"), "key").limit(LEXICON_SIZE).collect()
-    return frozenset(word + "$" for word in INSULTS) | {r["key"] for r in learned}
+    often = count_keys(labelled.where("toxic = 1")).where((F.length("key") > 2) & (F.col("n") >= LEAST_TOXIC_TEXTS))
+    toxic = {r["key"]: r["n"] for r in often.collect()}
+    other = {r["key"]: r["n"] for r in count_keys(labelled.where("toxic = 0"), frozenset(toxic)).collect()}
+    chosen = [key for key, n in toxic.items() if n + 0.5 > rate * (other.get(key, 0) + 0.5)]
+    learned = sorted(chosen, key=lambda key: (-toxic[key], key))[:LEXICON_SIZE]
+    return frozenset(word + "$" for word in INSULTS) | frozenset(learned)
 
 
 class ToxicityModel:

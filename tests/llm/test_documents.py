@@ -171,6 +171,14 @@ def test_toxicity_is_learned_from_labels(spark):
     assert {r.score for r in none.score(table.select("doc_id", "text")).collect()} == {0.0}
 
 
+def test_lexicon_counts_words_that_each_task_sees_once(spark):
+    # "grumf" stands for an insult; "harmless" is in every text, and each text has a task of its own.
+    rows = [("harmless grumf" if i < 5 else "harmless", int(i < 5)) for i in range(45)]
+    table = spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), "text string, toxic int")
+    found = toxicity.learn_lexicon(table)
+    assert "grumf$" in found and "harmless$" not in found
+
+
 def test_budgets_fill_siblings_before_ancestors(spark):
     supply = spark.createDataFrame([("a", "x", 10), ("a", "y", 500), ("b", "x", 500)], "top string, leaf string, tokens long")
     got = {(r.top, r.leaf): r.budget for r in mixing.leaf_budgets(supply, ["top", "leaf"], {"top": {"b": 3.0}}, 400, 1).collect()}
