@@ -3,15 +3,16 @@
 1. The lexicon holds the terms whose inverse document frequency lies in a band:
    neither everyday words nor rare ones. The band's upper end bounds its size: at
    most (mean distinct terms per text) / ``RAREST`` terms.
-2. A hash deals the lexicon into small random subsets. Of each of the first 64, the
-   text's distinct terms are sorted and hashed together.
+2. The leading bits of their hashes deal the lexicon into small random subsets. In
+   each subset, all terms that the text has there are sorted and hashed together.
 3. Two texts are as alike as their non-empty subset hashes agree. An edit changes the
    subsets of the touched terms only.
 
 Subsets shrink as texts grow, so that each holds about one term of a text: their
-number is a power of two at or above the text's number of terms. A fingerprint has
-the hashes for that number and for its double, so that texts of somewhat different
-length can be compared. Everything is a DataFrame expression.
+number is a power of two at or above the text's number of lexicon terms. A fingerprint
+has the hashes for that number and for its double, so that texts of somewhat different
+length can be compared. It thus grows with the text, and no lexicon term is left out.
+Everything is a DataFrame expression.
 
 Edge cases: a missing text counts as empty. A text without lexicon terms is known by
 the hash of its terms as they are, and is alike (1.0) only to equal ones. Equal texts have
@@ -27,7 +28,8 @@ from .tables import saved, whole_text
 
 # Shares of texts that a lexicon term is in: inverse document frequencies from ln 4 to ln 1000.
 COMMONEST, RAREST = 0.25, 0.001
-SUBSETS = 64
+# The lexicon has 2 ** FEWEST_BITS subsets at least.
+FEWEST_BITS = 6
 
 
 def terms(text: Column) -> Column:
@@ -42,39 +44,50 @@ def lexicon(docs: DataFrame) -> DataFrame:
     return counts.where((F.col("n") >= max(2, texts * RAREST)) & (F.col("n") <= max(2, texts * COMMONEST))).select("term")
 
 
-def used_terms(text: Column) -> Column:
-    """What a fingerprint needs of a text: its subset count, a hash of all its terms, and the terms in the used subsets."""
-    def pick(found: Column) -> Column:
-        parts = F.greatest(F.lit(SUBSETS), F.pow(2.0, F.ceil(F.log2(F.greatest(F.size(found), F.lit(1)))))).cast("long")
-        return F.struct(parts.alias("parts"), F.xxhash64(F.array_sort(found)).alias("all"),
-                        F.filter(found, lambda t: F.pmod(t, parts) < SUBSETS).alias("terms"))
+def lexicon_terms(rows: DataFrame, texts: list[str], chosen: DataFrame) -> DataFrame:
+    """Each of the columns ``texts`` as its sorted lexicon terms (``kept``) and a hash of all its terms (``all``).
 
-    # A one-element array gives the terms a name, so that they are worked out once.
-    return F.transform(F.array(terms(text)), pick)[0]
-
-
-def fingerprints(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-    """``prints`` (subset count -> entries of the subsets with terms) in place of ``used``.
-
-    ``rows`` has :func:`used_terms` as ``used`` and otherwise only columns that together
-    are unique; ``chosen`` is a saved lexicon, small enough for every executor.
+    ``doc_id`` is unique; ``chosen`` is a saved lexicon, small enough for every executor.
     """
-    key = [c for c in rows.columns if c != "used"]
-    dealt = rows.select(*key, "used.parts", "used.all", F.explode_outer("used.terms").alias("term"))
-    known = dealt.join(F.broadcast(chosen.withColumn("known", F.lit(True))), "term", "left")
-    kept = known.groupBy(*key).agg(F.first("parts").alias("parts"), F.first("all").alias("all"),
-                                   F.sort_array(F.collect_list(F.when(F.col("known"), F.col("term")))).alias("kept"))
+    others = [c for c in rows.columns if c != "doc_id" and c not in texts]
+    found = rows.select("doc_id", *others, F.array(*[terms(F.col(c)) for c in texts]).alias("found"))
+    # Other columns go with one term only; every text has a term, if only the empty one.
+    whole = F.struct(*others, F.transform("found", lambda t: F.xxhash64(F.array_sort(t))).alias("all"))
+    sides = F.flatten(F.transform("found", lambda t, i: F.transform(t, lambda u: F.struct(i.alias("side"), u.alias("term")))))
+    dealt = found.select("doc_id", whole.alias("whole"), sides.alias("sides")) \
+        .select("doc_id", "whole", F.posexplode("sides").alias("pos", "each")) \
+        .select("doc_id", F.when(F.col("pos") == 0, F.col("whole")).alias("whole"), "each.side", "each.term")
+    known = dealt.join(F.broadcast(chosen.withColumn("known", F.lit(True))), "term", "left").where("known OR whole IS NOT NULL")
+    kept = known.groupBy("doc_id").agg(F.first("whole", ignorenulls=True).alias("whole"), *[
+        F.sort_array(F.collect_list(F.when(F.col("known") & (F.col("side") == i), F.col("term")))).alias(c)
+        for i, c in enumerate(texts)])
+    return kept.select("doc_id", *[F.col("whole")[c].alias(c) for c in others], *[
+        F.struct(F.col(c).alias("kept"), F.col("whole")["all"][i].alias("all")).alias(c) for i, c in enumerate(texts)])
+
+
+def subset_hashes(kept: Column, bits: Column) -> Column:
+    """An entry per subset with terms: its number above 32 bits of the hash of its terms.
+
+    ``kept`` is sorted, so that the terms of a subset, equal in their first ``bits``, stand together.
+    """
+    def subset(term: Column) -> Column:
+        return F.call_function("shiftrightunsigned", term, F.lit(64) - bits)
+
+    first = F.filter(F.sequence(F.lit(1), F.size(kept)), lambda i: (i == 1) | (
+        subset(F.get(kept, i - 1)) != subset(F.get(kept, i - 2))))
+    after = F.concat(F.slice(first, 2, F.size(first)), F.array(F.size(kept) + 1))
+    return F.zip_with(first, after, lambda i, j: F.shiftleft(subset(F.get(kept, i - 1)), 32) + _positive(
+        F.hash(F.slice(kept, i, j - i))))
 
-    def hashes(parts: Column) -> Column:
-        """An entry per used subset: its number above 32 bits of the hash of its terms."""
-        own = F.filter("kept", lambda t: F.pmod(t, parts) < SUBSETS)
-        return F.array_distinct(F.transform(own, lambda t: F.shiftleft(F.pmod(t, parts), 32) + _positive(
-            F.hash(F.filter("kept", lambda u: F.pmod(u, parts) == F.pmod(t, parts))))))
 
-    alone = F.create_map(F.lit(0).cast("long"), F.array(_positive(F.hash("all"))))
-    double = F.col("parts") * 2
-    return kept.select(*key, F.when(F.size("kept") == 0, alone).otherwise(
-        F.create_map("parts", hashes(F.col("parts")), double, hashes(double))).alias("prints"))
+def fingerprint(text: Column) -> Column:
+    """Subset count -> entries of the subsets with terms, of a text from :func:`lexicon_terms`."""
+    kept = text["kept"]
+    bits = F.greatest(F.lit(FEWEST_BITS), F.ceil(F.log2(F.size(kept).cast("double"))).cast("int"))
+    alone = F.create_map(F.lit(0).cast("long"), F.array(_positive(F.hash(text["all"]))))
+    levels = F.transform(F.array(bits, bits + 1), lambda b: F.struct(
+        F.pow(F.lit(2.0), b).cast("long").alias("parts"), subset_hashes(kept, b).alias("entries")))
+    return F.when(F.size(kept) == 0, alone).otherwise(F.map_from_entries(levels))
 
 
 def _positive(value: Column) -> Column:
@@ -127,16 +140,13 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
     wanted = follows.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("edited_id"), quarter.alias("n"))
     heads = texts.join(wanted, "doc_id").select(F.col("edited_id").alias("doc_id"), F.expr("left(text, n)").alias("head"))
     edited = F.concat(F.expr("left(text, length(text) - floor(length(text) / 4))"), "head")
-    rows = saved(texts.join(heads, "doc_id").select("doc_id", "text", edited.alias("edited")).select(
-        "doc_id", F.sha2("edited", 256).alias("edited_sha256"), used_terms(F.col("text")).alias("used"),
-        used_terms(F.col("edited")).alias("edited_used")))
-    chosen = saved(lexicon(docs))
-    own = saved(fingerprints(rows.select("doc_id", "used"), chosen))
-    changed = fingerprints(rows.select("doc_id", F.col("edited_used").alias("used")), chosen)
-    return follows.join(rows.select("doc_id", "edited_sha256"), "doc_id").join(own, "doc_id") \
-        .join(changed.withColumnRenamed("prints", "edited"), "doc_id") \
-        .join(own.select(F.col("doc_id").alias("next_id"), F.col("prints").alias("following")), "next_id") \
-        .select("doc_id", "n_chars", "edited_sha256", fingerprint_text(F.col("prints")).alias("fingerprint"),
-                fingerprint_text(F.col("edited")).alias("edited_fingerprint"),
-                likeness(F.col("prints"), F.col("edited")).alias("near_edited"),
-                likeness(F.col("prints"), F.col("following")).alias("near_next"))
+    rows = texts.join(heads, "doc_id").select("doc_id", "text", edited.alias("edited")) \
+        .withColumn("edited_sha256", F.sha2("edited", 256))
+    found = saved(lexicon_terms(rows, ["text", "edited"], saved(lexicon(docs))))
+    following = found.select(F.col("doc_id").alias("next_id"), F.col("text").alias("following"))
+    prints = follows.join(found, "doc_id").join(following, "next_id").select(
+        "doc_id", "n_chars", "edited_sha256", *[fingerprint(F.col(c)).alias(c) for c in ("text", "edited", "following")])
+    return prints.select("doc_id", "n_chars", "edited_sha256", fingerprint_text(F.col("text")).alias("fingerprint"),
+                         fingerprint_text(F.col("edited")).alias("edited_fingerprint"),
+                         likeness(F.col("text"), F.col("edited")).alias("near_edited"),
+                         likeness(F.col("text"), F.col("following")).alias("near_next"))

@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from annuaire.llm import bpe, chat, exact_dedup, imatch, mixing, ngram_join, repeated_passages, secrets, simple8b, token_files, toxicity
@@ -160,6 +161,17 @@ def test_fingerprints(docs):
     assert rows[len(TEXTS) - 1].edited_sha256 == hashlib.sha256(last[:len(last) - len(last) // 4].encode()).hexdigest()
 
 
+def test_fingerprints_use_every_lexicon_term_of_a_long_text(spark):
+    # Every text has 3,000 words of its own and shares 20 words, which alone are in the lexicon, with one other.
+    rows = [(i, " ".join([f"pair{i // 2}x{j}" for j in range(20)] + [f"own{i}x{j}" for j in range(3000)])) for i in range(8)]
+    got = {r.doc_id: r for r in imatch.edited_likeness(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [(got[i].near_next, got[i].near_edited) for i in (0, 2, 4, 6)] == [(1.0, 1.0)] * 4
+    numbers = np.sort(np.random.default_rng(8).integers(-2**63, 2**63 - 1, 500)).tolist()
+    kept = spark.createDataFrame([(numbers,)], "kept array<long>")
+    entries = kept.select(imatch.subset_hashes(kept.kept, F.lit(9)).alias("e")).first().e
+    assert [e >> 32 for e in entries] == list(dict.fromkeys((t % 2**64) >> 55 for t in numbers))
+
+
 def test_toxicity_is_learned_from_labels(spark):
     # "grumf" stands for an insult that only the labels reveal.
     rows = [(i, prose(40, i) + (" grumf grumfen" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(300)]
