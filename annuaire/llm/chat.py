@@ -7,13 +7,14 @@ these has a cost, and dynamic programming over the last role finds the cheapest
 repair of the whole conversation.
 
 The costs of a stretch of turns form a table (last role before it, last role after
-it), and tables of neighbouring stretches combine. A long conversation is therefore
-cut into blocks of turns: blocks are worked out apart from each other, then joined
-by their tables. No task holds a whole conversation, and the rendered text comes
-turn by turn: joined in order it is the transcript.
+it), and tables of neighbouring stretches combine. All turns are therefore ordered in
+ranges and cut into blocks of at most ``BLOCK_TURNS`` rows, whatever their numbers:
+blocks are worked out apart from each other, then joined by their tables. A task holds
+the turns of a block and, of a whole conversation, only one small table per block. The
+rendered text comes turn by turn: joined in order it is the transcript.
 
 Edge cases: a missing role may become any role at a small cost; a missing text is
-empty; turns of equal number are ordered by role and text; repeated turns stay and
+empty; turns without a number come first; turns of equal number are ordered by role and text; repeated turns stay and
 are merged; rows without ``conv_id`` form one conversation.
 """
 
@@ -36,7 +37,7 @@ NEXT = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (
 # Names that other formats use.
 ALIASES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant", "ai": "assistant"}
 MERGE, RELABEL, LABEL_UNKNOWN, INSERT = 1.0, 2.0, 0.5, 3.0
-# Turn numbers to a block.
+# Rows to a block, at most.
 BLOCK_TURNS = 500
 OPEN, CLOSE = "<|im_start|>{}\n", "<|im_end|>\n"
 
@@ -128,22 +129,27 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     """
     role = F.lower(F.trim("role"))
     known = F.create_map(*[F.lit(x) for pair in ALIASES.items() for x in pair])
-    rows = turns.select("conv_id", F.floor(F.coalesce("turn", F.lit(0)) / BLOCK_TURNS).cast("long").alias("block"), "turn",
-                        F.coalesce(F.element_at(known, role), F.when(role != "", role)).alias("role"),
-                        F.xxhash64(whole_text()).alias("hash"), F.col("role").alias("was"), whole_text().alias("text"))
+    given = turns.select("conv_id", "turn",
+                         F.coalesce(F.element_at(known, role), F.when(role != "", role)).alias("role"),
+                         F.xxhash64(whole_text()).alias("hash"), F.col("role").alias("was"), whole_text().alias("text"),
+                         F.monotonically_increasing_id().alias("row"))
+    # The row number lets equal turns be dealt to several ranges. Ids given after sorting number the turns in order.
+    order = ("conv_id", "turn", "role", "hash", "was", "row")
+    ranged = given.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("at", F.monotonically_increasing_id())
+    rows = saved(ranged.select("conv_id", F.expr(f"at div {BLOCK_TURNS}").alias("block"), "at", "turn", "role", "was", "text"))
 
     def blocks(*columns: str) -> DataFrame:
         return rows.groupBy("conv_id", "block").agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("turns"))
 
     # Roles alone decide the repair; texts join in once it is known.
-    tables = blocks("turn", "role", "hash").select("conv_id", "block", _block_table(F.transform("turns", lambda t: t["role"])).alias("table"))
+    tables = blocks("at", "role").select("conv_id", "block", _block_table(F.transform("turns", lambda t: t["role"])).alias("table"))
     joined = tables.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("block", "table"))).alias("blocks"))
     ends = joined.select("conv_id", "blocks.block", _block_ends(F.col("blocks.table")).alias("ends"))
     # Each block begins where the one before it ended.
     plan = saved(ends.select("conv_id", F.posexplode(F.arrays_zip(
         "block", F.concat(F.array(F.lit(START)), F.slice("ends", 1, F.size("ends") - 1)).alias("first"), F.col("ends").alias("last"))),
         F.size("ends").alias("n")).select("conv_id", "col.*", (F.col("pos") == F.col("n") - 1).alias("closes")))
-    texts = blocks("turn", "role", "hash", "was", "text")
+    texts = blocks("at", "turn", "role", "was", "text")
     plan = plan.withColumnsRenamed({"conv_id": "__conv", "block": "__block"})
     found = texts.join(plan, F.expr("conv_id <=> __conv AND block = __block")).drop("__conv", "__block") \
         .withColumn("roles", _turn_roles(F.transform("turns", lambda t: t["role"]), "first", "last"))

@@ -227,6 +227,20 @@ def test_chat_repair_is_the_cheapest_and_the_same_for_every_block_size(spark, mo
         assert cost == best
 
 
+def test_chat_blocks_are_bounded_without_conversation_or_turn_numbers(spark, monkeypatch):
+    # Made-up turns: 60 rows lack both numbers, half of them equal; 40 rows have the same turn number.
+    rows = [(None, None, "user", f"t{max(i, 30)}") for i in range(60)] + [(1, 7, "assistant", f"t{i}") for i in range(40)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(3)
+    monkeypatch.setattr(chat, "BLOCK_TURNS", 8)
+    got = chat.repair_conversations(turns).orderBy("conv_id", "place").collect()
+    assert max(Counter((r.conv_id, r.place.block) for r in got).values()) <= 8
+    assert Counter((r.conv_id, r.turn, r.was) for r in got) == Counter(r[:3] for r in rows)
+    for conv in (None, 1):
+        whole = "".join(r.rendered for r in got if r.conv_id == conv)
+        assert sorted(re.findall(r"t\d+", whole)) == sorted(r[3] for r in rows if r[0] == conv)
+        assert whole.count("<|im_start|>") == whole.count("<|im_end|>") == sum(r.inserted + (not r.merged) for r in got if r.conv_id == conv)
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert ngram_join.near_duplicate_groups(empty).count() == 0
