@@ -32,13 +32,13 @@ from contextlib import ExitStack
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.clusters import component_roots
 from .pieces import slices
 from .shingles import shingle_sets
-from .tables import match_rows, saved, written
+from .tables import match_rows, saved, whole_text, written
 
 WORDS, PERCENT = 5, 80
 # A shingle is common when it is in at least this share of the texts; at most
@@ -49,7 +49,7 @@ COUNTED_SHINGLES = 4_000_000
 # Sets that a task remembers, so as to pass on copies once.
 REMEMBERED_SETS = 500_000
 
-_SETS = "doc_id {}, n_shingles long, node long, bits array<long>, shingle long, texts long"
+_SETS = "doc_id {}, unnamed long, n_shingles long, node long, bits array<long>, shingle long, texts long"
 _BIT_WORDS = 16
 
 
@@ -67,6 +67,11 @@ def _bits(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _unnamed() -> Column:
+    """What a row without ``doc_id`` is known by: a hash of its text. Null for all others."""
+    return F.when(F.col("doc_id").isNull(), F.xxhash64(whole_text()))
+
+
 def _describe(docs: DataFrame, words: int) -> DataFrame:
     """A row per text with its set's size and hash; further rows count common shingles."""
     kind = docs.select("doc_id").dtypes[0][1]
@@ -79,17 +84,17 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
             often = counts >= max(3, texts * COMMON_SHARE)
             n = int(often.sum())
             return pa.RecordBatch.from_arrays(
-                [pa.nulls(n, doc_type), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.list_(pa.int64())),
+                [pa.nulls(n, doc_type), *[pa.nulls(n, pa.int64())] * 3, pa.nulls(n, pa.list_(pa.int64())),
                  _signed(values[often]), pa.array(counts[often])], names)
 
-        names, doc_type = ["doc_id", "n_shingles", "node", "bits", "shingle", "texts"], None
+        names, doc_type = ["doc_id", "unnamed", "n_shingles", "node", "bits", "shingle", "texts"], None
         for batch in batches:
             doc_type = batch.column("doc_id").type
             for part in slices(batch):
                 sets = list(shingle_sets(part.column("text"), words))
                 n = len(sets)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                    [part.column("doc_id"), part.column("unnamed"), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([_node(s) for s in sets], pa.int64()),
                      pa.array([_bits(s) for s in sets], pa.list_(pa.int64())),
                      pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())], names)
@@ -100,7 +105,7 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
         if gathered:
             yield common()
 
-    return docs.select("doc_id", "text").mapInArrow(describe, _SETS.format(kind))
+    return docs.select("doc_id", "text", _unnamed().alias("unnamed")).mapInArrow(describe, _SETS.format(kind))
 
 
 def _postings(docs: DataFrame, words: int, percent: int, common: np.ndarray, counts: np.ndarray) -> DataFrame:
@@ -267,8 +272,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     Two documents are linked when ``100 * shared >= percent * united`` shingles;
     ``component_id`` is the smallest ``doc_id`` reachable by links.
     """
+    return _members(docs, words, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def _members(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """:func:`near_duplicate_groups` with ``unnamed`` of each row and the smallest one of its group (``first``)."""
     described = saved(_describe(docs, words))
-    sets = described.where("node IS NOT NULL").select("doc_id", "n_shingles", "node", "bits")
+    sets = described.where("node IS NOT NULL").select("doc_id", "unnamed", "n_shingles", "node", "bits")
     least = sets.count() * COMMON_SHARE
     common = described.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("texts").alias("texts")) \
         .where(F.col("texts") >= least).toPandas()
@@ -281,15 +291,22 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
 
     member = sets.where("n_shingles > 0").join(_groups(links).withColumnRenamed("id", "node"), "node", "left") \
         .withColumn("root", F.coalesce("root", "node"))
-    names = member.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return member.join(names, "root").select("doc_id", "n_shingles", "component_id").unionByName(
-        sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+    names = member.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.min("unnamed").alias("first"))
+    columns = ("doc_id", "n_shingles", "component_id", "unnamed", "first")
+    return member.join(names, "root").select(*columns).unionByName(sets.where("n_shingles = 0").select(
+        "*", F.col("doc_id").alias("component_id"), F.col("unnamed").alias("first")).select(*columns))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest ``doc_id``.
 
-    Rows that repeat that ``doc_id`` stay with it, and so do groups without any ``doc_id``.
+    A group without any ``doc_id`` keeps one text. Rows that repeat the kept
+    ``doc_id``, or the kept text where there is none, stay with it.
     """
-    lost = saved(near_duplicate_groups(docs, words, percent).where("doc_id != component_id").select("doc_id").distinct())
-    return match_rows(docs, lost, "doc_id", "left_anti")
+    lost = saved(_members(docs, words, percent).where(
+        "doc_id != component_id OR doc_id IS NULL AND (component_id IS NOT NULL OR unnamed != first)")
+        .select("doc_id", F.col("unnamed").alias("__unnamed")).distinct())
+    named = match_rows(docs, saved(lost.where("doc_id IS NOT NULL").select("doc_id")), "doc_id", "left_anti")
+    texts = saved(lost.where("doc_id IS NULL").select("__unnamed"))
+    return match_rows(named.withColumn("__unnamed", _unnamed()), texts, "__unnamed", "left_anti").select(
+        *[F.col(f"`{c}`") for c in docs.columns])

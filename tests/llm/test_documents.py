@@ -111,6 +111,14 @@ def test_near_duplicate_groups(docs):
     assert got == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_near_copies_without_doc_id_are_dropped(spark):
+    other = prose(300, 9)
+    rows = [(5, BASE), (None, BASE + " end"), (3, BASE + " last"), (None, other), (None, other + " end"), (None, "alone"), (None, None), (7, "")]
+    kept = ngram_join.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sum((r.text or "").startswith(other) for r in kept) == 1
+    assert {tuple(r) for r in kept if not (r.text or "").startswith(other)} == {(3, BASE + " last"), (None, "alone"), (None, None), (7, "")}
+
+
 def test_repeated_passages(docs):
     texts = [(t or "").encode() for t in TEXTS]
     counts = Counter(t[p:p + 400] for t in texts for p in range(len(t) - 399))
