@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, chat, exact_dedup, imatch, mixing, ngram_join, repeated_passages, secrets, token_files, toxicity
+from . import (bpe, chat, exact_dedup, imatch, mixing, ngram_join, repeated_passages, rule_ensemble, secrets, token_files, toxicity,
+               whitening)
 from ..session import work_path
 from .tables import read_documents
 
@@ -100,3 +101,18 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chat_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every turn of every conversation, repaired and rendered for chat training."""
     return chat.repair_conversations(spark.read.parquet(f"{tables_dir.rstrip('/')}/conversations.parquet"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first sixteen whitened components of every embedding."""
+    found = whitening.whiten(spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet"))
+    # The exact deviation outgrows 64 bits beyond some ten million vectors; it's missing from there on.
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS long)"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each text is of good quality; a quarter of the labels, by a checksum of ``doc_id``, is held out."""
+    docs, labels = read_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    scored = rule_ensemble.fit(docs, labels.where(~held_out)).score(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
