@@ -107,6 +107,11 @@ def chain(tables: list[Table]) -> Table:
     return {first: {last: way[:2] for last, way in follow(tables, first).items()} for first in (START, SYSTEM, TURNS, USER)}
 
 
+def closing_top(table: Table) -> int:
+    """The top with which a whole conversation of this table ends at the least cost."""
+    return min((best, top) for top, best in table[START].items() if top in ACCEPTED)[1]
+
+
 def edits_by_turn(turns: str, first: int, last: int) -> list[list[tuple[str, str | None]]]:
     """Per turn of a stretch its edits in order, each with the initial of the role it gives.
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
 from . import turn_grammar as grammar
 from .tables import match_rows, saved
@@ -33,6 +33,7 @@ BLOCK_TURNS = 500
 # Tables chained at a time.
 CHAINED = 16
 WHITE_SPACE = " \t\n\v\f\r"
+FAULTS = ("blank", "duplicate", "truncated")
 ROLE_NAMES = {"s": "system", "u": "user", "a": "assistant"}
 
 _TABLE_TYPE = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32()), ("cost", pa.int64()), ("audit", pa.string())]))
@@ -71,8 +72,13 @@ def _ends(tables: pa.Array, first: pa.Array, last: pa.Array) -> pa.Array:
 @F.arrow_udf(T.IntegerType())
 def _last_top(table: pa.Array) -> pa.Array:
     """The top with which a whole conversation ends at the least cost."""
-    ends = [_table(t)[grammar.START] for t in table.to_pylist()]
-    return pa.array([min((e[top], top) for top in grammar.ACCEPTED if top in e)[1] for e in ends], pa.int32())
+    return pa.array([grammar.closing_top(_table(t)) for t in table.to_pylist()], pa.int32())
+
+
+@F.arrow_udf(T.IntegerType())
+def _closing_top(turns: pa.Array) -> pa.Array:
+    """The same for a conversation of one block."""
+    return pa.array([grammar.closing_top(grammar.parse(t)) for t in turns.to_pylist()], pa.int32())
 
 
 @F.arrow_udf(from_arrow_type(_STEPS_TYPE))
@@ -117,18 +123,24 @@ def _neighbours(level: DataFrame) -> DataFrame:
 
 
 def _block_ends(blocks: DataFrame) -> DataFrame:
-    """The tops with which each block (``conv_id, place, table``) begins and ends in the cheapest repair."""
-    levels = [blocks]
-    while not levels[-1].groupBy("conv_id").count().where("count > 1").isEmpty():
+    """The tops with which each of ``blocks`` (``conv_id, place, blocks, symbols``) begins and ends in the cheapest repair."""
+    start = F.lit(grammar.START).alias("first")
+    short = blocks.where("blocks = 1").select("conv_id", "place", start, _closing_top("symbols").alias("last"))
+    most = blocks.agg(F.max("blocks")).first()[0] or 0
+    if most < 2:
+        return short
+    levels = [saved(blocks.where("blocks > 1").select("conv_id", "place", _parsed("symbols").alias("table")))]
+    while most > 1:
         levels.append(saved(_neighbours(levels[-1]).select("conv_id", F.col("parent").alias("place"), _chained("parts.table").alias("table"))))
-    ends = levels.pop().select("conv_id", "place", F.lit(grammar.START).alias("first"), _last_top("table").alias("last"))
+        most = -(-most // CHAINED)
+    ends = levels.pop().select("conv_id", "place", start, _last_top("table").alias("last"))
     for level in reversed(levels):
         above = ends.select(F.col("conv_id").alias("__conv"), F.col("place").alias("__parent"), "first", "last")
         parts = _neighbours(level).join(above, F.expr("conv_id <=> __conv AND parent = __parent"))
         tops = parts.select("conv_id", "first", F.col("parts.place").alias("place"), _ends("parts.table", "first", "last").alias("last"))
         begins = F.concat(F.array("first"), F.slice("last", 1, F.size("last") - 1))
         ends = saved(tops.select("conv_id", F.inline(F.arrays_zip("place", begins.alias("first"), "last"))))
-    return ends
+    return short.union(ends)
 
 
 def repair_turns(turns: DataFrame) -> DataFrame:
@@ -142,9 +154,10 @@ def repair_turns(turns: DataFrame) -> DataFrame:
     judged = saved(_with_faults(rows))
     blocks = saved(judged.groupBy("conv_id", F.expr(f"at div {BLOCK_TURNS}").alias("place"))
                    .agg(F.sort_array(F.collect_list(F.struct("at", _symbol().alias("symbol")))).alias("turns"))
-                   .select("conv_id", "place", "turns.at", F.array_join("turns.symbol", "").alias("symbols")))
-    ends = _block_ends(saved(blocks.select("conv_id", "place", _parsed("symbols").alias("table"))))
-    ends = ends.withColumnsRenamed({"conv_id": "__conv", "place": "__place"})
+                   .select("conv_id", F.expr("row_number() OVER (PARTITION BY conv_id ORDER BY place) - 1").alias("place"),
+                           F.expr("count(*) OVER (PARTITION BY conv_id)").alias("blocks"), "turns.at",
+                           F.array_join("turns.symbol", "").alias("symbols")))
+    ends = _block_ends(blocks).withColumnsRenamed({"conv_id": "__conv", "place": "__place"})
     found = blocks.join(ends, F.expr("conv_id <=> __conv AND place = __place")) \
         .select(F.inline(F.arrays_zip("at", _edits("symbols", "first", "last").alias("edits"))))
     names = F.create_map(*[F.lit(x) for pair in ROLE_NAMES.items() for x in pair])
@@ -160,26 +173,50 @@ def repaired_turns(repaired: DataFrame) -> DataFrame:
     return each.select("conv_id", "at", "step", "edit.role", F.when(F.col("edit.edit") == "I", "").otherwise(F.col("text")).alias("text"))
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Audit and SHA-256 of each conversation, read turn by turn in order."""
-    current, digest, audit, begun = None, None, [], False
-
-    def closed() -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([{"conv_id": current, "audit": "".join(audit), "repaired_sha256": digest.hexdigest()}], schema)
-
-    for batch in batches:
-        schema = pa.schema([("conv_id", batch.schema.field("conv_id").type), ("audit", pa.string()), ("repaired_sha256", pa.string())])
-        for conv, edits, lines in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "edits", "lines"))):
-            if digest is None or conv != current:
-                if digest is not None:
-                    yield closed()
-                current, digest, audit, begun = conv, hashlib.sha256(), [], False
-            audit.append(edits)
-            if lines is not None:
-                digest.update((("\n" if begun else "") + lines).encode())
-                begun = True
-    if digest is not None:
-        yield closed()
+class _Report:
+    """What is counted of one conversation, turn by turn in order."""
+
+    def __init__(self, conv_id):
+        self.conv_id, self.digest, self.audit, self.empty, self.initial = conv_id, hashlib.sha256(), [], True, None
+        self.first = self.last = None
+        self.numbers = self.illegal = self.cost = 0
+        self.faults = dict.fromkeys(FAULTS, 0)
+
+    def add(self, turn: int | None, initial: str, fault: str | None, edits: str, lines: str | None) -> None:
+        if turn is not None and turn != self.last:
+            self.first, self.last, self.numbers = turn if self.first is None else self.first, turn, self.numbers + 1
+        self.illegal += self.initial is not None and self.initial + initial not in ("su", "ua", "au")
+        self.initial = initial
+        if fault:
+            self.faults[fault] += 1
+        self.cost += grammar.DELETE * edits.count("D") + grammar.INSERT * edits.count("I") + grammar.RELABEL * edits.count("R")
+        self.cost += grammar.LEFT_IN * (fault == "truncated" and "D" not in edits)
+        self.audit.append(edits)
+        if lines is not None:
+            self.digest.update(("" if self.empty else "\n").encode() + lines.encode())
+            self.empty = False
+
+    def row(self) -> dict:
+        gaps = self.last - self.first + 1 - self.numbers if self.numbers else 0
+        return {"conv_id": self.conv_id, "gaps": gaps, **self.faults, "illegal": self.illegal, "cost": self.cost,
+                "audit": "".join(self.audit), "repaired_sha256": self.digest.hexdigest()}
+
+
+def _reports(schema: pa.Schema):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        report = None
+        for batch in batches:
+            done = []
+            for conv_id, *turn in zip(*(c.to_pylist() for c in batch.columns)):
+                if report is None or report.conv_id != conv_id:
+                    done += [report.row()] if report else []
+                    report = _Report(conv_id)
+                report.add(*turn)
+            yield pa.RecordBatch.from_pylist(done, schema)
+        if report:
+            yield pa.RecordBatch.from_pylist([report.row()], schema)
+
+    return count
 
 
 def repair_report(repaired: DataFrame) -> DataFrame:
@@ -188,37 +225,13 @@ def repair_report(repaired: DataFrame) -> DataFrame:
     ``gaps`` counts missing turn numbers, ``illegal`` neighbouring turns whose roles may not
     follow each other. ``audit`` holds the initials of all edits and ``repaired_sha256`` is the
     digest of the repaired ``role:text`` lines. A digest has to read a conversation in order,
-    which one task does turn by turn.
+    so that one task does, turn by turn, and counts the rest on the way. It holds the audit only.
     """
     kept = F.filter("edits", lambda e: e["edit"] != "D")
     lines = F.transform(kept, lambda e: F.concat(e["role"], F.lit(":"), F.when(e["edit"] == "I", "").otherwise(F.col("text"))))
-    letters = F.array_join("edits.edit", "")
-    kind = dict(repaired.dtypes)["conv_id"]
-    digests = repaired.select("conv_id", "at", letters.alias("edits"), F.when(F.size(kept) > 0, F.array_join(lines, "\n")).alias("lines")) \
-        .repartition("conv_id").sortWithinPartitions("conv_id", "at") \
-        .mapInArrow(_digests, f"conv_id {kind}, audit string, repaired_sha256 string")
-
-    # Turns that follow each other are compared inside blocks, then blocks by their first and last turns.
-    initials = repaired.groupBy("conv_id", F.expr(f"at div {BLOCK_TURNS}").alias("block")) \
-        .agg(F.sort_array(F.collect_list(F.struct("at", F.left("role", F.lit(1)).alias("initial")))).alias("turns")) \
-        .select("conv_id", "block", F.col("turns.initial").alias("initials"))
-    legal = ("su", "ua", "au")
-    pairs = F.zip_with(F.slice("initials", 1, F.size("initials") - 1), F.slice("initials", 2, F.size("initials")), lambda a, b: F.concat(a, b))
-    inside = F.size(F.filter(pairs, lambda p: ~p.isin(*legal)))
-    before = F.expr("lag(element_at(initials, -1)) OVER (PARTITION BY conv_id ORDER BY block)")
-    illegal = initials.select("conv_id", inside.alias("inside"), F.concat(before, F.element_at("initials", 1)).alias("border")) \
-        .groupBy("conv_id").agg(F.sum(F.col("inside") + F.coalesce((~F.col("border").isin(*legal)).cast("int"), F.lit(0))).alias("illegal"))
-
-    cost = F.aggregate("edits", F.lit(0).cast("long"), lambda total, e: total + F.when(e["edit"] == "D", grammar.DELETE).when(
-        e["edit"].isin("I", "R"), grammar.INSERT).otherwise(0))
-    left_in = F.when((F.col("fault") == "truncated") & ~F.exists("edits", lambda e: e["edit"] == "D"), grammar.LEFT_IN).otherwise(0)
-    counts = repaired.groupBy("conv_id").agg(
-        F.coalesce(F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn"), F.lit(0)).cast("long").alias("gaps"),
-        *[F.count_if(F.col("fault") == f).alias(f) for f in ("blank", "duplicate", "truncated")], F.sum(cost + left_in).alias("cost"))
-
-    def by_conversation(left: DataFrame, right: DataFrame) -> DataFrame:
-        right = right.withColumnRenamed("conv_id", "__conv")
-        return left.join(right, F.expr("conv_id <=> __conv")).drop("__conv")
-
-    return by_conversation(by_conversation(counts, illegal), digests) \
-        .select("conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit", "repaired_sha256")
+    numbers = ("gaps", *FAULTS, "illegal", "cost")
+    result = T.StructType([repaired.schema["conv_id"], *[T.StructField(c, T.LongType()) for c in numbers],
+                           T.StructField("audit", T.StringType()), T.StructField("repaired_sha256", T.StringType())])
+    return repaired.select("conv_id", "at", "turn", F.left("role", F.lit(1)).alias("initial"), "fault",
+                           F.array_join("edits.edit", "").alias("edits"), F.when(F.size(kept) > 0, F.array_join(lines, "\n")).alias("lines")) \
+        .repartition("conv_id").sortWithinPartitions("conv_id", "at").drop("at").mapInArrow(_reports(to_arrow_schema(result)), result)
