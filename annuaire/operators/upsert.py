@@ -3,174 +3,36 @@
 The key is (source_path, page_no, row_no), a NULL page equal to a NULL page.
 Among the deliveries of a key the winner has the latest ``received_at``; ties
 go to the smallest remaining raw columns in schema order, NULLs last. That is a
-total order, so merging batches in any order or grouping gives the same table
-as merging everything at once; ``deliveries`` adds up the rows seen per key.
+total order, so the result is the same in whatever order, grouping or batches
+rows arrive. ``deliveries`` counts the rows seen per key.
 
-:class:`UpsertStore` keeps the table as an append-and-compact layout on any
-shared file system, written with Spark:
-
-* merging a batch writes only that batch's winners per key, into a new attempt
-  folder under the batch id, so a merge costs O(batch); a batch id already
-  present is skipped, so a replay changes nothing, and a stopped job resumes by
-  merging the batch ids not present yet; readers take one attempt per batch;
-* the table is the winner per key over the latest compacted base and the
-  batches written since; an older delivery can never win over a newer one;
-* compaction folds the base and those batches into a new base version named in
-  a manifest, which keeps reads cheap; nothing is ever deleted.
+Winners are chosen among raw rows by one aggregate, which begins before the
+shuffle, and only winners are cleaned. The same aggregate runs over a stream,
+where Spark keeps the winners as its state.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterable, Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from ..sources.outputs import finished_attempts, mark_attempt
 from ..sources.tables import ACTOR_COLUMNS
 from .cleaning import clean_summary
 
 KEY = ("source_path", "page_no", "row_no")
-# Winner order: latest received_at first, then the other raw columns in schema order.
-ORDER = ("received_at",) + tuple(c for c in ACTOR_COLUMNS if c not in KEY and c != "received_at")
-CLEANED = ("Code_present", "Code_final", "CP", "Ville")
-STORED_COLUMNS = (*ACTOR_COLUMNS, *CLEANED, "deliveries")
-OUTPUT_COLUMNS = (*KEY, "received_at", "Code", *CLEANED, "deliveries")
-
-
-def latest_per_key(rows: DataFrame) -> DataFrame:
-    """Merge rows with the stored columns (deliveries included) to one per key.
-
-    Partial aggregation runs before the shuffle, so a key repeated on many
-    rows never gathers in one task.
-    """
-    fields = []
-    for i, c in enumerate(ORDER):
-        col = F.col(c)
-        fields.append(col.isNull().alias(f"__n{i}"))
-        fields.append((-F.unix_micros(col) if c == "received_at" else col).alias(f"__v{i}"))
-    payload = [F.col(c).alias(c) for c in (*ORDER, *CLEANED)]
-    agg = rows.groupBy(*KEY).agg(F.min(F.struct(*fields, *payload)).alias("__best"),
-                                 F.sum("deliveries").cast("bigint").alias("deliveries"))
-    return agg.select(*KEY, *[F.col("__best")[c].alias(c) for c in (*ORDER, *CLEANED)],
-                      "deliveries").select(*STORED_COLUMNS)
-
+OTHERS = tuple(c for c in ACTOR_COLUMNS if c not in KEY and c != "received_at")
+OUTPUT_COLUMNS = (*KEY, "received_at", "Code", "Code_present", "Code_final", "CP", "Ville", "deliveries")
 
 
-def prepare_batch(raw: DataFrame) -> DataFrame:
-    """Clean raw actor rows and give each one delivery."""
-    return clean_summary(raw.select(*ACTOR_COLUMNS)).withColumn("deliveries", F.lit(1).cast("bigint")) \
-        .select(*STORED_COLUMNS)
+def winners(raw: DataFrame) -> DataFrame:
+    """The winning raw row of each key and the number of its ``deliveries``."""
+    # The smallest value of this struct is the latest row; missing values come last.
+    order = [(-F.unix_micros("received_at")).alias("age")]
+    order += [x for c in OTHERS for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c).alias(c))]
+    best = raw.groupBy(*KEY).agg(F.min(F.struct(*order)).alias("best"), F.count("*").alias("deliveries"))
+    return best.select(*KEY, F.timestamp_micros(-F.col("best.age")).alias("received_at"), *[F.col(f"best.{c}") for c in OTHERS], "deliveries")
 
 
 def upsert_table(raw: DataFrame) -> DataFrame:
-    """The whole-table result: one cleaned row per key from all of ``raw``."""
-    return latest_per_key(prepare_batch(raw)).select(*OUTPUT_COLUMNS)
-
-
-MANIFEST_SCHEMA = "version long, data string, batches array<string>"
-
-
-class UpsertStore:
-    """A keyed cleaned-actor table under ``path`` (a shared folder), single writer.
-
-    ``compact_every`` compacts automatically once that many batches have been
-    written since the last base; None leaves compaction to :meth:`compact`.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, compact_every: int | None = None):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.batches_path = f"{self.path}/batches"
-        self.bases_path = f"{self.path}/bases"
-        self.compact_every = compact_every
-
-    def _batch_dir(self, batch_id: str) -> str:
-        return f"{self.batches_path}/batch=b{batch_id.encode('utf-8').hex()}"
-
-    def _attempts(self) -> dict[str, str]:
-        """Batch id -> folder of one finished attempt; those cut short have no mark."""
-        chosen = {}
-        for r in finished_attempts(self.spark, self.batches_path).collect():
-            batch = bytes.fromhex(r["name"]).decode("utf-8")
-            chosen[batch] = f"{self._batch_dir(batch)}/attempt={r['attempt']}"
-        return chosen
-
-    def merged_batches(self) -> set[str]:
-        """Ids of the batches already merged (their folders hold committed data)."""
-        return set(self._attempts())
-
-    def _base(self) -> tuple[str | None, set[str], int]:
-        try:
-            rows = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.bases_path}/_manifests/*").collect()
-        except AnalysisException:
-            return None, set(), 0
-        if not rows:
-            return None, set(), 0
-        latest = max(rows, key=lambda r: r.version)
-        return latest.data, set(latest.batches), int(latest.version)
-
-    def stored(self) -> DataFrame | None:
-        """All stored columns of the current table, or None before the first merge."""
-        base, covered, _ = self._base()
-        attempts = self._attempts()
-        pending = sorted(set(attempts) - covered)
-        parts = [self.spark.read.parquet(f"{self.bases_path}/{base}")] if base else []
-        if pending:
-            parts.append(self.spark.read.parquet(*[attempts[b] for b in pending]).select(*STORED_COLUMNS))
-        if not parts:
-            return None
-        if len(parts) == 1 and (not pending or len(pending) == 1):
-            return parts[0]
-        union = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return latest_per_key(union)
-
-    def table(self) -> DataFrame:
-        """The stored rows with the output columns."""
-        cur = self.stored()
-        if cur is None:
-            raise ValueError(f"nothing merged into {self.path} yet")
-        return cur.select(*OUTPUT_COLUMNS)
-
-    def merge(self, raw_batch: DataFrame, batch_id: str) -> bool:
-        """Merge one batch of raw actor rows; False when ``batch_id`` was already merged."""
-        if batch_id in self.merged_batches():
-            return False
-        attempt = f"{self._batch_dir(batch_id)}/attempt=a{uuid.uuid4().hex}"
-        latest_per_key(prepare_batch(raw_batch)).write.parquet(attempt)
-        mark_attempt(self.spark, self.batches_path, batch_id.encode("utf-8").hex(), attempt.rpartition("=")[2])
-        if self.compact_every:
-            _, covered, _ = self._base()
-            if len(self.merged_batches() - covered) >= self.compact_every:
-                self.compact()
-        return True
-
-    def compact(self) -> None:
-        """Write the current table as a new base covering every merged batch."""
-        base, covered, version = self._base()
-        merged = self.merged_batches()
-        if base and merged <= covered:
-            return
-        current = self.stored()
-        if current is None:
-            return
-        data = f"v{version + 1:010d}-{uuid.uuid4().hex}"
-        current.write.parquet(f"{self.bases_path}/{data}")
-        manifest = self.spark.createDataFrame([(version + 1, data, sorted(merged))], MANIFEST_SCHEMA)
-        manifest.coalesce(1).write.json(f"{self.bases_path}/_manifests/{data}")
-
-    def merge_all(self, batches: Iterable[tuple[str, DataFrame]]) -> int:
-        """Merge batches in order, skipping merged ids; returns how many were merged."""
-        done = self.merged_batches()
-        n = 0
-        for batch_id, df in batches:
-            if batch_id not in done and self.merge(df, batch_id):
-                n += 1
-        return n
-
-
-def batches_by(raw: DataFrame, column: str, values: Sequence) -> list[tuple[str, DataFrame]]:
-    """Split ``raw`` into batches by the values of one column (for replays and tests)."""
-    return [(f"{column}={v}", raw.where(F.col(column) == v)) for v in values]
+    """One cleaned row per key of ``raw``, a table or a stream."""
+    return clean_summary(winners(raw)).select(*OUTPUT_COLUMNS)

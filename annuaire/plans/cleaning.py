@@ -7,6 +7,8 @@ partial (map-side) aggregation, so hot identifiers never gather in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from ..operators import cleaning, ordering
 from ..sources.tables import ACTOR_COLUMNS, ACTOR_TEXT_COLUMNS, read_table
 
 ROW_ID = ("source_path", "page_no", "row_no", "received_at")
+# Derived seeds that a sample looks at in one pass.
+SEEDS_TRIED = 8
 DELIVERY_KEY = ("source_path", "page_no", "row_no")
 
 
@@ -84,17 +88,39 @@ def preview_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame
     return out.select(*ROW_ID, "Code", "Code_present", "Code_final", "CP", "Ville")
 
 
+def _chosen_copies(fraction: float, *seeds: int):
+    """How many of the copies ``block * 1000 + 1`` to ``least(n, block * 1000 + 1000)`` of a row are chosen."""
+    copies = F.sequence(F.col("block") * 1000 + 1, F.least("n", F.col("block") * 1000 + 1000))
+    return F.size(F.filter(copies, lambda i: F.pmod(F.xxhash64("__row", i, *map(F.lit, seeds)), F.lit(1_000_000)) < round(fraction * 1_000_000)))
+
+
 def sample_rows_per_kind(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
                          seed: int = 17) -> DataFrame:
-    """A repeatable sample with the same share of each identifier kind, cleaned.
+    """A repeatable sample with about the same share of each identifier kind, cleaned.
 
-    A hash of the row and the seed decides, so the sample does not depend on how
-    the table is split; exact repeats of a row are taken together. Only chosen
-    rows are cleaned.
+    A hash of the row, the number of its copy and the seed decides, so that equal rows
+    are chosen apart and the sample doesn't depend on how the table is stored. Seeds
+    derived from ``seed`` are tried until the sample of every kind is within three
+    standard deviations of its share. Only chosen rows are cleaned.
     """
-    place = F.pmod(F.xxhash64(*ACTOR_COLUMNS, F.lit(seed)), F.lit(1_000_000))
-    sample = cleaning.clean_summary(actors(spark, tables_dir).where(place < round(fraction * 1_000_000)))
-    return sample.select(*ROW_ID, "Code_present", "Code_final", "CP", "Ville")
+    rows = actors(spark, tables_dir).withColumn("__row", F.xxhash64(*ACTOR_COLUMNS))
+    blocks = F.explode(F.sequence(F.lit(0), F.expr("(n - 1) div 1000"))).alias("block")
+
+    def copies(df: DataFrame, *by: str) -> DataFrame:
+        """Distinct rows by hash, with their copies in blocks of a thousand."""
+        return df.groupBy("__row", *by).agg(F.count("*").alias("n")).select("__row", *by, "n", blocks)
+
+    tries, fitting = range(SEEDS_TRIED), []
+    while not fitting:
+        size = F.least("n", F.lit(1000), F.col("n") - F.col("block") * 1000)
+        kinds = copies(cleaning.identify_codes(rows), "Code_present").groupBy("Code_present") \
+            .agg(F.sum(size).alias("n"), *[F.sum(_chosen_copies(fraction, seed, i)).alias(f"n{i}") for i in tries]).collect()
+        fitting = [i for i in tries if all(abs(r[f"n{i}"] - fraction * r["n"]) <= 3 * math.sqrt(fraction * r["n"]) + 1 for r in kinds)]
+        tries = range(tries.stop, tries.stop + SEEDS_TRIED)
+    taken = copies(rows).select("__row", _chosen_copies(fraction, seed, fitting[0]).alias("times")).where("times > 0") \
+        .groupBy("__row").agg(F.sum("times").cast("int").alias("times"))
+    sample = rows.join(taken, "__row").dropDuplicates(["__row"]).withColumn("times", F.explode(F.array_repeat(F.lit(1), F.col("times"))))
+    return cleaning.clean_summary(sample).select(*ROW_ID, "Code_present", "Code_final", "CP", "Ville")
 
 
 def column_fill_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from ..functions.identifiers import NOT_FOUND
 from ..functions.numbers import as_number
-from ..operators import gazetteer
+from ..operators import cleaning, gazetteer, nearest
+from ..session import checkpoint_root
 from ..sources.tables import read_table
 from .cleaning import ROW_ID, actors, cleaned_actors
 
@@ -198,3 +199,25 @@ def geocode_department_mismatch(spark: SparkSession, tables_dir: str) -> DataFra
     return m.groupBy("nom_departement").agg(
         F.sum(N).cast("bigint").alias("matched_rows"),
         F.sum(F.when(differs, F.col(N)).otherwise(0)).cast("bigint").alias("mismatched_rows"))
+
+
+def nearest_pound_by_commune(spark: SparkSession, tables_dir: str, actor_type: str = "FOURRIERE") -> DataFrame:
+    """For every commune, the nearest one with a listed animal pound (or other ``actor_type``) and its distance.
+
+    Communes without readable coordinates get NULL, as do all if none has such an actor.
+    """
+    def degrees(column: str):
+        text = F.replace(F.col(column), F.lit(","), F.lit("."))
+        return F.when(text.rlike(r"^\s*[-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)\s*$"), text.try_cast("double")).alias(column)
+
+    checkpoint_root(spark)
+    gaz = gazetteer.dedupe_communes(communes(spark, tables_dir)).select(
+        F.col(gazetteer.INSEE_KEY).alias("id"), "nom_commune_postal", degrees("latitude"), degrees("longitude")).checkpoint(eager=True)
+    listed = actors(spark, tables_dir).where(F.upper(F.trim("Type_acteur")) == actor_type)
+    codes = cleaning.recover_postcode_town(listed).select(as_number("CP").alias("number")).distinct()
+    located = gaz.where("latitude IS NOT NULL AND longitude IS NOT NULL").withColumn("number", as_number("id"))
+    served = located.join(codes, "number", "left_semi").drop("number").checkpoint(eager=True)
+    own = served.select("id", F.col("id").alias("nearest_id"), F.lit(0.0).alias("distance_km"))
+    others = nearest.nearest(located.join(served, "id", "left_anti"), served)
+    return gaz.join(own.unionByName(others), "id", "left").select(
+        F.col("id").alias(gazetteer.INSEE_KEY), "nom_commune_postal", F.col("nearest_id").alias("nearest_code"), "distance_km")

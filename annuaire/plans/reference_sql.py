@@ -618,6 +618,64 @@ SELECT Code_final, Code_present, candidate, n_rows,
        CAST(count(*) OVER (PARTITION BY Code_final, Code_present) AS BIGINT) AS n_candidates
 FROM found"""
 
+# Every listed organisation with its registry entry.
+ACTOR_DIRECTORY_SQL = CLEANED + """,
+listed AS (
+  SELECT Code_present = 'RNA' AS club, CASE WHEN Code_present = 'RNA' THEN upper(Code_final) ELSE left(Code_final, 9) END AS organisation,
+         count(*) AS n_rows, count(DISTINCT source_path) AS n_lists, min(list_date) AS first_listed, max(list_date) AS last_listed
+  FROM cleaned WHERE Code_present IN ('SIRET', 'SIREN', 'RNA') GROUP BY 1, 2),
+clubs AS (
+  SELECT * FROM associations QUALIFY row_number() OVER (PARTITION BY upper(id) ORDER BY id, id_ex NULLS LAST, siret NULLS LAST,
+    date_creat NULLS LAST, date_disso NULLS LAST, titre NULLS LAST, objet NULLS LAST, position NULLS LAST, adrs_codepostal NULLS LAST,
+    adrs_libcommune NULLS LAST, adrg_complemid NULLS LAST, adrg_complemgeo NULLS LAST, adrg_libvoie NULLS LAST, adrg_distrib NULLS LAST) = 1),
+seats AS (
+  SELECT * FROM establishments WHERE etablissementSiege = 'true' QUALIFY row_number() OVER (PARTITION BY siren ORDER BY siret) = 1)
+SELECT organisation, CASE WHEN club THEN titre ELSE denominationUniteLegale END AS registered_name,
+  CASE WHEN club THEN CASE WHEN c.id IS NOT NULL THEN c.date_disso IS NULL END ELSE etatAdministratifUniteLegale = 'A' END AS active,
+  CASE WHEN club THEN adrs_codepostal ELSE codePostalEtablissement END AS postcode,
+  CASE WHEN club THEN adrs_libcommune ELSE libelleCommuneEtablissement END AS town, n_rows, n_lists, first_listed, last_listed
+FROM listed LEFT JOIN clubs c ON club AND upper(c.id) = organisation LEFT JOIN legal_units u ON NOT club AND u.siren = organisation
+LEFT JOIN seats s ON NOT club AND s.siren = organisation"""
+
+# State of each identified organisation on the day of its list.
+STATUS_WHEN_LISTED_SQL = CLEANED + f""",
+dated AS (
+  SELECT upper(siret) AS k, dateCreationEtablissement AS d, 0 AS closing FROM establishments
+  UNION ALL SELECT upper(siret), dateDernierTraitementEtablissement, 1 FROM establishments WHERE etatAdministratifEtablissement = 'F'
+  UNION ALL SELECT upper(siren), dateCreationUniteLegale, 0 FROM legal_units
+  UNION ALL SELECT upper(siren), dateDernierTraitementUniteLegale, 1 FROM legal_units WHERE etatAdministratifUniteLegale = 'C'
+  UNION ALL SELECT upper(id), date_creat, 0 FROM associations
+  UNION ALL SELECT upper(id), date_disso, 1 FROM associations
+  UNION ALL SELECT upper(id), date_disso, 1 FROM registry_history),
+events AS (
+  SELECT k, TRY_CAST(left(d, 10) AS DATE) AS day, closing FROM dated
+  WHERE regexp_full_match(left(d, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND left(d, 10) <> '0001-01-01'),
+numbered AS (
+  SELECT *, row_number() OVER () AS n FROM cleaned WHERE Code_present IN ('SIRET', 'SIREN', 'RNA')),
+past AS (
+  SELECT n, day, closing FROM numbered JOIN events ON k = upper(Code_final) AND day <= list_date
+  QUALIFY row_number() OVER (PARTITION BY n ORDER BY day DESC, closing DESC) = 1),
+earliest AS (
+  SELECT k, closing FROM events WHERE day IS NOT NULL QUALIFY row_number() OVER (PARTITION BY k ORDER BY day, closing) = 1)
+SELECT {ROW_ID}, list_date, Code_present, Code_final, past.day AS event_date,
+  CASE past.closing WHEN 0 THEN 'active' WHEN 1 THEN 'closed' ELSE CASE earliest.closing WHEN 0 THEN 'not created' WHEN 1 THEN 'active' END END AS status
+FROM numbered LEFT JOIN past USING (n) LEFT JOIN earliest ON earliest.k = upper(Code_final)"""
+
+# The nearest commune with a pound, comparing all pairs.
+NEAREST_POUND_BY_COMMUNE_SQL = _with(CLEANED_ACTORS_CTE, GAZETTEER_CTE) + """,
+places AS (
+  SELECT code_commune_INSEE AS id, nom_commune_postal, TRY_CAST(replace(latitude, ',', '.') AS DOUBLE) AS lat,
+         TRY_CAST(replace(longitude, ',', '.') AS DOUBLE) AS lon FROM gaz),
+served AS (
+  SELECT * FROM places WHERE lat IS NOT NULL AND lon IS NOT NULL AND TRY_CAST(id AS DOUBLE) IN (
+    SELECT TRY_CAST(CP AS DOUBLE) FROM cleaned WHERE upper(trim(Type_acteur, ' ')) = 'FOURRIERE' AND TRY_CAST(CP AS DOUBLE) IS NOT NULL)),
+pairs AS (
+  SELECT p.id, s.id AS nearest_code, CASE WHEN p.id = s.id THEN 0 ELSE 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(s.lat - p.lat) / 2), 2)
+    + cos(radians(p.lat)) * cos(radians(s.lat)) * pow(sin(radians(s.lon - p.lon) / 2), 2)))) END AS distance_km
+  FROM places p, served s WHERE p.lat IS NOT NULL AND p.lon IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY p.id ORDER BY p.id <> s.id, distance_km, s.id) = 1)
+SELECT places.id AS code_commune_INSEE, nom_commune_postal, nearest_code, distance_km FROM places LEFT JOIN pairs USING (id)"""
+
 REFERENCE_SQL = {
     "identify_codes": IDENTIFY_CODES_SQL,
     "recover_postcode_town": RECOVER_POSTCODE_TOWN_SQL,
@@ -689,4 +747,7 @@ SELECT nom_departement, CAST(count(Code_final) AS BIGINT) AS count_code FROM geo
     "geocode_department_mismatch": GEOCODE_DEPARTMENT_MISMATCH_SQL,
     "registry_coverage_by_list": REGISTRY_COVERAGE_BY_LIST_SQL,
     "truncated_code_candidates": TRUNCATED_CODE_CANDIDATES_SQL,
+    "actor_directory": ACTOR_DIRECTORY_SQL,
+    "status_when_listed": STATUS_WHEN_LISTED_SQL,
+    "nearest_pound_by_commune": NEAREST_POUND_BY_COMMUNE_SQL,
 }

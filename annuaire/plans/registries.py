@@ -50,14 +50,23 @@ def _upper(c: str):
 # -- the three-registry check ------------------------------------------------
 
 def _three_registry_matches(spark: SparkSession, tables_dir: str):
-    assoc = _registry(spark, tables_dir, "associations")
-    units = _registry(spark, tables_dir, "legal_units")
-    sites = _registry(spark, tables_dir, "establishments")
+    """Lookup of distinct keys in all three registries, each of which is read once."""
+    def entries(name: str, key: str, *columns: str) -> DataFrame:
+        return _registry(spark, tables_dir, name).select(F.lit(name).alias("registry"), _upper(key).alias(K), *columns)
+
+    stacked = entries("associations", "id", "id", "date_disso") \
+        .unionByName(entries("legal_units", "siren", "siren"), allowMissingColumns=True) \
+        .unionByName(entries("establishments", "siret", "siret"), allowMissingColumns=True)
 
     def per_key(keys: DataFrame) -> DataFrame:
-        m = left_lookup(keys, {K: _upper("id")}, assoc, {"id": "id", "date_disso": "date_disso"}, "rna_bdd")
-        m = left_lookup(m, {K: _upper("siren")}, units, {"siren": "siren"}, "siren_bdd")
-        return left_lookup(m, {K: _upper("siret")}, sites, {"siret": "siret"}, "siret_bdd")
+        found = stacked.join(keys.select(K), K, "left_semi").checkpoint(eager=True)
+
+        def of(name: str) -> DataFrame:
+            return found.where(F.col("registry") == name)
+
+        m = left_lookup(keys, {K: F.col(K)}, of("associations"), {"id": "id", "date_disso": "date_disso"}, "rna_bdd")
+        m = left_lookup(m, {K: F.col(K)}, of("legal_units"), {"siren": "siren"}, "siren_bdd")
+        return left_lookup(m, {K: F.col(K)}, of("establishments"), {"siret": "siret"}, "siret_bdd")
 
     return per_key
 

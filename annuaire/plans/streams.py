@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.upsert import UpsertStore
+from ..operators.upsert import upsert_table
 from ..session import work_path
 from ..sources.tables import ACTOR_COLUMNS, ACTOR_TEXT_COLUMNS, read_table
 from ..streaming import jobs
@@ -44,13 +44,13 @@ def stream_department_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_list_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """On-time actor rows per list date, late rows diverted to a side table."""
+    """On-time actor rows per list date; late rows and released days go to side tables."""
     base = work_path(spark, "stream-days")
-    counts_q, late_q = jobs.list_day_count_streams(spark, tables_dir, f"{base}/days", f"{base}/late",
+    counts_q, late_q = jobs.list_day_count_streams(spark, tables_dir, f"{base}/days", f"{base}/late", f"{base}/released",
                                                    f"{base}/checkpoint", glob="actors_raw.parquet")
     jobs.run(counts_q)
     jobs.run(late_q)
-    return jobs.latest_per_day(jobs.read_epochs(spark, f"{base}/days"))
+    return jobs.latest_epoch(jobs.read_epochs(spark, f"{base}/days")).select(*jobs.DAY_COLUMNS)
 
 
 def stream_dedupe_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,9 +62,9 @@ def stream_dedupe_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_upsert_clean_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arriving actor rows merged into a keyed cleaned table."""
-    store_path, ck = _paths(spark, "stream-upsert")
-    jobs.run(jobs.upsert_stream(spark, tables_dir, store_path, ck, glob="actors_raw.parquet"))
-    return UpsertStore(spark, store_path).table()
+    sink, ck = _paths(spark, "stream-upsert")
+    jobs.run(jobs.upsert_stream(spark, tables_dir, sink, ck, glob="actors_raw.parquet"))
+    return jobs.upserted_rows(spark, sink)
 
 
 def stream_pdf_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +78,8 @@ def stream_pdf_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_clean_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The keyed cleaned table after merging all delivered actor rows into an empty store."""
-    store = UpsertStore(spark, work_path(spark, "upsert"))
-    store.merge(read_table(spark, tables_dir, "actors_raw"), "actors_raw")
-    return store.table()
+    """One cleaned row per file, page and row, the latest delivery replacing earlier ones.
+
+    The result doesn't depend on batches; :func:`stream_upsert_clean_actors` reaches it delivery by delivery.
+    """
+    return upsert_table(read_table(spark, tables_dir, "actors_raw"))

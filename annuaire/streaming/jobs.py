@@ -23,12 +23,13 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.identifiers import NOT_FOUND
 from ..functions.numbers import MICROS_PER_DAY, micros_after_midnight_utc
 from ..operators import cleaning, extraction, gazetteer
-from ..operators.upsert import UpsertStore
+from ..operators.upsert import KEY, OUTPUT_COLUMNS, upsert_table
 from ..sources.outputs import finished_attempts, mark_attempt
 from ..sources.tables import ACTOR_COLUMNS, ACTOR_SCHEMA, ACTOR_TEXT_COLUMNS, EXTRACTED_SCHEMA, stream_table
 
 CLEAN_COLUMNS = ("source_path", "page_no", "row_no", "received_at", "Code_present", "Code_final", "CP", "Ville")
 EPOCH = "epoch"
+DAY_COLUMNS = ("list_date", "n_rows", "identified_rows")
 
 
 def _start(writer, checkpoint: str, trigger: dict | None, state_partitions: int | None = None,
@@ -130,40 +131,48 @@ def latest_epoch(df: DataFrame) -> DataFrame:
     return df.join(F.broadcast(last), df[EPOCH] == last["__last"]).drop("__last", EPOCH)
 
 
-def list_day_count_streams(spark: SparkSession, folder: str, sink: str, late_sink: str, checkpoint: str,
+def list_day_count_streams(spark: SparkSession, folder: str, sink: str, late_sink: str, released_sink: str, checkpoint: str,
                            late_days: int = 30, glob: str = "*.parquet", trigger: dict | None = None,
                            max_files_per_trigger: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
-    """Daily on-time counts per list date, and a side table of late rows.
+    """Daily on-time counts per list date, with side tables of late rows and of released days.
 
     A row is on time when it arrives at most ``late_days`` days after midnight
     UTC of its list date. The test is per row, so no arrival order can let a
-    late row count or drop an on-time one. On-time rows are counted per list
-    date in a one-day window; the aggregation state holds one row per calendar
-    day, which stays small whatever the number of rows. Updated counts are
-    written after each batch; the newest value of each day is its count, and a
-    day stops changing once ``late_days`` have passed since it.
+    late row count or drop an on-time one. The counts are the aggregation state:
+    one row per calendar day, which stays small whatever the number of rows, so
+    that all days are written after each batch.
+
+    A day is released once some row arrived more than ``late_days`` days after
+    it. On-time rows that are read later than that correct its counts, and the
+    day is released again. ``released_sink`` holds every release.
     """
     rows = cleaning.identify_codes(actor_stream(spark, folder, glob, max_files_per_trigger))
     on_time = micros_after_midnight_utc("received_at", "list_date") <= late_days * MICROS_PER_DAY
     late = rows.where(~on_time).select(*ACTOR_COLUMNS)
     late_q = _start(late.writeStream.format("parquet").option("path", late_sink), f"{checkpoint}/late", trigger)
-    timely = rows.where(on_time).withColumn("__event", F.timestamp_seconds(F.unix_date("list_date") * 86400))
-    days = timely.groupBy(F.window("__event", "1 day")).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("Code_present") != NOT_FOUND).alias("identified_rows"))
-    days = days.select(F.date_from_unix_date((F.unix_seconds(F.col("window.start")) / 86400).cast("int"))
-                       .alias("list_date"), "n_rows", "identified_rows")
-    write = epoch_writer(sink, lambda batch, _: batch)
-    count_q = _start(days.writeStream.outputMode("update").foreachBatch(write), f"{checkpoint}/days", trigger,
-                     _small_state_partitions(spark), spark)
-    return count_q, late_q
+    days = rows.groupBy("list_date").agg(
+        F.count_if(on_time).alias("n_rows"), F.count_if(on_time & (F.col("Code_present") != NOT_FOUND)).alias("identified_rows"),
+        F.max("received_at").alias("last_received"))
+    write_days = epoch_writer(sink, lambda batch, _: batch.where("n_rows > 0").drop("last_received"))
 
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch.persist()
+        try:
+            write_days(batch, epoch_id)
+            latest = batch.agg(F.max("last_received").alias("latest"))
+            over = micros_after_midnight_utc("latest", "list_date") > late_days * MICROS_PER_DAY
+            done = batch.where("n_rows > 0").join(F.broadcast(latest), how="cross").where(over).select(*DAY_COLUMNS)
+            if epoch_id:
+                # Counts only grow, so that a day with the same counts is already released.
+                earlier = read_epochs(batch.sparkSession, released_sink).where(F.col(EPOCH) < epoch_id)
+                done = done.join(earlier.select(*DAY_COLUMNS), [*DAY_COLUMNS], "left_anti")
+            epoch_writer(released_sink, lambda rows, _: rows)(done, epoch_id)
+        finally:
+            batch.unpersist()
 
-def latest_per_day(df: DataFrame) -> DataFrame:
-    """The newest value of each list date from an update-mode changelog."""
-    best = df.groupBy("list_date").agg(F.max(F.struct(EPOCH, "n_rows", "identified_rows")).alias("__b"))
-    return best.select("list_date", F.col("__b.n_rows").alias("n_rows"),
-                       F.col("__b.identified_rows").alias("identified_rows"))
+    count_q = _start(days.writeStream.outputMode("complete").foreachBatch(write), f"{checkpoint}/days", trigger,
+                     _small_state_partitions(spark), spark)
+    return count_q, late_q
 
 
 def row_fingerprint(df: DataFrame, columns) -> "F.Column":
@@ -198,20 +207,25 @@ def dedupe_stream(spark: SparkSession, folder: str, sink: str, checkpoint: str,
     return _start(writer, checkpoint, trigger)
 
 
-def upsert_stream(spark: SparkSession, folder: str, store_path: str, checkpoint: str, glob: str = "*.parquet",
-                  trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                  compact_every: int | None = 10) -> StreamingQuery:
-    """Merge each micro-batch into a keyed cleaned table; a replayed epoch is skipped.
+def upsert_stream(spark: SparkSession, folder: str, sink: str, checkpoint: str, glob: str = "*.parquet",
+                  trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep one cleaned row per delivery key up to date.
 
-    The table is compacted every ``compact_every`` micro-batches.
+    The winning delivery of each key is the aggregation state, kept in the
+    checkpoint; after each batch the rows of changed keys are written. Read them
+    with :func:`upserted_rows`.
     """
-    store = UpsertStore(spark, store_path, compact_every=compact_every)
+    rows = upsert_table(actor_stream(spark, folder, glob, max_files_per_trigger))
+    write = epoch_writer(sink, lambda batch, _: batch)
+    return _start(rows.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        store.merge(batch, f"epoch-{epoch_id}")
 
-    stream = actor_stream(spark, folder, glob, max_files_per_trigger)
-    return _start(stream.writeStream.foreachBatch(merge), checkpoint, trigger)
+def upserted_rows(spark: SparkSession, sink: str) -> DataFrame:
+    """The newest row of each delivery key that :func:`upsert_stream` wrote."""
+    rows = read_epochs(spark, sink)
+    rest = [c for c in OUTPUT_COLUMNS if c not in KEY]
+    newest = rows.groupBy(*KEY).agg(F.max(F.struct(EPOCH, *rest)).alias("newest"))
+    return newest.select(*KEY, *[F.col(f"newest.{c}") for c in rest])
 
 
 def pdf_ingest_stream(spark: SparkSession, folder: str, sink: str, quarantine: str, checkpoint: str,

@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 
 from annuaire.operators.clusters import component_roots
-from annuaire.operators.upsert import UpsertStore
 from annuaire.plans import cleaning, jobs, registries
 from annuaire.streaming.jobs import attempt_path, epoch_writer, read_epochs
 
@@ -30,16 +29,6 @@ def test_half_written_epoch_is_not_read(spark):
     assert sorted(r.id for r in read_epochs(spark, path).collect()) == list(range(100))
 
 
-def test_half_written_upsert_batch_is_merged_again(spark):
-    raw = cleaning.actors(spark, tables_dir("sf0.001"))
-    store = UpsertStore(spark, tempfile.mkdtemp(prefix="annuaire-test-"))
-    from annuaire.operators.upsert import prepare_batch
-    prepare_batch(raw).limit(3).write.parquet(f"{store._batch_dir('one')}/attempt=a0")
-    assert store.merge(raw, "one")
-    assert not store.merge(raw, "one")
-    assert store.table().count() == raw.select("source_path", "page_no", "row_no").distinct().count()
-
-
 def test_exported_town_with_line_break_stays_one_row(spark):
     like = tables_dir("sf0.001")
     rows = cleaning.actors(spark, like).limit(2).withColumns({"Ville_1": _text('ST "X"\nLE HAUT'), "Code_postal": _text("38000")})

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from annuaire.operators.upsert import UpsertStore, upsert_table
+from annuaire.operators.upsert import upsert_table
 from annuaire.plans import cleaning, geocoding, registries
 from annuaire.sources.tables import ACTOR_COLUMNS, read_table
 from annuaire.streaming import jobs
@@ -46,49 +46,6 @@ def _files(folder):
     return sorted(out)
 
 
-def test_upsert_independent_of_batching_order_and_replays(spark, raw):
-    expected = rows_of(upsert_table(raw))
-    store = UpsertStore(spark, tempfile.mkdtemp(dir="/tmp") + "/store")
-    batches = [(f"p{i}", raw.where(F.abs(F.hash("source_path", "row_no", "received_at")) % 4 == i)) for i in range(4)]
-    assert store.merge_all(reversed(batches)) == 4
-    assert store.merge(batches[1][1], batches[1][0]) is False
-    assert not diff(expected, rows_of(store.table()))
-
-
-def test_upsert_resumes_after_a_stop(spark, raw):
-    path = tempfile.mkdtemp(dir="/tmp") + "/store"
-    batches = [(f"p{i}", raw.where(F.abs(F.hash("Code", "row_no")) % 3 == i)) for i in range(3)]
-    UpsertStore(spark, path).merge_all(batches[:2])
-    resumed = UpsertStore(spark, path)
-    assert resumed.merge_all(batches) == 1
-    assert not diff(rows_of(upsert_table(raw)), rows_of(resumed.table()))
-
-
-def test_older_delivery_never_replaces_newer(spark, raw):
-    store = UpsertStore(spark, tempfile.mkdtemp(dir="/tmp") + "/store")
-    latest = raw.where(F.col("received_at") >= "2025-01-01")
-    older = raw.where(F.col("received_at") < "2025-01-01")
-    store.merge(latest, "late")
-    store.merge(older, "early")
-    assert not diff(rows_of(upsert_table(raw)), rows_of(store.table()))
-
-
-def test_compaction_keeps_the_table(spark, raw):
-    store = UpsertStore(spark, tempfile.mkdtemp(dir="/tmp") + "/store")
-    batches = [(f"p{i}", raw.where(F.abs(F.hash("Code", "source_path")) % 5 == i)) for i in range(5)]
-    store.merge_all(batches[:2])
-    store.compact()
-    store.merge_all(batches[2:4])
-    store.compact()
-    store.compact()
-    store.merge_all(batches)
-    assert store.merge(batches[0][1], batches[0][0]) is False
-    assert not diff(rows_of(upsert_table(raw)), rows_of(store.table()))
-    auto = UpsertStore(spark, tempfile.mkdtemp(dir="/tmp") + "/store", compact_every=2)
-    auto.merge_all(batches)
-    assert not diff(rows_of(upsert_table(raw)), rows_of(auto.table()))
-
-
 def _run_in_two_stops(spark, start, landing):
     """Run a stream over the first files, stop, then resume over all of them."""
     files = _files(landing)
@@ -127,9 +84,9 @@ def test_department_counts_stream(spark, landing):
 
 def test_upsert_stream(spark, raw, landing):
     base = tempfile.mkdtemp(dir="/tmp")
-    _run_in_two_stops(spark, lambda src: jobs.upsert_stream(spark, src, f"{base}/store", f"{base}/ck",
+    _run_in_two_stops(spark, lambda src: jobs.upsert_stream(spark, src, f"{base}/out", f"{base}/ck",
                                                             max_files_per_trigger=1), landing)
-    assert not diff(rows_of(upsert_table(raw)), rows_of(UpsertStore(spark, f"{base}/store").table()))
+    assert not diff(rows_of(upsert_table(raw)), rows_of(jobs.upserted_rows(spark, f"{base}/out")))
 
 
 def test_registry_check_stream(spark, landing):
@@ -162,7 +119,8 @@ def test_list_day_counts_divert_late_rows(spark, raw, landing):
     base = tempfile.mkdtemp(dir="/tmp")
 
     def start(src):
-        counts_q, late_q = jobs.list_day_count_streams(spark, src, f"{base}/days", f"{base}/late", f"{base}/ck",
+        counts_q, late_q = jobs.list_day_count_streams(spark, src, f"{base}/days", f"{base}/late", f"{base}/released",
+                                                       f"{base}/ck",
                                                        max_files_per_trigger=1)
         jobs.run(late_q)
         return counts_q
@@ -173,7 +131,7 @@ def test_list_day_counts_divert_late_rows(spark, raw, landing):
     ids = cleaning.cleaning.identify_codes(on_time)
     expected = ids.groupBy("list_date").agg(F.count(F.lit(1)).alias("n_rows"),
                                             F.count_if(F.col("Code_present") != "N/A").alias("identified_rows"))
-    got = jobs.latest_per_day(jobs.read_epochs(spark, f"{base}/days"))
+    got = jobs.latest_epoch(jobs.read_epochs(spark, f"{base}/days")).select(*jobs.DAY_COLUMNS)
     assert not diff(rows_of(expected), rows_of(got))
     assert spark.read.parquet(f"{base}/late").count() == raw.count() - on_time.count()
 
@@ -200,11 +158,22 @@ def test_replayed_epoch_is_read_once(spark):
     assert sorted((r.epoch, r.n) for r in got.collect()) == [(0, 1), (0, 2), (1, 1)]
 
 
-def test_upsert_batch_with_two_attempts_counts_once(spark, raw):
-    from annuaire.operators.upsert import latest_per_key, prepare_batch
-
-    store = UpsertStore(spark, tempfile.mkdtemp(dir="/tmp") + "/store")
-    store.merge(raw, "all")
-    second_attempt = f"{store._batch_dir('all')}/attempt=a{'f' * 32}"
-    latest_per_key(prepare_batch(raw)).write.parquet(second_attempt)
-    assert not diff(rows_of(upsert_table(raw)), rows_of(store.table()))
+def test_days_are_released_and_corrected(spark, raw):
+    """One day over four deliveries: still open, released, unchanged, then corrected by a row read late."""
+    base = tempfile.mkdtemp(dir="/tmp")
+    row = raw.limit(1).drop("list_date", "received_at", "Code")
+    deliveries = [[("2024-03-01", "2024-03-02", "W123456789"), ("2024-03-01", "2024-03-31", "?")],
+                  [("2024-04-02", "2024-04-03", "?")], [("2024-04-02", "2024-04-04", "?")],
+                  [("2024-03-01", "2024-03-05", "W123456789"), ("2024-03-01", "2024-05-30", "too late")]]
+    released = []
+    for i, rows in enumerate(deliveries):
+        dated = spark.createDataFrame(rows, "day string, received string, Code string").crossJoin(row)
+        dated.withColumn("list_date", F.col("day").cast("date")).withColumn("received_at", F.col("received").cast("timestamp")) \
+            .select(*ACTOR_COLUMNS).coalesce(1).write.parquet(f"{base}/landed{i}")
+        os.makedirs(f"{base}/in", exist_ok=True)
+        os.link(_files(f"{base}/landed{i}")[0], f"{base}/in/{i}.parquet")
+        for query in jobs.list_day_count_streams(spark, f"{base}/in", f"{base}/days", f"{base}/late", f"{base}/released", f"{base}/ck"):
+            jobs.run(query)
+        released.append(sorted((str(r.list_date), r.n_rows, r.identified_rows) for r in jobs.read_epochs(spark, f"{base}/released").collect()))
+    first, corrected = ("2024-03-01", 2, 1), ("2024-03-01", 3, 2)
+    assert released == [[], [first], [first], [first, corrected, ("2024-04-02", 2, 0)]]
