@@ -13,19 +13,20 @@ import argparse
 import inspect
 import sys
 
-from .plans import analysis, cleaning, deliveries, extraction, geocoding, organisations, registries, streams
+from .plans import analysis, cleaning, deliveries, extraction, geocoding, matching, organisations, registries, streams
 from .session import build_session
 from .sources.outputs import mark_done, new_run
 
 # Helpers of the job modules that are building blocks rather than jobs.
 _NOT_JOBS = {"actors", "cleaned_actors", "communes", "extracted_cells", "identified_rows", "geocoded_counts",
-             "siren_site_rows", "cleaned_registry_check", "coded_rows", "store_deliveries"}
+             "siren_site_rows", "cleaned_registry_check", "coded_rows", "store_deliveries", "registry_flags",
+             "registry_hits", "store_lookup_tables"}
 
 
 def available_jobs() -> dict:
     """Job name -> function ``(spark, tables_dir) -> DataFrame``."""
     found = {}
-    for module in (cleaning, geocoding, registries, organisations, deliveries, extraction, analysis, streams):
+    for module in (cleaning, geocoding, registries, organisations, deliveries, matching, extraction, analysis, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_") and name not in _NOT_JOBS:
                 found[name] = fn

@@ -25,12 +25,13 @@ GEO_EXTRACT_COLUMNS = ["Code_final", "Code_present", "CP", "Ville"]
 
 
 def clean_list_files(spark: SparkSession, lists_path: str, out_dir: str, sep: str = ",",
-                     options: dict[str, str] | None = None) -> str:
+                     options: dict[str, str] | None = None, include_numagrin: bool = False) -> str:
     """Read delivered list files (header, all text), clean them, and write the full
     cleaned table (``cleaned``) and the four-column geo extract (``geo_extract``)
     as CSV in a new run under ``out_dir``; returns the run folder. ``options`` go to
-    the CSV reader, such as ``multiLine`` for cells with line breaks."""
-    cleaned = cleaning.clean_actors(read_csv(spark, lists_path, sep, options))
+    the CSV reader, such as ``multiLine`` for cells with line breaks.
+    ``include_numagrin`` recognises NUMAGRIN numbers as a kind of their own."""
+    cleaned = cleaning.clean_actors(read_csv(spark, lists_path, sep, options), include_numagrin=include_numagrin)
     run = new_run(out_dir)
     write_outputs(cleaned, {f"{run}/cleaned": (None, "csv"), f"{run}/geo_extract": (GEO_EXTRACT_COLUMNS, "csv")})
     mark_done(spark, run)

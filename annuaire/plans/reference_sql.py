@@ -676,6 +676,47 @@ pairs AS (
   QUALIFY row_number() OVER (PARTITION BY p.id ORDER BY p.id <> s.id, distance_km, s.id) = 1)
 SELECT places.id AS code_commune_INSEE, nom_commune_postal, nearest_code, distance_km FROM places LEFT JOIN pairs USING (id)"""
 
+# Town names as they are compared.
+def _plain(c: str) -> str:
+    return f"trim(regexp_replace(strip_accents(upper({c})), '[^\\p{{L}}\\p{{Nd}}]+', ' ', 'g'), ' ')"
+
+
+# The commune of each town name, comparing all pairs of names.
+LOCATE_BY_TOWN_SQL = CLEANED + f""",
+named AS (
+  SELECT DISTINCT lpad(code_commune_INSEE, 5, '0') AS code, regexp_replace({_plain('n')}, '(^| )CEDEX$', '') AS name
+  FROM (SELECT code_commune_INSEE, unnest([nom_commune_postal, libelle_acheminement]) AS n FROM communes) WHERE n IS NOT NULL),
+towns AS (
+  SELECT DISTINCT CP, Ville, regexp_replace({_plain('Ville')}, '(^| )CEDEX$', '') AS town FROM cleaned WHERE Ville <> 'N/A'),
+near AS (
+  SELECT CP, Ville, code, min(levenshtein(town, name)) AS distance FROM towns, named
+  WHERE town <> '' AND name <> '' AND abs(length(town) - length(name)) <= 2 AND levenshtein(town, name) <= 2 GROUP BY 1, 2, 3),
+ranked AS (
+  SELECT *, CP = code OR EXISTS (SELECT 1 FROM communes c WHERE lpad(c.code_commune_INSEE, 5, '0') = code AND c.code_postal = CP) AS own FROM near),
+best AS (
+  SELECT * FROM ranked QUALIFY rank() OVER (PARTITION BY CP, Ville ORDER BY own DESC, distance) = 1),
+found AS (
+  SELECT CP, Ville, count(*) AS n_communes, min(distance) AS distance, min(code) AS code FROM best GROUP BY 1, 2)
+SELECT {ROW_ID}, CP, Ville, coalesce(n_communes, 0) AS n_communes, CAST(distance AS INTEGER) AS distance,
+  CASE WHEN n_communes = 1 THEN found.code END AS code_commune_INSEE
+FROM cleaned LEFT JOIN found USING (CP, Ville)"""
+
+# Establishments at the address of rows that no registry knows.
+IDENTIFY_BY_ADDRESS_SQL = CLEANED + f""",
+unknown AS (
+  SELECT *, row_number() OVER () AS n, {_plain('Adresse')} AS a FROM cleaned
+  WHERE upper(Code_final) NOT IN (SELECT upper(id) FROM associations) AND upper(Code_final) NOT IN (SELECT upper(siren) FROM legal_units)
+    AND upper(Code_final) NOT IN (SELECT upper(siret) FROM establishments)),
+sites AS (
+  SELECT siret, codePostalEtablissement AS cp, {_plain('numeroVoieEtablissement')} AS number, {_plain('libelleVoieEtablissement')} AS street
+  FROM establishments),
+found AS (
+  SELECT n, count(*) AS n_sites, min(siret) AS siret FROM unknown JOIN sites ON sites.cp = unknown.CP AND number <> '' AND street <> ''
+    AND NOT contains(number, ' ') AND regexp_extract(a, '(?:^| )([0-9][^ ]*)', 1) = number AND contains(' ' || a || ' ', ' ' || street || ' ')
+  GROUP BY n)
+SELECT {ROW_ID}, Code_present, Code_final, CP, Adresse, coalesce(n_sites, 0) AS n_sites, CASE WHEN n_sites = 1 THEN siret END AS siret
+FROM unknown LEFT JOIN found USING (n)"""
+
 REFERENCE_SQL = {
     "identify_codes": IDENTIFY_CODES_SQL,
     "recover_postcode_town": RECOVER_POSTCODE_TOWN_SQL,
@@ -748,6 +789,8 @@ SELECT nom_departement, CAST(count(Code_final) AS BIGINT) AS count_code FROM geo
     "registry_coverage_by_list": REGISTRY_COVERAGE_BY_LIST_SQL,
     "truncated_code_candidates": TRUNCATED_CODE_CANDIDATES_SQL,
     "actor_directory": ACTOR_DIRECTORY_SQL,
+    "locate_by_town": LOCATE_BY_TOWN_SQL,
+    "identify_by_address": IDENTIFY_BY_ADDRESS_SQL,
     "status_when_listed": STATUS_WHEN_LISTED_SQL,
     "nearest_pound_by_commune": NEAREST_POUND_BY_COMMUNE_SQL,
 }

@@ -49,17 +49,41 @@ def _upper(c: str):
 
 # -- the three-registry check ------------------------------------------------
 
-def _three_registry_matches(spark: SparkSession, tables_dir: str):
-    """Lookup of distinct keys in all three registries, each of which is read once."""
-    def entries(name: str, key: str, *columns: str) -> DataFrame:
-        return _registry(spark, tables_dir, name).select(F.lit(name).alias("registry"), _upper(key).alias(K), *columns)
+# Key and further columns that the three-registry check takes from each registry.
+CHECKED = {"associations": ("id", "id", "date_disso"), "legal_units": ("siren", "siren"), "establishments": ("siret", "siret")}
 
-    stacked = entries("associations", "id", "id", "date_disso") \
-        .unionByName(entries("legal_units", "siren", "siren"), allowMissingColumns=True) \
-        .unionByName(entries("establishments", "siret", "siret"), allowMissingColumns=True)
 
+def _entries(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    key, *columns = CHECKED[name]
+    return _registry(spark, tables_dir, name).select(_upper(key).alias(K), *columns)
+
+
+def store_lookup_tables(spark: SparkSession, tables_dir: str, prefix: str, buckets: int = 256) -> None:
+    """Store the three registries as tables ``<prefix>_<registry>``, bucketed and sorted by lookup key.
+
+    A check against them shuffles and sorts the identifiers asked for and never a registry, which
+    pays off when snapshots are checked often, as streams do. ``buckets`` should leave each
+    registry's buckets at some hundred megabytes. The tables belong to the caller.
+    """
+    for name in CHECKED:
+        entries = _entries(spark, tables_dir, name).repartition(buckets, K)
+        entries.write.bucketBy(buckets, K).sortBy(K).saveAsTable(f"{prefix}_{name}")
+
+
+def registry_hits(spark: SparkSession, tables_dir: str, keys: DataFrame, lookup: str | None = None) -> DataFrame:
+    """Entries of the three registries for ``keys``, each registry being read once; ``lookup`` names stored lookup tables."""
+    wanted, parts = keys.select(K), None
+    for name in CHECKED:
+        entries = spark.table(f"{lookup}_{name}") if lookup else _entries(spark, tables_dir, name)
+        part = entries.join(wanted, K, "left_semi").withColumn("registry", F.lit(name))
+        parts = part if parts is None else parts.unionByName(part, allowMissingColumns=True)
+    return parts
+
+
+def _three_registry_matches(spark: SparkSession, tables_dir: str, lookup: str | None = None):
+    """Lookup of distinct keys in all three registries."""
     def per_key(keys: DataFrame) -> DataFrame:
-        found = stacked.join(keys.select(K), K, "left_semi").checkpoint(eager=True)
+        found = registry_hits(spark, tables_dir, keys, lookup).checkpoint(eager=True)
 
         def of(name: str) -> DataFrame:
             return found.where(F.col("registry") == name)
@@ -75,16 +99,18 @@ REGISTRY_CHECK_COLUMNS = (*ROW_ID, "Code_present", "Code_final", "id", "date_dis
                           "siren", "siren_bdd", "siret", "siret_bdd")
 
 
-def registry_check_all(spark: SparkSession, tables_dir: str, raw: DataFrame | None = None) -> DataFrame:
+def registry_check_all(spark: SparkSession, tables_dir: str, raw: DataFrame | None = None,
+                       lookup: str | None = None) -> DataFrame:
     """Every actor row checked against associations, legal units and establishments.
 
     Each registry row matching the upper-cased Code_final yields its own row, so
     a row appears (association matches) x (unit matches) x (site matches) times,
     each counted at least once; misses leave NULLs, never 'NON'. ``raw`` replaces
-    the stored actor rows (for instance with one micro-batch of a stream).
+    the stored actor rows (for instance with one micro-batch of a stream), and
+    ``lookup`` names tables of :func:`store_lookup_tables` to check against.
     """
     rows = identified_rows(spark, tables_dir, raw=raw)
-    out = attach_per_key(rows, K, _three_registry_matches(spark, tables_dir))
+    out = attach_per_key(rows, K, _three_registry_matches(spark, tables_dir, lookup))
     return out.select(*REGISTRY_CHECK_COLUMNS)
 
 
@@ -331,7 +357,7 @@ def sites_per_actor_siren(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- counts without fan-out joins ---------------------------------------------
 
-def _registry_flags(spark: SparkSession, tables_dir: str, keys: DataFrame) -> DataFrame:
+def registry_flags(spark: SparkSession, tables_dir: str, keys: DataFrame) -> DataFrame:
     assoc = _registry(spark, tables_dir, "associations")
     units = _registry(spark, tables_dir, "legal_units")
     sites = _registry(spark, tables_dir, "establishments")
@@ -344,7 +370,7 @@ def registry_match_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per identifier kind: actor rows, and rows found in each registry and in any."""
     rows = identified_rows(spark, tables_dir)
     counts = rows.groupBy("Code_present", K).agg(F.count(F.lit(1)).alias("n"))
-    joined = _registry_flags(spark, tables_dir, counts)
+    joined = registry_flags(spark, tables_dir, counts)
     any_found = F.col("rna_found") | F.col("siren_found") | F.col("siret_found")
 
     def rows_where(cond):
@@ -363,7 +389,7 @@ def registry_hit_by_department(spark: SparkSession, tables_dir: str) -> DataFram
     rows = identified_rows(spark, tables_dir, with_address=True)
     counts = rows.groupBy("CP", K).agg(F.count(F.lit(1)).alias("n"))
     found = F.col("rna_found") | F.col("siren_found") | F.col("siret_found")
-    per_cp = _registry_flags(spark, tables_dir, counts).groupBy("CP").agg(
+    per_cp = registry_flags(spark, tables_dir, counts).groupBy("CP").agg(
         F.sum("n").alias("n"), F.sum(F.when(found, F.col("n")).otherwise(0)).alias("found"))
     g = gazetteer.geocode_counts(per_cp, communes(spark, tables_dir))
     return g.groupBy("nom_departement").agg(F.sum("n").cast("bigint").alias("n_rows"),
@@ -482,7 +508,7 @@ def registry_coverage_by_list(spark: SparkSession, tables_dir: str) -> DataFrame
     rows = identified_rows(spark, tables_dir)
     counts = rows.groupBy("source_path", K, "Code_present").agg(F.count(F.lit(1)).alias("n"))
     found = F.col("rna_found") | F.col("siren_found") | F.col("siret_found")
-    joined = _registry_flags(spark, tables_dir, counts)
+    joined = registry_flags(spark, tables_dir, counts)
     return joined.groupBy("source_path").agg(
         F.sum("n").cast("bigint").alias("n_rows"),
         F.sum(F.when(F.col("Code_present") != NOT_FOUND, F.col("n")).otherwise(0)).cast("bigint")
@@ -496,24 +522,21 @@ def truncated_code_candidates(spark: SparkSession, tables_dir: str) -> DataFrame
     For each distinct truncated Code_final (kinds SIRET13..SIRET10 against
     establishment SIRETs, SIREN8..SIREN5 against legal-unit SIRENs), every
     registry identifier starting with it, exact text, with the number of actor
-    rows carrying the code and of candidates found. One equi-join per
-    truncation length on the registry key's prefix, against the distinct codes.
+    rows carrying the code and of candidates found. Registry identifiers are
+    listed under all their beginnings of these lengths, so that each table is
+    read once and one join finds the codes of every length.
     """
     ids = cleaning.identify_codes(actors(spark, tables_dir))
     truncated = ids.where(F.col("Code_present").rlike("^(SIRET1[0-3]|SIREN[5-8])$"))
     codes = truncated.groupBy("Code_final", "Code_present").agg(F.count(F.lit(1)).alias("n_rows"))
-    sites = _registry(spark, tables_dir, "establishments").select(F.col("siret").alias("candidate"))
-    units = _registry(spark, tables_dir, "legal_units").select(F.col("siren").alias("candidate"))
-    parts = []
-    for kind, n, registry in [*((f"SIRET{n}", n, sites) for n in (13, 12, 11, 10)),
-                              *((f"SIREN{n}", n, units) for n in (8, 7, 6, 5))]:
-        prefixes = registry.where(F.length("candidate") > n).select(
-            F.substring("candidate", 1, n).alias("Code_final"), "candidate")
-        parts.append(codes.where(F.col("Code_present") == kind).join(prefixes, "Code_final", "inner"))
-    found = parts[0]
-    for p in parts[1:]:
-        found = found.unionByName(p)
-    found = found.distinct()
-    per_code = found.groupBy("Code_final", "Code_present").agg(F.count(F.lit(1)).alias("n_candidates"))
-    return found.join(per_code, ["Code_final", "Code_present"]).select(
-        "Code_final", "Code_present", "candidate", "n_rows", "n_candidates")
+
+    def beginnings(name: str, key: str, kind: str, lengths: range) -> DataFrame:
+        starts = F.array(*[F.struct(F.lit(f"{kind}{n}").alias("Code_present"), F.when(F.length(key) > n, F.left(key, F.lit(n))).alias("Code_final"))
+                           for n in lengths])
+        return _registry(spark, tables_dir, name).select(F.col(key).alias("candidate"), F.inline(starts)).where("Code_final IS NOT NULL")
+
+    index = beginnings("establishments", "siret", "SIRET", range(10, 14)).unionByName(beginnings("legal_units", "siren", "SIREN", range(5, 9)))
+    found = codes.join(index, ["Code_final", "Code_present"]).distinct()
+    # At most ten thousand identifiers have the same beginning.
+    return found.select("Code_final", "Code_present", "candidate", "n_rows",
+                        F.expr("count(*) OVER (PARTITION BY Code_final, Code_present)").alias("n_candidates"))

@@ -98,13 +98,15 @@ def clean_stream(spark: SparkSession, folder: str, sink: str, checkpoint: str, g
 
 def registry_check_stream(spark: SparkSession, folder: str, tables_dir: str, sink: str, checkpoint: str,
                           glob: str = "*.parquet", trigger: dict | None = None,
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None, lookup: str | None = None) -> StreamingQuery:
     """Check each micro-batch of actor rows against the registry snapshots of
-    ``tables_dir``, with the batch job's key-first lookups."""
+    ``tables_dir``, with the batch job's key-first lookups. ``lookup`` names tables of
+    :func:`~annuaire.plans.registries.store_lookup_tables`, which spare a long-running
+    stream from shuffling the registries for every batch."""
     from ..plans.registries import registry_check_all
 
     stream = actor_stream(spark, folder, glob, max_files_per_trigger)
-    write = epoch_writer(sink, lambda batch, _: registry_check_all(batch.sparkSession, tables_dir, raw=batch))
+    write = epoch_writer(sink, lambda batch, _: registry_check_all(batch.sparkSession, tables_dir, raw=batch, lookup=lookup))
     return _start(stream.writeStream.foreachBatch(write), checkpoint, trigger)
 
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from annuaire.plans import cleaning, extraction, geocoding, organisations, registries, streams
+from annuaire.plans import cleaning, extraction, geocoding, matching, organisations, registries, streams
 from annuaire.plans.reference_sql import REFERENCE_SQL
 
 from .compare import diff, duckdb_rows, spark_rows
 from .conftest import tables_dir
 
-MODULES = (cleaning, geocoding, registries, organisations, extraction, streams)
+MODULES = (cleaning, geocoding, registries, organisations, matching, extraction, streams)
 # Jobs whose row order is part of the result.
 ORDERED = {"count_by_code_kind", "count_by_code_prefix", "count_by_department", "top_departments"}
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import re
+import uuid
 
 import numpy as np
 import pytest
@@ -101,6 +102,24 @@ def test_each_registry_is_read_once(spark, folder, monkeypatch):
         assert len(re.findall(rf"Relation \[[^\]]*{own}", text)) == 1
 
 
+def test_stored_lookup_tables_are_joined_without_a_shuffle(spark, folder):
+    prefix = f"lookup_{uuid.uuid4().hex}"
+    registries.store_lookup_tables(spark, folder, prefix, buckets=8)
+    assert found(registries.registry_check_all(spark, folder, lookup=prefix), "row_no", "id", "siren", "siret") == found(
+        registries.registry_check_all(spark, folder), "row_no", "id", "siren", "siret")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        keys = spark.createDataFrame([(CLUB,), (SITE,)], f"{registries.K} string")
+        plan = registries.registry_hits(spark, folder, keys, prefix)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Only the keys are exchanged, once for each of the three joins.
+    assert plan.count("Exchange hashpartitioning") == 3 and plan.count("Bucketed: true") == 3
+    for name in registries.CHECKED:
+        spark.sql(f"DROP TABLE {prefix}_{name}")
+
+
 def test_sites_of_a_unit(spark, folder):
     # Of two sites in one postcode the smaller siret stays, and of two actor rows the smaller type.
     rows = found(registries.siren_sites(spark, folder), "Code_final", "CP", "Type_acteur", "CP_actor", "siret", "Ville")
