@@ -15,7 +15,8 @@ rendered text comes turn by turn: joined in order it is the transcript.
 
 Edge cases: a missing role may become any role at a small cost; a missing text is
 empty; turns without a number come first; turns of equal number are ordered by role and text; repeated turns stay and
-are merged; rows without ``conv_id`` form one conversation.
+are merged; rows without ``conv_id`` form one conversation; turn markers
+inside a text are broken up by a space.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ MERGE, RELABEL, LABEL_UNKNOWN, INSERT = 1.0, 2.0, 0.5, 3.0
 # Rows to a block, at most.
 BLOCK_TURNS = 500
 OPEN, CLOSE = "<|im_start|>{}\n", "<|im_end|>\n"
+# How turn markers begin, and what a text gets instead so that it can't begin or end a turn.
+MARKER, HARMLESS = "<|im_", "< |im_"
 
 
 @cache
@@ -164,4 +167,4 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     return each.select("conv_id", F.struct("block", F.col("pos").alias("turn")).alias("place"), F.col("col.turns.turn").alias("turn"),
                        F.get(F.array(*map(F.lit, ROLES)), F.col("col.roles")).alias("role"), F.col("col.turns.was").alias("was"),
                        F.element_at(count, step).alias("inserted"), (F.col("col.before") == F.col("col.roles")).alias("merged"),
-                       F.concat(F.element_at(lead, step), F.col("col.turns.text"), end).alias("rendered"))
+                       F.concat(F.element_at(lead, step), F.replace(F.col("col.turns.text"), F.lit(MARKER), F.lit(HARMLESS)), end).alias("rendered"))

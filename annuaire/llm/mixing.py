@@ -21,6 +21,7 @@ together; children without positive weight get nothing.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,11 +52,13 @@ def _weight(level: str, weights: Mapping[str, Mapping[str, float]]) -> Column:
 def leaf_budgets(supply: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str, float]],
                  total: float, max_epochs: int) -> DataFrame:
     """``supply`` (a row per leaf: the levels and ``tokens``) with the ``budget`` of each leaf."""
-    budgets = supply.withColumn("budget", F.lit(float(total)))
+    # What lies below a node without weight can't be used, at whatever depth that node is.
+    usable = reduce(Column.__and__, [_weight(level, weights) > 0 for level in levels], F.lit(True))
+    budgets = supply.withColumn("budget", F.lit(float(total))).withColumn("usable", F.when(usable, F.col("tokens")).otherwise(0))
     for depth, level in enumerate(levels):
         parent, node = Window.partitionBy(_path(levels[:depth])), _path(levels[:depth + 1])
         children = budgets.groupBy(node.alias("node"), *levels[:depth + 1]).agg(
-            F.sum("tokens").alias("room"), F.first("budget").alias("whole"))
+            F.sum("usable").alias("room"), F.first("budget").alias("whole"))
         weight = F.greatest(_weight(level, weights), F.lit(0.0))
         children = children.withColumn("weight", weight).withColumn(
             "room", F.when(F.col("weight") > 0, F.col("room") * float(max_epochs)).otherwise(0.0))
@@ -68,7 +71,7 @@ def leaf_budgets(supply: DataFrame, levels: Sequence[str], weights: Mapping[str,
         share = F.least("room", F.coalesce(F.col("weight") * F.max("level").over(parent), F.lit(0.0)))
         shares = children.withColumn("share", F.greatest(share, F.lit(0.0))).select("node", "share")
         budgets = budgets.withColumn("node", node).join(shares, "node").withColumn("budget", F.col("share")).drop("node", "share")
-    return budgets
+    return budgets.drop("usable")
 
 
 def _order(seed: int, epoch: Column) -> Column:
