@@ -24,38 +24,41 @@ def pack(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     ``values`` holds unsigned 64-bit integers; sequence i is ``values[offsets[i]:offsets[i + 1]]``.
     """
     values = np.asarray(values, np.uint64)
-    n = len(values)
-    if n == 0:
+    if len(values) == 0:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), np.zeros(0, np.uint64)
-    at = np.arange(n)
-    left = np.repeat(offsets[1:], np.diff(offsets)) - at  # values up to the sequence's end
-    taken = np.ones(n, np.int64)
-    selector = np.full(n, ESCAPE, np.uint8)
+    # Zeros after each sequence fill up its last word.
+    sizes, room = np.diff(offsets), int(PER_WORD[0])
+    begins = offsets[:-1] + room * np.arange(len(sizes))
+    spread = np.zeros(len(values) + room * len(sizes), np.uint64)
+    spread[np.arange(len(values)) + np.repeat(begins - offsets[:-1], sizes)] = values
+    # Bits of each value; rounding may count one too many beyond 53 bits, which costs space only.
+    widths = np.frexp(spread.astype(np.float64))[1].astype(np.uint8)
+    selector = np.full(len(spread), ESCAPE, np.uint8)
+    widest, span = widths, 1  # the widest of the next ``span`` values
     for s in range(len(PER_WORD) - 1, -1, -1):
-        small = values < (1 << int(BITS[s]))
-        if not small.any():
-            break  # narrower selectors fit even less
-        # Distance to the next value too wide for this selector.
-        stop = np.minimum.accumulate(np.where(small, n, at)[::-1])[::-1]
-        run = np.minimum(stop - at, left)
-        fits = small & ((run >= PER_WORD[s]) | (run == left))
-        better = fits & (np.minimum(run, PER_WORD[s]) >= taken)
-        taken[better] = np.minimum(run, PER_WORD[s])[better]
-        selector[better] = s
+        per = int(PER_WORD[s])
+        while 2 * span <= per:
+            widest, span = np.maximum(widest[:-span], widest[span:]), 2 * span
+        reach = np.maximum(widest[:len(widest) - per + span], widest[per - span:]) if per > span else widest
+        selector[:len(reach)][reach <= BITS[s]] = s
     # Words begin where the word before ends: one step per word.
-    jump, firsts, i = (at + taken).tolist(), [], 0
-    while i < n:
-        firsts.append(i)
-        i = jump[i]
+    step, firsts, first_words = np.append(PER_WORD, [0, 1])[selector].tolist(), [], [0]
+    for i, end in zip(begins.tolist(), (begins + sizes).tolist()):
+        while i < end:
+            firsts.append(i)
+            i += step[i]
+        first_words.append(len(firsts))
     first = np.array(firsts)
-    chosen, count = selector[first], taken[first]
+    chosen = selector[first]
     words = chosen.astype(np.uint64) << np.uint64(60)
-    escaped = chosen == ESCAPE
-    words[escaped] |= np.arange(escaped.sum(), dtype=np.uint64)
-    for k in range(int(count.max())):
-        here = np.flatnonzero((count > k) & ~escaped)
-        words[here] |= values[first[here] + k] << (BITS[chosen[here]] * k).astype(np.uint64)
-    return words, np.searchsorted(first, offsets), values[first[escaped]]
+    for s in np.unique(chosen).tolist():
+        here = np.flatnonzero(chosen == s)
+        if s == ESCAPE:
+            words[here] |= np.arange(len(here), dtype=np.uint64)
+            continue
+        k = np.arange(PER_WORD[s])
+        words[here] |= np.bitwise_or.reduce(spread[first[here][:, None] + k] << (k * BITS[s]).astype(np.uint64), axis=1)
+    return words, np.array(first_words), spread[first[chosen == ESCAPE]]
 
 
 def counts(words: np.ndarray) -> np.ndarray:
@@ -81,6 +84,15 @@ def unpack(words: np.ndarray, escapes: np.ndarray, length: int) -> np.ndarray:
     return out[:length]
 
 
+def unpack_all(words: list[bytes], escapes: bytes, lengths: list[int]) -> list[np.ndarray]:
+    """The values of several sequences that share one list of escaped values."""
+    joined = np.frombuffer(b"".join(words), "<u8")
+    ends = np.cumsum([len(w) // 8 for w in words])
+    rooms = np.append(0, np.cumsum(counts(joined)))[np.append(0, ends)]
+    values = unpack(joined, np.frombuffer(escapes, "<u8"), int(rooms[-1]))
+    return [values[start:start + n] for start, n in zip(rooms.tolist(), lengths)]
+
+
 def block_offsets(words: np.ndarray) -> np.ndarray:
     """Values before each block of ``BLOCK_WORDS`` words."""
     per = counts(words)

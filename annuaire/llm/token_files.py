@@ -22,6 +22,8 @@ from __future__ import annotations
 import os
 import zlib
 from functools import cache
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,7 @@ from pyspark.sql import functions as F
 
 from .bpe import read_vocabulary
 from .pieces import PieceEncoder, slices
-from .simple8b import block_offsets, pack, unpack
+from .simple8b import block_offsets, pack, unpack_all
 
 _FILE_COLUMNS = ("shard int, start long, n_tokens long, words binary, blocks binary, escapes binary")
 
@@ -99,8 +101,11 @@ def document_checksums(collection: DataFrame) -> DataFrame:
 
     def check(batches):
         for batch in batches:
-            sums = [zlib.crc32(unpack(np.frombuffer(w, "<u8"), np.frombuffer(e, "<u8"), n).astype("<u4").tobytes())
-                    for w, e, n in zip(*(batch.column(c).to_pylist() for c in ("words", "escapes", "n_tokens")))]
+            rows = zip(*(batch.column(c).to_pylist() for c in ("escapes", "words", "n_tokens")))
+            sums = []
+            for escapes, same in groupby(rows, key=itemgetter(0)):
+                _, words, lengths = zip(*same)
+                sums += [zlib.crc32(ids.astype("<u4").tobytes()) for ids in unpack_all(words, escapes, lengths)]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("doc_id", "start", "n_tokens")), pa.array(sums, pa.int64())],
                 ["doc_id", "start", "n_tokens", "ids_crc32"])
