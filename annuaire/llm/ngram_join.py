@@ -27,6 +27,7 @@ part, and its group is named by the smallest ``doc_id`` that is there.
 
 from __future__ import annotations
 
+import math
 from contextlib import ExitStack
 
 import numpy as np
@@ -80,12 +81,18 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
         gathered, size, texts = [], 0, 0
 
         def common():
-            values, counts = np.unique(np.concatenate(gathered), return_counts=True)
-            often = counts >= max(3, texts * COMMON_SHARE)
-            n = int(often.sum())
+            values = np.concatenate(gathered)
+            gathered.clear()
+            values.sort()
+            # In sorted order, a value that comes ``least`` times equals the one so many places on.
+            least = max(3, math.ceil(texts * COMMON_SHARE))
+            early = values[:max(len(values) - least + 1, 0)]
+            often = np.unique(early[values[least - 1:] == early])
+            counts = np.searchsorted(values, often, "right") - np.searchsorted(values, often)
+            n = len(often)
             return pa.RecordBatch.from_arrays(
                 [pa.nulls(n, doc_type), *[pa.nulls(n, pa.int64())] * 3, pa.nulls(n, pa.list_(pa.int64())),
-                 _signed(values[often]), pa.array(counts[often])], names)
+                 _signed(often), pa.array(counts)], names)
 
         names, doc_type = ["doc_id", "unnamed", "n_shingles", "node", "bits", "shingle", "texts"], None
         for batch in batches:
@@ -98,10 +105,11 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
                      pa.array([_node(s) for s in sets], pa.int64()),
                      pa.array([_bits(s) for s in sets], pa.list_(pa.int64())),
                      pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())], names)
-                gathered, size, texts = gathered + sets, size + sum(map(len, sets)), texts + n
+                gathered += sets
+                size, texts = size + sum(map(len, sets)), texts + n
                 if size > COUNTED_SHINGLES:
                     yield common()
-                    gathered, size, texts = [], 0, 0
+                    size, texts = 0, 0
         if gathered:
             yield common()
 

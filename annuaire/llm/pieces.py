@@ -9,6 +9,7 @@ never holds punctuation, and no pre-token has white space after other characters
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -93,7 +94,7 @@ class PieceEncoder:
 
     def __init__(self, encode_new: Callable[[list[str]], list[list[int]]]):
         self._encode_new = encode_new
-        self._known: dict[bytes, bytes] = {}
+        self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order (unsigned 32-bit), and the offset of each text's first id."""
@@ -102,14 +103,14 @@ class PieceEncoder:
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         coded = split_at(data, starts).dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.cast(pa.large_string()).to_pylist()
         if len(self._known) > REMEMBERED_PIECES:
             self._known.clear()
         known = self._known
         new = [p for p in distinct if p not in known]
         if new:
-            found = self._encode_new([p.decode("utf-8") for p in new])
-            known.update(zip(new, (np.array(ids, np.uint32).tobytes() for ids in found)))
+            found = self._encode_new(new)
+            known.update(zip(new, (array("I", ids).tobytes() for ids in found)))
         per_piece = [known[p] for p in distinct]
         sizes = np.fromiter(map(len, per_piece), np.int64, len(per_piece)) // 4
         table = np.frombuffer(b"".join(per_piece), np.uint32)

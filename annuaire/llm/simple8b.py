@@ -41,14 +41,16 @@ def pack(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
             widest, span = np.maximum(widest[:-span], widest[span:]), 2 * span
         reach = np.maximum(widest[:len(widest) - per + span], widest[per - span:]) if per > span else widest
         selector[:len(reach)][reach <= BITS[s]] = s
-    # Words begin where the word before ends: one step per word.
-    step, firsts, first_words = np.append(PER_WORD, [0, 1])[selector].tolist(), [], [0]
-    for i, end in zip(begins.tolist(), (begins + sizes).tolist()):
-        while i < end:
-            firsts.append(i)
-            i += step[i]
-        first_words.append(len(firsts))
-    first = np.array(firsts)
+    # Words begin where the word before ends: one step per word, for all sequences at once.
+    step, ends = np.append(PER_WORD, [0, 1])[selector], begins + sizes
+    starts, open_ends, found = begins[sizes > 0], ends[sizes > 0], []
+    while len(starts):
+        found.append(starts)
+        starts = starts + step[starts]
+        more = starts < open_ends
+        if not more.all():
+            starts, open_ends = starts[more], open_ends[more]
+    first = np.sort(np.concatenate(found))
     chosen = selector[first]
     words = chosen.astype(np.uint64) << np.uint64(60)
     for s in np.unique(chosen).tolist():
@@ -58,7 +60,7 @@ def pack(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
             continue
         k = np.arange(PER_WORD[s])
         words[here] |= np.bitwise_or.reduce(spread[first[here][:, None] + k] << (k * BITS[s]).astype(np.uint64), axis=1)
-    return words, np.array(first_words), spread[first[chosen == ESCAPE]]
+    return words, np.searchsorted(first, np.append(begins, len(spread))), spread[first[chosen == ESCAPE]]
 
 
 def counts(words: np.ndarray) -> np.ndarray:
