@@ -19,6 +19,8 @@ import pyarrow as pa
 SLICE_BYTES = 8 << 20
 # Pieces whose ids a Python worker remembers before it starts afresh.
 REMEMBERED_PIECES = 400_000
+# Pieces given to a tokenizer at a time; what it returns is far larger than their ids.
+ENCODED_PIECES = 10_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -94,7 +96,7 @@ class PieceEncoder:
 
     def __init__(self, encode_new: Callable[[list[str]], list[list[int]]]):
         self._encode_new = encode_new
-        self._known: dict[str, bytes] = {}
+        self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order (unsigned 32-bit), and the offset of each text's first id."""
@@ -103,14 +105,15 @@ class PieceEncoder:
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         coded = split_at(data, starts).dictionary_encode()
-        distinct = coded.dictionary.cast(pa.large_string()).to_pylist()
+        distinct = coded.dictionary.to_pylist()
         if len(self._known) > REMEMBERED_PIECES:
             self._known.clear()
         known = self._known
         new = [p for p in distinct if p not in known]
-        if new:
-            found = self._encode_new(new)
-            known.update(zip(new, (array("I", ids).tobytes() for ids in found)))
+        for i in range(0, len(new), ENCODED_PIECES):
+            part = new[i:i + ENCODED_PIECES]
+            found = self._encode_new([p.decode("utf-8") for p in part])
+            known.update(zip(part, (array("I", ids).tobytes() for ids in found)))
         per_piece = [known[p] for p in distinct]
         sizes = np.fromiter(map(len, per_piece), np.int64, len(per_piece)) // 4
         table = np.frombuffer(b"".join(per_piece), np.uint32)
