@@ -16,11 +16,14 @@ Everything is a DataFrame expression.
 
 Edge cases: a missing text counts as empty. A text without lexicon terms is known by
 the hash of its terms as they are, and is alike (1.0) only to equal ones. Equal texts have
-equal fingerprints; repeated rows each get one.
+equal fingerprints; repeated rows and rows without ``doc_id`` each get one.
 """
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +33,8 @@ from .tables import saved, whole_text
 COMMONEST, RAREST = 0.25, 0.001
 # The lexicon has 2 ** FEWEST_BITS subsets at least.
 FEWEST_BITS = 6
+# Ranges of documents for each task of a shuffle, so that tasks get about as many documents.
+RANGES_PER_TASK = 4
 
 
 def terms(text: Column) -> Column:
@@ -40,28 +45,29 @@ def terms(text: Column) -> Column:
 def lexicon(docs: DataFrame) -> DataFrame:
     """The terms (``term``) inside the frequency band."""
     texts = docs.count()
-    counts = docs.select(F.explode(terms(whole_text())).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    # Every text has a term. An outer explode adds no filter that would compute the terms once more.
+    counts = docs.select(F.explode_outer(terms(whole_text())).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     return counts.where((F.col("n") >= max(2, texts * RAREST)) & (F.col("n") <= max(2, texts * COMMONEST))).select("term")
 
 
-def lexicon_terms(rows: DataFrame, texts: list[str], chosen: DataFrame) -> DataFrame:
+def lexicon_terms(rows: DataFrame, keys: list[str], texts: list[str], chosen: DataFrame) -> DataFrame:
     """Each of the columns ``texts`` as its sorted lexicon terms (``kept``) and a hash of all its terms (``all``).
 
-    ``doc_id`` is unique; ``chosen`` is a saved lexicon, small enough for every executor.
+    ``keys`` tell rows apart; ``chosen`` is a saved lexicon, small enough for every executor.
     """
-    others = [c for c in rows.columns if c != "doc_id" and c not in texts]
-    found = rows.select("doc_id", *others, F.array(*[terms(F.col(c)) for c in texts]).alias("found"))
+    others = [c for c in rows.columns if c not in keys and c not in texts]
+    found = rows.select(*keys, *others, F.array(*[terms(F.col(c)) for c in texts]).alias("found"))
     # Other columns go with one term only; every text has a term, if only the empty one.
     whole = F.struct(*others, F.transform("found", lambda t: F.xxhash64(F.array_sort(t))).alias("all"))
     sides = F.flatten(F.transform("found", lambda t, i: F.transform(t, lambda u: F.struct(i.alias("side"), u.alias("term")))))
-    dealt = found.select("doc_id", whole.alias("whole"), sides.alias("sides")) \
-        .select("doc_id", "whole", F.posexplode("sides").alias("pos", "each")) \
-        .select("doc_id", F.when(F.col("pos") == 0, F.col("whole")).alias("whole"), "each.side", "each.term")
+    dealt = found.select(*keys, whole.alias("whole"), sides.alias("sides")) \
+        .select(*keys, "whole", F.posexplode_outer("sides").alias("pos", "each")) \
+        .select(*keys, F.when(F.col("pos") == 0, F.col("whole")).alias("whole"), "each.side", "each.term")
     known = dealt.join(F.broadcast(chosen.withColumn("known", F.lit(True))), "term", "left").where("known OR whole IS NOT NULL")
-    kept = known.groupBy("doc_id").agg(F.first("whole", ignorenulls=True).alias("whole"), *[
+    kept = known.groupBy(*keys).agg(F.first("whole", ignorenulls=True).alias("whole"), *[
         F.sort_array(F.collect_list(F.when(F.col("known") & (F.col("side") == i), F.col("term")))).alias(c)
         for i, c in enumerate(texts)])
-    return kept.select("doc_id", *[F.col("whole")[c].alias(c) for c in others], *[
+    return kept.select(*keys, *[F.col("whole")[c].alias(c) for c in others], *[
         F.struct(F.col(c).alias("kept"), F.col("whole")["all"][i].alias("all")).alias(c) for i, c in enumerate(texts)])
 
 
@@ -111,19 +117,30 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(shared.isNull() | (used == 0), F.lit(0.0)).otherwise(F.size(F.array_intersect(ours, theirs)) / used)
 
 
-def next_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the ``next_id`` after it in ascending order, the first following the last.
+def in_ranges(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` in ranges (``part``) of ``doc_id`` that hold about as many documents each.
 
-    Ranges of ``doc_id`` are ordered apart from each other; only their ends meet.
+    The first document of a range also comes as a ``guest`` at the end of the range
+    before it, and the very first one at the end of the last range. Each document
+    thus finds its successor in its own range.
     """
-    ranged = saved(docs.select("doc_id").repartitionByRange("doc_id").withColumn("part", F.spark_partition_id()))
-    ends = ranged.groupBy("part").agg(F.min("doc_id").alias("first"))
-    after = Window.partitionBy(F.lit(0)).orderBy("part")
-    first = F.min("first").over(Window.partitionBy(F.lit(0)))
-    ends = ends.select("part", F.coalesce(F.lead("first").over(after), first).alias("follows"))  # one row per partition
-    inside = F.lead("doc_id").over(Window.partitionBy("part").orderBy("doc_id"))
-    return ranged.withColumn("inside", inside).join(F.broadcast(ends), "part") \
-        .select("doc_id", F.coalesce("inside", "follows").alias("next_id"))
+    parts = RANGES_PER_TASK * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = docs.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)], 10 * parts)).first()[0]
+    splits = [-math.inf, *sorted({0.0, *map(float, bounds or [])}), math.inf]
+    ranges = Bucketizer(splits=splits, inputCol="doc_id", outputCol="range", handleInvalid="keep")
+
+    def ranged(rows: DataFrame) -> DataFrame:
+        return ranges.transform(rows).withColumn("part", F.col("range").cast("int")).drop("range")
+
+    ids = ranged(docs.select("doc_id").where("doc_id IS NOT NULL"))
+    every = Window.partitionBy(F.lit(0))  # one row per range
+    before = F.coalesce(F.lag("part").over(every.orderBy("part")), F.max("part").over(every))
+    firsts = ids.groupBy("part").agg(F.min("doc_id").alias("doc_id")).select("doc_id", before.alias("before"))
+    places = F.array(F.struct("part", F.lit(False).alias("guest")),
+                     F.struct(F.col("before").alias("part"), F.lit(True).alias("guest")))
+    return ranged(docs.select("doc_id", whole_text().alias("text"))).join(F.broadcast(firsts), "doc_id", "left") \
+        .select("doc_id", "text", F.explode(F.when(F.col("before").isNull(), F.slice(places, 1, 1)).otherwise(places)).alias("at")) \
+        .select("doc_id", "text", "at.part", "at.guest")
 
 
 def edited_likeness(docs: DataFrame) -> DataFrame:
@@ -131,22 +148,27 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
 
     The edit replaces the last quarter of a text by the beginning of the next
     document's. Returns ``doc_id, n_chars, edited_sha256, fingerprint,
-    edited_fingerprint, near_edited, near_next``; ``doc_id`` is unique.
+    edited_fingerprint, near_edited, near_next``. Rows that repeat a ``doc_id``
+    follow each other by their texts. Rows without one form a range of their own,
+    whose last row has an empty text after it.
+
+    Texts are shuffled once, by range; all later steps stay inside the ranges.
     """
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    sizes = texts.select("doc_id", F.length("text").cast("long").alias("n_chars"))
-    follows = saved(next_documents(docs).join(sizes, "doc_id"))
-    quarter = F.floor(F.col("n_chars") / 4).cast("int")
-    wanted = follows.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("edited_id"), quarter.alias("n"))
-    heads = texts.join(wanted, "doc_id").select(F.col("edited_id").alias("doc_id"), F.expr("left(text, n)").alias("head"))
-    edited = F.concat(F.expr("left(text, length(text) - floor(length(text) / 4))"), "head")
-    rows = texts.join(heads, "doc_id").select("doc_id", "text", edited.alias("edited")) \
+    chosen = saved(lexicon(docs))
+    ordered = Window.partitionBy("part").orderBy("guest", "doc_id", "text")
+    rows = in_ranges(docs).select("*", F.row_number().over(ordered).alias("place"),
+                                  F.lead("text", 1, "").over(ordered).alias("following"))
+    n_chars = F.length("text")
+    quarter = F.floor(n_chars / 4).cast("int")
+    edited = F.concat(F.left("text", n_chars - quarter), F.left("following", quarter))
+    rows = rows.select("part", "place", "doc_id", "guest", "text", n_chars.cast("long").alias("n_chars"), edited.alias("edited")) \
         .withColumn("edited_sha256", F.sha2("edited", 256))
-    found = saved(lexicon_terms(rows, ["text", "edited"], saved(lexicon(docs))))
-    following = found.select(F.col("doc_id").alias("next_id"), F.col("text").alias("following"))
-    prints = follows.join(found, "doc_id").join(following, "next_id").select(
-        "doc_id", "n_chars", "edited_sha256", *[fingerprint(F.col(c)).alias(c) for c in ("text", "edited", "following")])
-    return prints.select("doc_id", "n_chars", "edited_sha256", fingerprint_text(F.col("text")).alias("fingerprint"),
-                         fingerprint_text(F.col("edited")).alias("edited_fingerprint"),
-                         likeness(F.col("text"), F.col("edited")).alias("near_edited"),
-                         likeness(F.col("text"), F.col("following")).alias("near_next"))
+    found = lexicon_terms(rows, ["part", "place"], ["text", "edited"], chosen)
+    prints = found.select("part", "place", "doc_id", "guest", "n_chars", "edited_sha256",
+                          *[fingerprint(F.col(c)).alias(c) for c in ("text", "edited")])
+    # Nothing follows the last row without a ``doc_id``; it's alike to nothing.
+    following = F.lead("text").over(Window.partitionBy("part").orderBy("place"))
+    return prints.withColumn("following", following).where("NOT guest").select(
+        "doc_id", "n_chars", "edited_sha256", fingerprint_text(F.col("text")).alias("fingerprint"),
+        fingerprint_text(F.col("edited")).alias("edited_fingerprint"), likeness(F.col("text"), F.col("edited")).alias("near_edited"),
+        F.coalesce(likeness(F.col("text"), F.col("following")), F.lit(0.0)).alias("near_next"))

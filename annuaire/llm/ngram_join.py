@@ -227,6 +227,9 @@ def _verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, per
                     ["node", "n", "set", "counts"])
 
     texts = match_rows(docs.select("doc_id", "text"), wanted, docs["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
+    if not wanted.where("doc_id IS NULL").isEmpty():
+        # All rows without ``doc_id`` come along. Copies among them would multiply the pairs below.
+        texts = texts.distinct()
     with written(texts.select("text").mapInArrow(shingles, "node long, n int, set binary, counts binary"), "sets") as found:
         # Counts settle most pairs, at a fixed size however long the texts are.
         for column, apart in (("counts", _apart_by_counts), ("set", _apart)):

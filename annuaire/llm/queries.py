@@ -81,21 +81,21 @@ def text_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Weights among siblings of the tree that documents are mixed by; all others weigh 1.
-MIX_LEVELS = ("domain", "lang", "source")
-MIX_WEIGHTS = {"domain": {"crawl": 1.0, "curated": 2.0}, "lang": {"en": 4.0, "de": 2.0, "fr": 2.0, "es": 2.0}}
+MIX_LEVELS = ("mix_domain", "lang", "source")
+MIX_WEIGHTS = {"mix_domain": {"crawl": 1.0, "curated": 2.0}, "lang": {"en": 4.0, "de": 2.0, "fr": 2.0, "es": 2.0}}
 # Sources that collect the web at large; the others are edited collections.
 CRAWL_SOURCES = ("src0",)
 
 
 def with_domain(docs: DataFrame) -> DataFrame:
-    """``docs`` with the domain that each source belongs to."""
-    return docs.withColumn("domain", F.when(F.col("source").isin(*CRAWL_SOURCES), "crawl").otherwise("curated"))
+    """``docs`` with the domain that each source belongs to (``mix_domain``)."""
+    return docs.withColumn("mix_domain", F.when(F.col("source").isin(*CRAWL_SOURCES), "crawl").otherwise("curated"))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents a training mix takes, in which epochs, for as many tokens as there are."""
     mixed = mixing.mix_sources(with_domain(read_documents(spark, tables_dir)), MIX_LEVELS, MIX_WEIGHTS)
-    return mixed.select("doc_id", *MIX_LEVELS, mixing.EPOCH, mixing.TOKENS)
+    return mixed.select("doc_id", F.col("mix_domain").alias("domain"), "lang", "source", mixing.EPOCH, mixing.TOKENS)
 
 
 def chat_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,6 +49,8 @@ MORE_RULES = (
 
 # Exact strings that are followed at once while a pattern is read.
 _MANY = 64
+# Matches of a text whose spans are gathered together.
+_BLOCK = 256
 
 
 def _exact(items) -> set[str] | None:
@@ -128,7 +130,11 @@ def candidates(index: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
 
 
 def _spans(rule: Rule, place: int) -> Column:
-    """``start, rule, end`` of a rule's matches in ``text``, from what lies between them."""
+    """``start, rule, end`` of a rule's matches in ``text``, from what lies between them.
+
+    Spans are gathered in blocks: adding to an array copies it, which a text with
+    very many matches could not afford.
+    """
     pattern = F.lit(rule.pattern)
     parts = F.arrays_zip(F.split("text", rule.pattern, -1).alias("gap"), F.regexp_extract_all("text", pattern, 0).alias("match"),
                          F.regexp_extract_all("text", pattern, rule.group).alias("value"))
@@ -141,8 +147,20 @@ def _spans(rule: Rule, place: int) -> Column:
         found = F.when(F.length(part["value"]) >= rule.least, F.concat(done["spans"], one)).otherwise(done["spans"])
         return F.struct(end.alias("at"), found.alias("spans"))
 
-    spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
-    return F.when(F.col("text").rlike(rule.pattern), spans).otherwise(none)
+    def block(done: Column, some: Column) -> Column:
+        inner = F.aggregate(some, F.struct(done["at"].alias("at"), none.alias("spans")), step)
+        return F.transform(F.array(inner), lambda b: F.struct(
+            b["at"].alias("at"), F.concat(done["blocks"], F.array(b["spans"])).alias("blocks")))[0]
+
+    def blocks(all_parts: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(all_parts), F.lit(_BLOCK))
+        return F.transform(firsts, lambda i: F.slice(all_parts, i, _BLOCK))
+
+    # An array of one binds the matches, which are then searched for once.
+    cut = F.transform(F.array(parts), blocks)[0]
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,rule:int,end:int>>>").alias("blocks"))
+    return F.when(F.col("text").rlike(rule.pattern), F.flatten(F.aggregate(cut, start, block, lambda done: done["blocks"]))) \
+        .otherwise(none)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:

@@ -119,6 +119,12 @@ def test_near_copies_without_doc_id_are_dropped(spark):
     assert {tuple(r) for r in kept if not (r.text or "").startswith(other)} == {(3, BASE + " last"), (None, "alone"), (None, None), (7, "")}
 
 
+def test_many_copies_without_doc_id_are_compared_once(spark):
+    rows = [(None, BASE + (" end" if i % 2 else "")) for i in range(3000)]
+    kept = ngram_join.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(8)).select("text").distinct()
+    assert kept.count() == 1
+
+
 def test_repeated_passages(docs):
     texts = [(t or "").encode() for t in TEXTS]
     counts = Counter(t[p:p + 400] for t in texts for p in range(len(t) - 399))
@@ -161,6 +167,21 @@ def test_secrets_and_trigram_queries(docs):
     assert secrets.trigram_query("(abc|xyzw)[0-9]+") == [{frozenset({"abc"}), frozenset({"xyz", "yzw"})}]
 
 
+def test_secrets_equal_a_plain_search(spark):
+    # Made-up credentials, broken and whole, put together at random.
+    r = np.random.default_rng(3)
+    bits = ["password", "API_key", "Token", "secret", ":", "=", " = ", "'", '"', "abc123", "deadbeef" * 3, "AKIA", "Q" * 16, " ", "\n", "é", "😀",
+            "x/y+z==", "0123456789abcdef", "-", "ſecret"]
+    texts = ["".join(r.choice(bits, 60)) for _ in range(300)] + ["token=abcdef12 " * 3000]
+    got = {x.doc_id: [tuple(s) for s in x.spans] for x in secrets.find_secrets(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), secrets.BASE_RULES).collect()}
+    patterns = [(re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), 2, 6),
+                (re.compile("AKIA[A-Z0-9]+"), 0, 20), (re.compile("[0-9a-f]+"), 0, 24)]
+    for i, text in enumerate(texts):
+        assert got[i] == sorted((m.start(), k, m.end()) for k, (pattern, group, least) in enumerate(patterns)
+                                for m in pattern.finditer(text) if len(m[group]) >= least)
+
+
 def test_fingerprints(docs):
     rows = {r.doc_id: r for r in imatch.edited_likeness(docs).collect()}
     assert rows[6].fingerprint == rows[7].fingerprint and rows[6].near_next == 1.0
@@ -169,6 +190,53 @@ def test_fingerprints(docs):
     assert rows[len(TEXTS) - 1].edited_sha256 == hashlib.sha256(last[:len(last) - len(last) // 4].encode()).hexdigest()
 
 
+def plain_likeness(a: set[str], b: set[str], lexicon: set[str], hashes: dict[str, int]) -> float:
+    """Likeness of two texts' words by subsets of the lexicon, worked out one subset at a time."""
+    kept = [words & lexicon for words in (a, b)]
+    if not all(kept):
+        return float(a == b)
+    bits = [max(imatch.FEWEST_BITS, (len(k) - 1).bit_length()) for k in kept]
+    if abs(bits[0] - bits[1]) > 1:
+        return 0.0
+    # The finest division that both fingerprints have.
+    level = min(bits) + 1
+    parts = [defaultdict(set) for _ in kept]
+    for words, part in zip(kept, parts):
+        for w in words:
+            part[(hashes[w] % 2**64) >> (64 - level)].add(w)
+    used = parts[0].keys() | parts[1].keys()
+    return sum(parts[0].get(p) == parts[1].get(p) for p in used) / len(used)
+
+
+def test_fingerprints_equal_a_plain_version(spark):
+    r = np.random.default_rng(11)
+    vocabulary = [f"w{i}" for i in range(900)]
+    texts = [" ".join(r.choice(vocabulary, int(r.integers(1, 400)))) for _ in range(60)]
+    texts[10:12], texts[20] = [texts[9]] * 2, None
+    ids = r.permutation(200)[:60].tolist()
+    rows = sorted((i, t or "") for i, t in zip(ids, texts))
+    got = {x.doc_id: x for x in imatch.edited_likeness(
+        spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string").repartition(4)).collect()}
+    counts = Counter(w for t in texts for w in set((t or "").split(" ")))
+    lexicon = {w for w, n in counts.items() if 2 <= n <= 60 * imatch.COMMONEST}
+    hashes = {x.w: x.h for x in spark.createDataFrame([(w,) for w in counts], "w string").select("w", F.xxhash64("w").alias("h")).collect()}
+    assert len(got) == len(rows)
+    for (i, text), (_, after) in zip(rows, rows[1:] + rows[:1]):
+        quarter = len(text) // 4
+        edited = text[:len(text) - quarter] + after[:quarter]
+        assert (got[i].n_chars, got[i].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        words = [set(t.split(" ")) for t in (text, edited, after)]
+        assert got[i].near_edited == pytest.approx(plain_likeness(words[0], words[1], lexicon, hashes))
+        assert got[i].near_next == pytest.approx(plain_likeness(words[0], words[2], lexicon, hashes))
+
+
+def test_rows_without_or_with_repeated_doc_id_each_get_a_fingerprint(spark):
+    rows = [(1, "a b"), (1, "a b"), (1, "c d"), (None, "e f"), (None, None), (2, "g h")]
+    got = imatch.edited_likeness(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.n_chars) for r in got) == Counter((i, len(t or "")) for i, t in rows)
+    assert all(None not in r[1:] for r in got)
+
+
 def test_fingerprints_use_every_lexicon_term_of_a_long_text(spark):
     # Every text has 3,000 words of its own and shares 20 words, which alone are in the lexicon, with one other.
     rows = [(i, " ".join([f"pair{i // 2}x{j}" for j in range(20)] + [f"own{i}x{j}" for j in range(3000)])) for i in range(8)]
