@@ -9,8 +9,9 @@ is one anchor for about 128 bytes.
 1. Each task sorts the suffixes at its anchors (see :mod:`.suffix_sort`). Anchors
    whose suffixes begin alike form a class; windows can only be equal within one.
 2. Classes meet across tasks by digest. An anchor's windows that occur as a whole
-   elsewhere are settled by a count. Only where a class holds different
-   surroundings, at the borders of repeated passages, single windows are counted.
+   elsewhere are settled by a count. Where a class holds different surroundings,
+   blocks of windows are settled the same way, and only at the borders of repeated
+   passages single windows are counted.
 3. The bytes that repeated windows cover are cut out of each text.
 
 Counts are summed in each task before they are shuffled, and nothing is gathered
@@ -107,19 +108,21 @@ def _listed_runs(batches):
 
 
 def _block_cores(length: int):
-    """A row for each block of a run's windows: the digest of what all windows of the block hold.
+    """A row for each block of a run's windows: digests of what all its windows hold and of all that they cover.
 
     Blocks are counted back from the anchor, so equal windows are in equal blocks.
     """
     def cores(batches):
         for text, run in _listed_runs(batches):
+            first, last = run["first"], run["first"] + run["windows"] - 1
             low, high = run["anchor"] - run["first"] - run["windows"] + 1, run["anchor"] - run["first"]
             blocks = range(low // BLOCK, high // BLOCK + 1)
             begin = [run["anchor"] - BLOCK * b for b in blocks]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([run["id"]] * len(begin), pa.int64()), pa.array(blocks, pa.int32()),
-                 pa.array([xxhash.xxh3_128_digest(text[i:i + length - BLOCK + 1]) for i in begin], pa.binary())],
-                ["id", "block", "core"])
+                 pa.array([xxhash.xxh3_128_digest(text[i:i + length - BLOCK + 1]) for i in begin], pa.binary()),
+                 pa.array([xxhash.xxh3_128_digest(text[max(first, i - BLOCK + 1):min(last, i) + length]) for i in begin], pa.binary())],
+                ["id", "block", "core", "cover"])
 
     return cores
 
@@ -168,20 +171,29 @@ def _repeated(runs: DataFrame, keyed: DataFrame, length: int) -> DataFrame:
     # Classes with several surroundings: each surrounding once, first in blocks, then by single windows.
     open_runs = saved(variants.where("all > n").select("one.*", "whole", F.monotonically_increasing_id().alias("id")))
     places = open_runs.drop("whole")
-    cores = _beside_texts(keyed, places).mapInArrow(_block_cores(length), "id long, block int, core binary")
+    cores = _beside_texts(keyed, places).mapInArrow(_block_cores(length), "id long, block int, core binary, cover binary")
     with written(cores, "cores") as blocks:
-        likely = _in_several(blocks, "core").groupBy("id").agg(F.collect_set("block").alias("blocks"))
-        likely = saved(places.join(likely, "id"))
-    each = _beside_texts(keyed, likely).mapInArrow(_single_windows(length), "id long, at int, window binary")
+        likely = saved(_in_several(blocks, "core"))
+    # A block that occurs as a whole elsewhere is settled. Where blocks differ in part, one of each kind is taken apart.
+    kinds = saved(likely.groupBy("core", "cover").agg(F.min(F.struct("id", "block")).alias("one"), F.max("id").alias("last")))
+    settled = saved(likely.join(kinds.where("one.id != last").select("cover"), "cover").select("id", "block").distinct())
+    differing = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
+    borders = kinds.join(differing, "core").select("one.*").groupBy("id").agg(F.collect_set("block").alias("blocks"))
+    each = _beside_texts(keyed, saved(places.join(borders, "id"))).mapInArrow(_single_windows(length), "id long, at int, window binary")
     with written(each, "windows") as windows:
-        single = _in_several(windows, "window").groupBy("id").agg(F.sort_array(F.collect_set("at")).alias("at"))
-        single = saved(single.join(open_runs.select("id", "whole"), "id").select("whole", "at"))
-
-    alike = variants.where("n > 1").select("whole", F.lit(None).cast("array<int>").alias("at"))
-    found = alike.unionByName(single.join(variants.where("n > 1").select("whole"), "whole", "left_anti"))
-    # Windows of a run next to each other overlap, so each run needs few ranges.
-    ranges = F.when(F.col("at").isNull(), F.array(F.struct(F.col("first").alias("from"), (F.col("first") + F.col("windows") + length - 1).alias("to")))) \
-        .otherwise(F.transform("at", lambda i: F.struct((F.col("first") + i).alias("from"), (F.col("first") + i + length).alias("to"))))
+        single = saved(_in_several(windows, "window").select("id", F.col("at").alias("low"), F.col("at").alias("high")))
+    # Repeated windows as ranges of starts, counted from the first window of their run.
+    top = F.col("anchor") - F.col("first") - BLOCK * F.col("block")
+    whole_blocks = settled.join(places, "id").select("id", F.greatest(top - BLOCK + 1, F.lit(0)).alias("low"),
+                                                     F.least(top, F.col("windows") - 1).alias("high"))
+    parts = whole_blocks.unionByName(single).groupBy("id").agg(F.sort_array(F.collect_set(F.struct("low", "high"))).alias("starts"))
+    parts = saved(parts.join(open_runs.select("id", "whole"), "id").select("whole", "starts"))
+
+    alike = variants.where("n > 1").select("whole", F.lit(None).cast(parts.schema["starts"].dataType).alias("starts"))
+    found = alike.unionByName(parts.join(variants.where("n > 1").select("whole"), "whole", "left_anti"))
+    all_starts = F.array(F.struct(F.lit(0).alias("low"), (F.col("windows") - 1).alias("high")))
+    ranges = F.transform(F.coalesce("starts", all_starts), lambda s: F.struct(
+        (F.col("first") + s["low"]).alias("from"), (F.col("first") + s["high"] + length).alias("to")))
     covered = runs.join(found, "whole").select("key", F.explode(ranges).alias("span")).distinct()
     return saved(covered.groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("spans")))
 

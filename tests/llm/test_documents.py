@@ -125,8 +125,8 @@ def test_many_copies_without_doc_id_are_compared_once(spark):
     assert kept.count() == 1
 
 
-def test_repeated_passages(docs):
-    texts = [(t or "").encode() for t in TEXTS]
+def check_repeats(docs, texts: list[bytes]) -> None:
+    """What stays of each text (``doc_id`` is its place) equals a count of all its 400-byte strings."""
     counts = Counter(t[p:p + 400] for t in texts for p in range(len(t) - 399))
     for row in repeated_passages.remove_repeats(docs).collect():
         text = texts[row.doc_id]
@@ -138,6 +138,19 @@ def test_repeated_passages(docs):
         assert row[1:4] == (len(text), len(text) - cut.count(0), len(re.findall(b"x+", bytes(cut))))
 
 
+def test_repeated_passages(docs):
+    check_repeats(docs, [(t or "").encode() for t in TEXTS])
+
+
+def test_repeated_passages_with_many_borders(spark):
+    r = np.random.default_rng(21)
+    passages, texts = [prose(400, 30 + i) for i in range(3)], []
+    for i in range(60):
+        cuts = [(passages[r.integers(3)], int(r.integers(0, 1500)), int(r.integers(200, 1200))) for _ in range(4)]
+        texts.append("".join(p[at:at + n] + prose(int(r.integers(0, 30)), 100 + 4 * i + k) for k, (p, at, n) in enumerate(cuts)))
+    check_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4), [t.encode() for t in texts])
+
+
 def test_counts_never_exclude_a_similar_pair():
     rng = np.random.default_rng(5)
     for size in (1, 40, 5_000, 400_000):
