@@ -166,7 +166,8 @@ def _beside_texts(keyed: DataFrame, runs: DataFrame) -> DataFrame:
 def _repeated(runs: DataFrame, keyed: DataFrame, length: int) -> DataFrame:
     """The spans of repeated windows, from all runs of windows."""
     variants = runs.groupBy("class", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first", "windows", "anchor")).alias("one"))
-    variants = saved(variants.join(variants.groupBy("class").agg(F.sum("n").alias("all")).where("all > 1"), "class"))
+    sizes = runs.groupBy("class").agg(F.count(F.lit(1)).alias("all")).where("all > 1")
+    variants = saved(variants.join(sizes, "class"))
 
     # Classes with several surroundings: each surrounding once, first in blocks, then by single windows.
     open_runs = saved(variants.where("all > n").select("one.*", "whole", F.monotonically_increasing_id().alias("id")))
