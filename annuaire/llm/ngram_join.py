@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.clusters import component_roots
-from .pieces import slices
+from .pieces import SMALL_SLICE_BYTES, slices
 from .shingles import shingle_sets
 from .tables import match_rows, saved, whole_text, written
 
@@ -97,7 +97,7 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
         names, doc_type = ["doc_id", "unnamed", "n_shingles", "node", "bits", "shingle", "texts"], None
         for batch in batches:
             doc_type = batch.column("doc_id").type
-            for part in slices(batch):
+            for part in slices(batch, size=SMALL_SLICE_BYTES):
                 sets = list(shingle_sets(part.column("text"), words))
                 n = len(sets)
                 yield pa.RecordBatch.from_arrays(
@@ -124,7 +124,7 @@ def _postings(docs: DataFrame, words: int, percent: int, common: np.ndarray, cou
         known, frequency = ranking.value
         seen: set[int] = set()
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=SMALL_SLICE_BYTES):
                 nodes, sizes, prefix, frequent = [], [], [], []
                 for shingles in shingle_sets(part.column("text"), words):
                     n, node = len(shingles), _node(shingles)
@@ -219,7 +219,7 @@ def _verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, per
 
     def shingles(batches):
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=SMALL_SLICE_BYTES):
                 found = list(shingle_sets(part.column("text"), words))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([_node(s) for s in found], pa.int64()), pa.array([len(s) for s in found], pa.int32()),

@@ -17,6 +17,8 @@ import pyarrow as pa
 
 # Texts are handled in slices of about this many bytes, to bound a task's memory.
 SLICE_BYTES = 8 << 20
+# The same for steps that hold many numbers for each byte or word.
+SMALL_SLICE_BYTES = 2 << 20
 # Pieces whose ids a Python worker remembers before it starts afresh.
 REMEMBERED_PIECES = 400_000
 # Pieces given to a tokenizer at a time; what it returns is far larger than their ids.
@@ -40,12 +42,12 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about ``SLICE_BYTES`` of text; one long text stays whole."""
+def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``size`` bytes of text; one long text stays whole."""
     _, offsets = text_buffers(batch.column(column))
     start = 0
     while start < batch.num_rows:
-        end = int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1
+        end = int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1
         end = min(max(end, start + 1), batch.num_rows)
         yield batch.slice(start, end - start)
         start = end

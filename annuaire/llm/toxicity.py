@@ -27,7 +27,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .pieces import _SPACE, slices, split_at, text_buffers
+from .pieces import _SPACE, SMALL_SLICE_BYTES, slices, split_at, text_buffers
 from .tables import match_rows, saved
 
 # Labelled texts to learn from, at most; more are thinned out evenly by a hash of doc_id.
@@ -139,7 +139,7 @@ class ToxicityModel:
         @F.arrow_udf("array<double>")
         def features(texts: pa.Array) -> pa.Array:
             rows = [text_features(part.column(0), lexicon)
-                    for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]))]
+                    for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), size=SMALL_SLICE_BYTES)]
             table = np.concatenate(rows) if rows else np.zeros((0, len(FEATURES)))
             return pa.ListArray.from_arrays(np.arange(len(table) + 1, dtype=np.int32) * len(FEATURES), table.ravel())
 
