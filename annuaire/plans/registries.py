@@ -83,14 +83,19 @@ def registry_hits(spark: SparkSession, tables_dir: str, keys: DataFrame, lookup:
 def _three_registry_matches(spark: SparkSession, tables_dir: str, lookup: str | None = None):
     """Lookup of distinct keys in all three registries."""
     def per_key(keys: DataFrame) -> DataFrame:
-        found = registry_hits(spark, tables_dir, keys, lookup).checkpoint(eager=True)
-
-        def of(name: str) -> DataFrame:
-            return found.where(F.col("registry") == name)
-
-        m = left_lookup(keys, {K: F.col(K)}, of("associations"), {"id": "id", "date_disso": "date_disso"}, "rna_bdd")
-        m = left_lookup(m, {K: F.col(K)}, of("legal_units"), {"siren": "siren"}, "siren_bdd")
-        return left_lookup(m, {K: F.col(K)}, of("establishments"), {"siret": "siret"}, "siret_bdd")
+        hits = registry_hits(spark, tables_dir, keys, lookup).checkpoint(eager=True)
+        # A key that some registries hold gets an empty entry for each of the others. So all joins
+        # are inner ones, and keys in no registry are added once at the end: Spark can't be relied
+        # on to join further what such an addition returns, as its parts may be dealt differently.
+        others = F.array_except(F.array(*map(F.lit, CHECKED)), F.collect_set("registry"))
+        missing = hits.groupBy(K).agg(others.alias("others")).select(K, F.explode("others").alias("registry"))
+        entries = hits.unionByName(missing, allowMissingColumns=True).checkpoint(eager=True)
+        matched = keys
+        for name, flag in (("associations", "rna_bdd"), ("legal_units", "siren_bdd"), ("establishments", "siret_bdd")):
+            key, *columns = CHECKED[name]
+            found = F.when(F.col(key).isNotNull(), "OUI").alias(flag)
+            matched = matched.join(entries.where(F.col("registry") == name).select(K, *columns, found), K)
+        return matched.unionByName(keys.join(hits.select(K), K, "left_anti"), allowMissingColumns=True)
 
     return per_key
 
