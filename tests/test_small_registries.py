@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from annuaire.operators import nearest
-from annuaire.plans import cleaning, geocoding, organisations, registries
+from annuaire.plans import cleaning, geocoding, organisations, registries, streams
 from annuaire.sources.deliveries import REGISTRY_COLUMNS
 from annuaire.sources.tables import ACTOR_COLUMNS, ACTOR_SCHEMA
 
@@ -191,3 +191,8 @@ def test_nearest_pound(spark, folder):
     rows = {r.code_commune_INSEE: (r.nearest_code, r.distance_km) for r in geocoding.nearest_pound_by_commune(spark, folder).collect()}
     assert rows["29200"] == ("29200", 0.0) and rows["2A004"] == (None, None)
     assert rows["1450"][0] == rows["01450"][0] == "29200" and 690 < rows["01450"][1] < 730
+
+
+def test_cleaning_stream_reads_a_table_of_part_files(spark, folder):
+    columns = ("row_no", "Code_present", "Code_final", "CP", "Ville")
+    assert found(streams.stream_clean_actors(spark, folder), *columns) == found(cleaning.cleaned_actors(spark, folder), *columns)
