@@ -196,3 +196,7 @@ def test_nearest_pound(spark, folder):
 def test_cleaning_stream_reads_a_table_of_part_files(spark, folder):
     columns = ("row_no", "Code_present", "Code_final", "CP", "Ville")
     assert found(streams.stream_clean_actors(spark, folder), *columns) == found(cleaning.cleaned_actors(spark, folder), *columns)
+
+
+def test_distinct_row_stream_reads_a_table_of_part_files(spark, folder):
+    assert found(streams.stream_dedupe_rows(spark, folder), "row_no", "Code") == expect(*((a["row_no"], a["Code"]) for a in ACTORS))
