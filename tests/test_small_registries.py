@@ -200,3 +200,8 @@ def test_cleaning_stream_reads_a_table_of_part_files(spark, folder):
 
 def test_distinct_row_stream_reads_a_table_of_part_files(spark, folder):
     assert found(streams.stream_dedupe_rows(spark, folder), "row_no", "Code") == expect(*((a["row_no"], a["Code"]) for a in ACTORS))
+
+
+def test_department_stream_reads_a_table_of_part_files(spark, folder):
+    columns = ("nom_departement", "count_code")
+    assert found(streams.stream_department_counts(spark, folder), *columns) == found(geocoding.count_by_department(spark, folder), *columns)
