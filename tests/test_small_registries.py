@@ -205,3 +205,8 @@ def test_distinct_row_stream_reads_a_table_of_part_files(spark, folder):
 def test_department_stream_reads_a_table_of_part_files(spark, folder):
     columns = ("nom_departement", "count_code")
     assert found(streams.stream_department_counts(spark, folder), *columns) == found(geocoding.count_by_department(spark, folder), *columns)
+
+
+def test_day_count_stream_reads_a_table_of_part_files(spark, folder):
+    identified = cleaning.identify_codes(spark, folder).where("Code_present != 'N/A'").count()
+    assert found(streams.stream_list_day_counts(spark, folder), "list_date", "n_rows", "identified_rows") == [(DAY, len(ACTORS), identified)]
