@@ -13,7 +13,7 @@ import pytest
 from annuaire.operators import nearest
 from annuaire.plans import cleaning, geocoding, organisations, registries, streams
 from annuaire.sources.deliveries import REGISTRY_COLUMNS
-from annuaire.sources.tables import ACTOR_COLUMNS, ACTOR_SCHEMA
+from annuaire.sources.tables import ACTOR_COLUMNS, ACTOR_SCHEMA, ACTOR_TEXT_COLUMNS, EXTRACTED_SCHEMA
 
 SITE, SITE2, SITE3, UNIT, CLUB = "12345678900011", "12345678900022", "12345678900033", "123456789", "W123456789"
 DAY = dt.date(2024, 6, 1)
@@ -210,3 +210,10 @@ def test_department_stream_reads_a_table_of_part_files(spark, folder):
 def test_day_count_stream_reads_a_table_of_part_files(spark, folder):
     identified = cleaning.identify_codes(spark, folder).where("Code_present != 'N/A'").count()
     assert found(streams.stream_list_day_counts(spark, folder), "list_date", "n_rows", "identified_rows") == [(DAY, len(ACTORS), identified)]
+
+
+def test_extraction_stream_reads_a_table_of_part_files(spark, tmp_path):
+    cells = [[f"{row}-{column}" for column in range(11)] for row in range(3)]
+    rows = [("a.pdf", 1, i, dt.datetime(2024, 6, 2), c) for i, c in enumerate(cells)]
+    spark.createDataFrame(rows, EXTRACTED_SCHEMA).repartition(2).write.parquet(f"{tmp_path}/extracted_cells.parquet")
+    assert found(streams.stream_pdf_ingest(spark, str(tmp_path)), "row_no", *ACTOR_TEXT_COLUMNS) == [(i, *c) for i, c in enumerate(cells)]
