@@ -217,3 +217,8 @@ def test_extraction_stream_reads_a_table_of_part_files(spark, tmp_path):
     rows = [("a.pdf", 1, i, dt.datetime(2024, 6, 2), c) for i, c in enumerate(cells)]
     spark.createDataFrame(rows, EXTRACTED_SCHEMA).repartition(2).write.parquet(f"{tmp_path}/extracted_cells.parquet")
     assert found(streams.stream_pdf_ingest(spark, str(tmp_path)), "row_no", *ACTOR_TEXT_COLUMNS) == [(i, *c) for i, c in enumerate(cells)]
+
+
+def test_upsert_stream_reads_a_table_of_part_files(spark, folder):
+    merged = streams.incremental_clean_upsert(spark, folder)
+    assert found(streams.stream_upsert_clean_actors(spark, folder), *merged.columns) == found(merged, *merged.columns)
