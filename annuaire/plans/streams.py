@@ -31,7 +31,7 @@ def stream_clean_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_registry_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arriving actor rows checked against the three registry snapshots."""
     sink, ck = _paths(spark, "stream-registry")
-    jobs.run(jobs.registry_check_stream(spark, tables_dir, table_files(tables_dir, "actors_raw"), sink, ck, glob="*"))
+    jobs.run(jobs.registry_check_stream(spark, table_files(tables_dir, "actors_raw"), tables_dir, sink, ck, glob="*"))
     return jobs.read_epochs(spark, sink).drop(jobs.EPOCH)
 
 

@@ -222,3 +222,8 @@ def test_extraction_stream_reads_a_table_of_part_files(spark, tmp_path):
 def test_upsert_stream_reads_a_table_of_part_files(spark, folder):
     merged = streams.incremental_clean_upsert(spark, folder)
     assert found(streams.stream_upsert_clean_actors(spark, folder), *merged.columns) == found(merged, *merged.columns)
+
+
+def test_registry_stream_reads_a_table_of_part_files(spark, folder):
+    checked = registries.registry_check_all(spark, folder)
+    assert found(streams.stream_registry_check(spark, folder), *checked.columns) == found(checked, *checked.columns)
