@@ -227,3 +227,22 @@ def test_upsert_stream_reads_a_table_of_part_files(spark, folder):
 def test_registry_stream_reads_a_table_of_part_files(spark, folder):
     checked = registries.registry_check_all(spark, folder)
     assert found(streams.stream_registry_check(spark, folder), *checked.columns) == found(checked, *checked.columns)
+
+
+@pytest.fixture
+def sorted_joins(spark):
+    """Joins shuffle and sort both sides, as they do for registries too large to broadcast."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "annuaire.lookup.broadcastRows": "1"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
+
+
+def test_registry_check_with_registries_too_large_to_broadcast(spark, folder, sorted_joins):
+    rows = found(registries.registry_check_all(spark, folder), "row_no", "id", "siren", "siret")
+    none = (None, None, None)
+    assert rows == expect((0, None, None, SITE), (1, None, None, SITE2), (2, None, UNIT, None), (3, None, UNIT, None), (4, CLUB, None, None),
+                          (4, CLUB.lower(), None, None), *((n, *none) for n in (5, 6, 7, 8)))
