@@ -43,10 +43,11 @@ def export_geo_extract(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
     new run under ``out_dir`` (replacing earlier output for readers), and return
     the rows read back from it."""
     rows = cleaning_jobs.cleaned_actors(spark, tables_dir).select(*GEO_EXTRACT_COLUMNS)
-    run = new_run(out_dir)
-    write_single_csv(rows, run)
+    run, seen = new_run(out_dir), Observation()
+    write_single_csv(rows.observe(seen, F.bool_or(F.concat_ws("", *GEO_EXTRACT_COLUMNS).rlike("[\\r\\n]")).alias("line_breaks")), run)
     mark_done(spark, run)
-    return read_csv(spark, run, options={"multiLine": "true"})  # towns may hold line breaks
+    # Towns may hold line breaks. Only then has one task to read the whole file.
+    return read_csv(spark, run, options={"multiLine": str(bool(seen.get["line_breaks"])).lower()})
 
 
 @dataclass

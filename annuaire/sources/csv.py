@@ -7,16 +7,18 @@ When a folder holds several files, their headers must agree with each other
 first), otherwise the read fails.
 
 Writes are parallel by default; :func:`write_single_csv` produces exactly one
-data file for consumers that need it, shuffling only the final rows into one
-task (``repartition(1)``), never the computation that produced them. Writes go
+data file for consumers that need it, shuffling only the final rows, compressed,
+into one task (:func:`in_one_partition`), never the computation that produced them. Writes go
 to new folders and never replace existing ones; jobs version their outputs with
 :mod:`annuaire.sources.outputs`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -39,9 +41,25 @@ def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
     df.write.option("header", "true").option("sep", sep).csv(path)
 
 
+def in_one_partition(df: DataFrame) -> DataFrame:
+    """``df`` in one partition, its rows compressed column by column on their way there."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = pa.BufferOutputStream()
+            pq.write_table(pa.Table.from_batches([batch]), packed, compression="zstd")
+            yield pa.record_batch({"packed": pa.array([packed.getvalue().to_pybytes()], pa.binary())})
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed in batch["packed"]:
+                yield from pq.read_table(pa.BufferReader(packed.as_buffer())).to_batches()
+
+    return df.mapInArrow(pack, "packed binary").repartition(1).mapInArrow(unpack, df.schema)
+
+
 def write_single_csv(df: DataFrame, path: str, sep: str = ",") -> None:
     """Write ``df`` as exactly one headed CSV data file into the new folder ``path``."""
-    write_csv(df.repartition(1), path, sep)
+    write_csv(in_one_partition(df), path, sep)
 
 
 def write_outputs(df: DataFrame, outputs: Mapping[str, tuple[list[str] | None, str]], single_file: bool = False) -> None:

@@ -12,6 +12,7 @@ import pytest
 
 from annuaire.operators import nearest
 from annuaire.plans import cleaning, geocoding, organisations, registries, streams
+from annuaire.sources.csv import in_one_partition
 from annuaire.sources.deliveries import REGISTRY_COLUMNS
 from annuaire.sources.tables import ACTOR_COLUMNS, ACTOR_SCHEMA, ACTOR_TEXT_COLUMNS, EXTRACTED_SCHEMA
 
@@ -246,3 +247,26 @@ def test_registry_check_with_registries_too_large_to_broadcast(spark, folder, so
     none = (None, None, None)
     assert rows == expect((0, None, None, SITE), (1, None, None, SITE2), (2, None, UNIT, None), (3, None, UNIT, None), (4, CLUB, None, None),
                           (4, CLUB.lower(), None, None), *((n, *none) for n in (5, 6, 7, 8)))
+
+
+def test_single_file_export_is_read_back_in_parts(spark, folder):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    try:
+        exported = cleaning.export_single_csv(spark, folder)
+        assert exported.rdd.getNumPartitions() > 1
+        assert found(exported, "Code_final", "CP") == found(cleaning.cleaned_actors(spark, folder), "Code_final", "CP")
+        rows = [("a,b", 'say "x"'), ("c\r\nd", None), ("e", " f")]
+        broken = spark.createDataFrame(rows, "a string, b string").repartition(3)
+        assert sorted(map(tuple, in_one_partition(broken).collect())) == sorted(rows)
+        assert in_one_partition(broken).rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_exported_towns_keep_their_line_breaks(spark, tmp_path):
+    rows = [actor(0, SITE, "01450", Ville_1="BOURG\nEN BRESSE"), actor(1, UNIT, "29200", Ville_1="BREST")]
+    spark.createDataFrame([tuple(a.get(c) for c in ACTOR_COLUMNS) for a in rows], ACTOR_SCHEMA).write.parquet(f"{tmp_path}/actors_raw.parquet")
+    towns = found(cleaning.cleaned_actors(spark, str(tmp_path)), "Ville")
+    assert ("BOURG\nEN BRESSE",) in towns
+    assert found(cleaning.export_single_csv(spark, str(tmp_path)), "Ville") == towns
