@@ -10,7 +10,7 @@ import uuid
 import numpy as np
 import pytest
 
-from annuaire.operators import nearest
+from annuaire.operators import gazetteer, nearest
 from annuaire.plans import cleaning, geocoding, organisations, registries, streams
 from annuaire.sources.csv import in_one_partition
 from annuaire.sources.deliveries import REGISTRY_COLUMNS
@@ -270,3 +270,10 @@ def test_exported_towns_keep_their_line_breaks(spark, tmp_path):
     towns = found(cleaning.cleaned_actors(spark, str(tmp_path)), "Ville")
     assert ("BOURG\nEN BRESSE",) in towns
     assert found(cleaning.export_single_csv(spark, str(tmp_path)), "Ville") == towns
+
+
+def test_enrichment_with_registries_and_communes_too_large_to_broadcast(spark, folder, sorted_joins, monkeypatch):
+    monkeypatch.setattr(gazetteer, "GAZETTEER_BROADCAST_ROWS", 0)
+    rows = found(registries.end_to_end_enrichment(spark, folder), "row_no", "id", "siret_bdd", "latitude")
+    assert rows == expect((0, None, "OUI", "46,0"), (0, None, "OUI", "45.0"), (1, None, "OUI", "48.0"), (2, None, None, "48.0"), (3, None, None, "48.0"),
+                          (4, CLUB, None, None), (4, CLUB.lower(), None, None), *((n, None, None, None) for n in (5, 6, 7, 8)))
