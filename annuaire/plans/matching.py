@@ -53,28 +53,26 @@ def locate_by_town(spark: SparkSession, tables_dir: str, changes: int = 2) -> Da
 def identify_by_address(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An establishment for each actor row whose code is in no registry, by postcode, number and street.
 
-    Sites are looked up under postcode, street number and the first word of the street, which
-    the address has to hold; then the whole street name is compared.
+    Streets are looked up under postcode and street number, and the address has to hold their
+    names. So each address is shuffled once and compared with the streets of one postcode at most.
     """
-    def site_parts() -> DataFrame:
+    def streets() -> DataFrame:
         sites = read_table(spark, tables_dir, "establishments").select(
-            "siret", F.col("codePostalEtablissement").alias("postcode"), plain_name("numeroVoieEtablissement").alias("number"),
+            "siret", F.col("codePostalEtablissement").alias("CP"), plain_name("numeroVoieEtablissement").alias("number"),
             plain_name("libelleVoieEtablissement").alias("street"))
-        return sites.where("number != '' AND street != '' AND NOT contains(number, ' ')").withColumn("word", F.element_at(F.split("street", " "), 1))
+        return sites.where("number != '' AND street != '' AND NOT contains(number, ' ')") \
+            .groupBy("CP", "number", "street").agg(F.count("*").alias("n"), F.min("siret").alias("siret"))
 
     def per_address(keys: DataFrame) -> DataFrame:
         flags = registry_flags(spark, tables_dir, keys.select(K).distinct())
         unknown = flags.where("NOT (rna_found OR siren_found OR siret_found)").select(K)
         # Every key is in the flags; a missing one can't be, as Code_final is never missing.
         wanted = keys.join(unknown, K).checkpoint(eager=True)
-        address = wanted.where("Adresse IS NOT NULL").select("CP", "Adresse").distinct().select("CP", "Adresse", plain_name("Adresse").alias("text"))
-        number = F.regexp_extract("text", "(?:^| )([0-9][^ ]*)", 1)
-        words = address.select("CP", "Adresse", "text", number.alias("number"), F.explode(F.array_distinct(F.split("text", " "))).alias("word"))
-        parts = site_parts()
-        pairs = words.join(parts, (words["CP"] == parts["postcode"]) & (words["number"] == parts["number"]) & (words["word"] == parts["word"]))
+        address = wanted.where("Adresse IS NOT NULL").select("CP", "Adresse").distinct().select("CP", "Adresse", plain_name("Adresse").alias("text")) \
+            .withColumn("number", F.regexp_extract("text", "(?:^| )([0-9][^ ]*)", 1)).where("number != ''")
         space = F.lit(" ")
-        same = pairs.where(F.contains(F.concat(space, "text", space), F.concat(space, "street", space)))
-        found = same.groupBy("CP", "Adresse").agg(F.count("*").alias("n_sites"), F.min("siret").alias("siret"))
+        same = address.join(streets(), ["CP", "number"]).where(F.contains(F.concat(space, "text", space), F.concat(space, "street", space)))
+        found = same.groupBy("CP", "Adresse").agg(F.sum("n").alias("n_sites"), F.min("siret").alias("siret"))
         return wanted.join(found, ["CP", "Adresse"], "left").select(
             K, "CP", "Adresse", KEY_ROWS, F.coalesce("n_sites", F.lit(0).cast("long")).alias("n_sites"), F.when(F.col("n_sites") == 1, F.col("siret")).alias("siret"))
 

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from annuaire.operators import gazetteer, nearest
-from annuaire.plans import cleaning, geocoding, organisations, registries, streams
+from annuaire.plans import cleaning, geocoding, matching, organisations, registries, streams
 from annuaire.sources.csv import in_one_partition
 from annuaire.sources.deliveries import REGISTRY_COLUMNS
 from annuaire.sources.tables import ACTOR_COLUMNS, ACTOR_SCHEMA, ACTOR_TEXT_COLUMNS, EXTRACTED_SCHEMA
@@ -277,3 +277,23 @@ def test_enrichment_with_registries_and_communes_too_large_to_broadcast(spark, f
     rows = found(registries.end_to_end_enrichment(spark, folder), "row_no", "id", "siret_bdd", "latitude")
     assert rows == expect((0, None, "OUI", "46,0"), (0, None, "OUI", "45.0"), (1, None, "OUI", "48.0"), (2, None, None, "48.0"), (3, None, None, "48.0"),
                           (4, CLUB, None, None), (4, CLUB.lower(), None, None), *((n, None, None, None) for n in (5, 6, 7, 8)))
+
+
+def test_sites_by_address_shuffle_no_address_for_each_of_its_words(spark, folder, tmp_path, monkeypatch):
+    addresses = ["3b, rue du Port", "LE BOURG 3B RUE DU PORT PRÈS DU LAC", "3 RUE DU PORT", "1 AV FOCH", "1 AV FOCHE", None]
+    rows = [actor(n, "mairie?", "75001" if "FOCH" in (a or "") else "29200", Adresse=a) for n, a in enumerate(addresses)]
+    rows += [actor(9, SITE, "29200", Adresse=addresses[0])]
+    for name in ("establishments", "associations", "legal_units"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    spark.createDataFrame([tuple(a.get(c) for c in ACTOR_COLUMNS) for a in rows], ACTOR_SCHEMA).write.parquet(f"{tmp_path}/actors_raw.parquet")
+    plans = []
+    original = type(spark.range(1)).checkpoint
+
+    def checkpoint(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return original(df, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", checkpoint)
+    result = found(matching.identify_by_address(spark, str(tmp_path)), "row_no", "n_sites", "siret")
+    assert result == expect((0, 1, SITE), (1, 1, SITE), (2, 0, None), (3, 1, SITE3), (4, 0, None), (5, 0, None))
+    assert plans and not any("Generate explode" in plan for plan in plans)
