@@ -19,7 +19,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from annuaire.llm import bpe, chat, exact_dedup, imatch, mixing, ngram_join, repeated_passages, secrets, simple8b, token_files, toxicity
+from annuaire.llm import (bpe, chat, exact_dedup, imatch, mixing, ngram_join, pieces, repeated_passages, secrets, simple8b,
+                          token_files, toxicity)
 from annuaire.llm.pieces import PieceEncoder
 from annuaire.llm.suffix_sort import sorted_groups
 from annuaire.llm.tables import match_rows
@@ -181,6 +182,20 @@ def test_pieces_in_use_stay_remembered():
     assert asked["often"] == 1 and len(encoder._known) + len(encoder._earlier) <= 50
 
 
+def test_near_duplicates_free_what_encoding_left_in_the_workers(spark, docs):
+    def remembered(batches):
+        for _ in batches:
+            kept = sum(len(e._known) + len(e._earlier) for e in pieces._ENCODERS)
+            yield pa.RecordBatch.from_arrays([pa.array([kept], pa.int64())], ["kept"])
+
+    def most() -> int:
+        return spark.range(64).repartition(64).mapInArrow(remembered, "kept long").agg(F.max("kept")).first()[0]
+
+    many = docs.repartition(64)
+    assert bpe.encode_documents(many, vocabulary("byte_bpe_50k.json")).count() == len(TEXTS) and most() > 0
+    assert ngram_join.near_duplicate_groups(many).count() == len(TEXTS) and most() == 0
+
+
 def test_counts_never_exclude_a_similar_pair():
     rng = np.random.default_rng(5)
     for size in (1, 40, 5_000, 400_000):
