@@ -5,6 +5,7 @@ All texts, credentials and chat turns here are made up for the tests.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import itertools
 import os
@@ -196,6 +197,35 @@ def test_near_duplicates_free_what_encoding_left_in_the_workers(spark, docs):
     assert ngram_join.near_duplicate_groups(many).count() == len(TEXTS) and most() == 0
 
 
+def test_near_duplicates_free_the_tokenizers_of_the_workers(spark, docs):
+    def kept(batches):
+        for _ in batches:
+            alive = sum(isinstance(o, bpe.BytePairTokenizer) for o in gc.get_objects())
+            yield pa.RecordBatch.from_arrays([pa.array([alive], pa.int64())], ["alive"])
+
+    def most() -> int:
+        return spark.range(64).repartition(64).mapInArrow(kept, "alive long").agg(F.max("alive")).first()[0]
+
+    many = docs.repartition(64)
+    assert bpe.encode_documents(many, vocabulary("byte_bpe_50k.json")).count() == len(TEXTS) and most() > 0
+    assert ngram_join.near_duplicate_groups(many).count() == len(TEXTS) and most() == 0
+
+
+@pytest.mark.parametrize("own", [None, "3m"])
+def test_long_texts_pass_to_python_in_small_batches(spark, own):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes], pa.int64())], ["bytes"])
+
+    session = spark.newSession()
+    if own:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", own)
+    long = session.range(0, 240, 1, 1).select(F.col("id").alias("doc_id"), F.concat(F.repeat(F.lit("a b "), 25_000), "id").alias("text"))
+    assert ngram_join.near_duplicate_groups(long).count() == 240
+    most = long.mapInArrow(sizes, "bytes long").agg(F.max("bytes")).first()[0]
+    assert most < (4 if own else 9) << 20
+
+
 def test_counts_never_exclude_a_similar_pair():
     rng = np.random.default_rng(5)
     for size in (1, 40, 5_000, 400_000):
