op7_imatch: give each range of documents a task of its own

Symptom: Fingerprinting texts spilled to disk, 249 MB over 0.51 GB of documents.
Evidence: The spill was in the aggregate that gathers the lexicon terms of each text, with 114 million rows in 51 tasks; ranges were dealt to tasks by hash, so the longest task took 27 s and the median one 12 s.
Fix: Ranges are sized by the bytes of text, 8 MB at most on average, and each one goes to its own task by number; results are the same.
Effect: at 0.6 GB of input CPU 1145 -> 1062 s, shuffle 0.77 -> 0.77 GB, spill 1.13 -> 0.00 GB, read 1.21 -> 1.82 GB, longest task 78 -> 13 s, peak JVM execution memory of a task 273 -> 101 MB; at 6 GB of input CPU 8963 -> 8966 s, shuffle 7.42 -> 7.42 GB, spill 12.20 -> 0.00 GB, read 12.12 -> 18.15 GB, longest task 84 -> 26 s, peak JVM execution memory of a task 340 -> 237 MB; with hot keys, at 0.6 GB of input CPU 613 -> 562 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.56 GB, longest task 40 -> 6 s, peak JVM execution memory of a task 104 -> 68 MB.

@@ -33,8 +33,9 @@ from .tables import saved, whole_text
 COMMONEST, RAREST = 0.25, 0.001
 # The lexicon has 2 ** FEWEST_BITS subsets at least.
 FEWEST_BITS = 6
-# Ranges of documents for each task of a shuffle, so that tasks get about as many documents.
-RANGES_PER_TASK = 4
+# About so many bytes of text are in a range of documents at most. Its task holds every lexicon
+# term of every text as a row for a while, which takes over ten times as much.
+RANGE_BYTES = 8 << 20
 
 
 def terms(text: Column) -> Column:
@@ -118,13 +119,14 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def in_ranges(docs: DataFrame) -> DataFrame:
-    """``doc_id, text`` in ranges (``part``) of ``doc_id`` that hold about as many documents each.
+    """``doc_id, text`` in ranges (``part``) of ``doc_id`` that hold about as many documents each, a task for each range.
 
     The first document of a range also comes as a ``guest`` at the end of the range
     before it, and the very first one at the end of the last range. Each document
     thus finds its successor in its own range.
     """
-    parts = RANGES_PER_TASK * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(2, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / RANGE_BYTES))
     bounds = docs.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)], 10 * parts)).first()[0]
     splits = [-math.inf, *sorted({0.0, *map(float, bounds or [])}), math.inf]
     ranges = Bucketizer(splits=splits, inputCol="doc_id", outputCol="range", handleInvalid="keep")
@@ -140,7 +142,7 @@ def in_ranges(docs: DataFrame) -> DataFrame:
                      F.struct(F.col("before").alias("part"), F.lit(True).alias("guest")))
     return ranged(docs.select("doc_id", whole_text().alias("text"))).join(F.broadcast(firsts), "doc_id", "left") \
         .select("doc_id", "text", F.explode(F.when(F.col("before").isNull(), F.slice(places, 1, 1)).otherwise(places)).alias("at")) \
-        .select("doc_id", "text", "at.part", "at.guest")
+        .select("doc_id", "text", "at.part", "at.guest").repartitionById(len(splits), "part")
 
 
 def edited_likeness(docs: DataFrame) -> DataFrame:

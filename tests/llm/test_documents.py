@@ -325,6 +325,17 @@ def test_rows_without_or_with_repeated_doc_id_each_get_a_fingerprint(spark):
     assert all(None not in r[1:] for r in got)
 
 
+def test_each_task_gets_one_range_of_few_texts(spark, monkeypatch):
+    rows = [(i, "x" * 100) for i in range(400)] + [(7, "again"), (None, "no id"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    before = Counter(imatch.edited_likeness(docs).collect())
+    monkeypatch.setattr(imatch, "RANGE_BYTES", 1000)
+    ranges = imatch.in_ranges(docs).groupBy(F.spark_partition_id().alias("task")).agg(
+        F.count_distinct("part").alias("parts"), F.sum(F.octet_length("text")).alias("size")).collect()
+    assert len(ranges) >= 40 and all(r.parts <= 1 and r.size <= 2000 for r in ranges)
+    assert Counter(imatch.edited_likeness(docs).collect()) == before
+
+
 def test_fingerprints_use_every_lexicon_term_of_a_long_text(spark):
     # Every text has 3,000 words of its own and shares 20 words, which alone are in the lexicon, with one other.
     rows = [(i, " ".join([f"pair{i // 2}x{j}" for j in range(20)] + [f"own{i}x{j}" for j in range(3000)])) for i in range(8)]
