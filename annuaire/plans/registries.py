actor_registry_names: identify codes once less when names outgrow a broadcast

Symptom: CPU time doubled once the names found were too many to broadcast: 136 seconds instead of 63 for the same 1.03 million actor rows.
Evidence: Rows whose code names no organisation had a missing key. Telling them apart took a scan of its own, and the test for missing keys identified the codes again in both branches of the join (44 and 46 CPU seconds, against 17 for the first scan).
Fix: Those rows now have an empty key, which matches nothing. Keys of over 100,000 rows are joined by broadcast, so these rows don't meet in one task; results are the same.
Effect: at 1 GB of input CPU 927 -> 395 s, shuffle 0.72 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.49 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4142 -> 1248 s, shuffle 4.30 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 2.94 GB, longest task 40 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 942 -> 403 s, shuffle 0.72 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.49 GB, longest task 22 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -18,7 +18,7 @@ from ..functions.identifiers import NOT_FOUND
 from ..operators import cleaning, gazetteer
 from ..operators.joins import KEY_ROWS, attach_per_key, key_flags, left_lookup
 from ..operators.ordering import first_per_key
-from ..session import checkpoint_root
+from ..session import checkpoint_root, int_setting
 from ..sources.tables import read_table
 from .cleaning import ROW_ID, actors
 from .geocoding import communes
@@ -26,6 +26,9 @@ from .geocoding import communes
 K = "__k"
 HISTORY_COLUMNS = ("date_disso", "adrs_codepostal", "adrs_libcommune", "adrg_complemid",
                    "adrg_complemgeo", "adrg_libvoie", "adrg_distrib")
+# Rows that share a key, such as all that name no organisation, don't meet in one task beyond this number;
+# session setting annuaire.lookup.hotKeyRows.
+NAME_HOT_KEY_ROWS = 100_000
 SITE_ADDRESS_COLUMNS = ("siret", "numeroVoieEtablissement", "typeVoieEtablissement",
                         "libelleVoieEtablissement", "CP", "Ville", "Adresse_complete", "Adresse_presente")
 
@@ -274,7 +277,9 @@ def actor_registry_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     key = (F.when(kind.startswith("RNA"), F.concat(F.lit("A|"), F.upper("Code_final")))
            .when(kind == "SIREN", F.concat(F.lit("L|"), F.col("Code_final")))
            .when(kind == "SIRET", F.concat(F.lit("L|"), F.substring("Code_final", 1, 9))))
-    rows = cleaning.identify_codes(actors(spark, tables_dir)).withColumn(K, key)
+    # Rows of other kinds share an empty key, which names nothing. Missing keys would have to be told
+    # apart and attached on their own, with the codes of all rows identified once more for that.
+    rows = cleaning.identify_codes(actors(spark, tables_dir)).withColumn(K, F.coalesce(key, F.lit("")))
     names = assoc.select(F.concat(F.lit("A|"), F.upper("id")).alias("__nk"), F.lit("associations").alias("registry"),
                          F.col("titre").alias("registry_name")).unionByName(
         units.select(F.concat(F.lit("L|"), F.col("siren")).alias("__nk"), F.lit("legal_units").alias("registry"),
@@ -283,7 +288,7 @@ def actor_registry_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     def per_key(keys: DataFrame) -> DataFrame:
         return left_lookup(keys, {K: F.col("__nk")}, names, {"registry": "registry", "registry_name": "registry_name"})
 
-    out = attach_per_key(rows, K, per_key)
+    out = attach_per_key(rows, K, per_key, hot_key_rows=int_setting(spark, "annuaire.lookup.hotKeyRows", NAME_HOT_KEY_ROWS))
     return out.select(*ROW_ID, "Code_present", "Code_final", "registry", "registry_name")
 
 

@@ -242,6 +242,15 @@ def sorted_joins(spark):
         spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
 
 
+def test_rows_that_name_nothing_need_no_further_scan(spark, folder, sorted_joins):
+    named = registries.actor_registry_names(spark, folder)
+    unit, none = ("legal_units", "LE CHENIL"), (None, None)
+    assert found(named, "row_no", "registry", "registry_name") == expect(
+        *[(i, *unit) for i in range(4)], (4, "associations", "SPA"), (4, "associations", "AMIS"), *[(i, *none) for i in range(5, 9)])
+    # Frequent keys and all others are joined apart, each after one scan.
+    assert named._jdf.queryExecution().optimizedPlan().toString().count("Relation [source_path") == 2
+
+
 def test_registry_check_with_registries_too_large_to_broadcast(spark, folder, sorted_joins):
     rows = found(registries.registry_check_all(spark, folder), "row_no", "id", "siren", "siret")
     none = (None, None, None)
